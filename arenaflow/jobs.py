@@ -10,13 +10,21 @@ folder under ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arenaflow.plans import analytics as AN
+from arenaflow.plans import ingest as IN
 from arenaflow.plans import league as LG
+from arenaflow.plans import loads as LD
 from arenaflow.plans import match as MT
 from arenaflow.plans import matchup as MU
+from arenaflow.plans import quality as QA
 from arenaflow.plans import timeline as TL
-from arenaflow.sources.store import read_table
+from arenaflow.session import fresh_dir
+from arenaflow.sources import export as EX
+from arenaflow.sources.store import RAW_KEYS, read_table, stream_path
+from arenaflow.streaming import responses as RS
+from arenaflow.streaming import silver as SS
 
 
 def _raw(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -218,3 +226,179 @@ def approx_distinct_players_by_patch(spark, root):
 
 def approx_gold_lead_quantiles(spark, root):
     return AN.approx_gold_lead_quantiles(details(spark, root), timelines(spark, root))
+
+
+# Ingestion -----------------------------------------------------------------------------------
+
+
+def response_screening(spark, root):
+    return IN.response_screening(_raw(spark, root, "api_responses"))
+
+
+def league_ladder_ingest(spark, root):
+    """New ladder entry rows (computed; appending them is ``ingest.run_ingestion``)."""
+    return IN.league_ladder_ingest(spark, _raw(spark, root, "league_pages"), root)
+
+
+def player_response_ingest(spark, root):
+    return IN.player_response_ingest(spark, _raw(spark, root, "api_responses"), root)
+
+
+def match_response_ingest(spark, root):
+    return IN.match_response_ingest(spark, _raw(spark, root, "api_responses"), root)
+
+
+def bronze_ingest_run(spark, root):
+    return IN.ingestion_counts(spark, _raw(spark, root, "league_pages"), _raw(spark, root, "api_responses"), root)
+
+
+def pending_match_ids(spark, root):
+    return IN.pending_match_ids(_raw(spark, root, "match_ids_raw"), details(spark, root), timelines(spark, root))
+
+
+def pending_player_fetch(spark, root):
+    targets = {t: _raw(spark, root, t) for t in IN.PLAYER_TARGETS}
+    return IN.pending_player_fetch(league(spark, root), targets)
+
+
+def response_ingest_stream(spark, root):
+    """Stream the landing table into fresh raw tables, skipping keys stored under ``root``."""
+    out = fresh_dir(spark, "raw")
+    return RS.response_ingest_stream(
+        spark, stream_path(root, "api_responses"), out, f"{out}/_checkpoint", stored_roots=[root]
+    )
+
+
+# Loads ---------------------------------------------------------------------------------------
+
+
+def silver_match_load(spark, root):
+    return LD.silver_match_load(spark, root, fresh_dir(spark, "silver"))
+
+
+def silver_timeline_load(spark, root):
+    return LD.silver_timeline_load(spark, root, fresh_dir(spark, "silver"))
+
+
+def silver_league_load(spark, root):
+    return LD.silver_league_load(spark, root, fresh_dir(spark, "silver"))
+
+
+def silver_match_stream(spark, root):
+    out = fresh_dir(spark, "silver")
+    return SS.silver_match_stream(spark, root, out, f"{out}/_checkpoint")
+
+
+def silver_timeline_stream(spark, root):
+    out = fresh_dir(spark, "silver")
+    return SS.silver_timeline_stream(spark, root, out, f"{out}/_checkpoint")
+
+
+def silver_league_stream(spark, root):
+    out = fresh_dir(spark, "silver")
+    return SS.silver_league_stream(spark, root, out, f"{out}/_checkpoint")
+
+
+def _refreshed(spark, root) -> tuple[str, str, DataFrame]:
+    silver, gold = fresh_dir(spark, "silver"), fresh_dir(spark, "gold")
+    counts = LD.full_refresh(spark, root, silver, gold)
+    return silver, gold, counts
+
+
+def gold_refresh(spark, root):
+    silver, gold = fresh_dir(spark, "silver"), fresh_dir(spark, "gold")
+    LD.write_match_tables(details(spark, root), silver)
+    LD.write_timeline_tables(timelines(spark, root), silver)
+    LD.write_league_tables(spark, root, silver)
+    return LD.gold_refresh(spark, silver, gold)
+
+
+def full_refresh(spark, root):
+    return _refreshed(spark, root)[2]
+
+
+def layer_nonempty_check(spark, root):
+    return LD.require_nonempty(LD.layer_check(_refreshed(spark, root)[2]))
+
+
+def _gold_tables(spark, root) -> dict[str, DataFrame]:
+    _, gold, _ = _refreshed(spark, root)
+    return {n: read_table(spark, gold, n) for n in LD.MATCHUP_TABLES}
+
+
+# Quality and export --------------------------------------------------------------------------
+
+
+def _raws(spark, root):
+    return {name: _raw(spark, root, name) for name in RAW_KEYS}
+
+
+def bronze_duplicate_report(spark, root):
+    return QA.bronze_duplicate_report(_raws(spark, root))
+
+
+def bronze_parse_rejects(spark, root):
+    return QA.bronze_parse_rejects(_raws(spark, root))
+
+
+def schema_drift_report(spark, root):
+    return QA.schema_drift_report(details(spark, root))
+
+
+def gold_constraint_check(spark, root):
+    return QA.gold_constraint_check(_gold_tables(spark, root))
+
+
+def gold_reconciliation(spark, root):
+    det = details(spark, root)
+    core = MT.participant_core(det)
+    matches = MT.normalize_matches(det)
+    modal = MU.match_modal_tier_from(core, LG.normalize_league_entries(league(spark, root)))
+    detail = MU.with_patch_and_tier(MU.matchup_detail_from(core), matches, modal)
+    return QA.gold_reconciliation(detail, MU.matchup_aggregates(det, timelines(spark, root), league(spark, root)))
+
+
+def detail_profile(spark, root):
+    det = details(spark, root)
+    core = MT.participant_core(det)
+    return QA.detail_profile(MU.matchup_detail_from(core), core)
+
+
+def interval_profile(spark, root):
+    return QA.interval_profile(matchup_intervals(spark, root))
+
+
+def aggregate_profile(spark, root):
+    return QA.aggregate_profile(matchup_aggregates(spark, root))
+
+
+def gold_serving_layout(spark, root):
+    out = fresh_dir(spark, "serving")
+    agg = matchup_aggregates(spark, root)
+    schema = agg.schema
+    EX.write_serving_layout(agg, out, "matchup_aggregates")
+    return EX.read_serving_layout(spark, out, "matchup_aggregates", schema)
+
+
+def gold_csv_export(spark, root):
+    """Write the three matchup tables as CSV and return them read back from the files."""
+    out = fresh_dir(spark, "csv")
+    tables = _gold_tables(spark, root)
+    parts = []
+    for name, df in tables.items():
+        EX.write_csv(df, f"{out}/{name}")
+        back = EX.read_csv(spark, f"{out}/{name}", df.schema)
+        parts.append(back.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(name).alias("table_name"), "rows"))
+    return QA.union_all(parts)
+
+
+def export_parity_check(spark, root):
+    """Copy the matchup tables through the CSV export and compare each copy with its source."""
+    out = fresh_dir(spark, "copy")
+    tables = _gold_tables(spark, root)
+    parts = []
+    for name, df in tables.items():
+        EX.write_csv(df, f"{out}/{name}")
+        copy = EX.read_csv(spark, f"{out}/{name}", df.schema)
+        parts.append(QA.export_parity(name, df, copy))
+    return QA.union_all(parts)

@@ -23,7 +23,7 @@ from arenaflow.plans.match import (
     normalize_teams,
     participant_core,
 )
-from arenaflow.plans.matchup import aggregate_input, checkpoint_snapshots
+from arenaflow.plans.matchup import checkpoint_snapshots, frame_stats_from_raw, interval_rows_from
 from arenaflow.plans.timeline import events_with, normalize_timeline_events, participant_frame_rows
 
 S = T.StringType()
@@ -125,9 +125,7 @@ def lane_gold_lead_outcomes(details_raw: DataFrame, timelines_raw: DataFrame, le
 
 def _lead_rows(details_raw: DataFrame, timelines_raw: DataFrame) -> DataFrame:
     """Checkpoint rows with both gold totals present and the side-A gold lead."""
-    from arenaflow.plans.matchup import _interval_rows, pair_lanes
-
-    rows = _interval_rows(pair_lanes(participant_core(details_raw)), checkpoint_snapshots(timelines_raw))
+    rows = interval_rows_from(participant_core(details_raw), frame_stats_from_raw(timelines_raw))
     rows = rows.where(
         F.col("interval_min").isNotNull() & F.col("total_gold_a").isNotNull() & F.col("total_gold_b").isNotNull()
     )

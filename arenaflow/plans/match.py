@@ -89,7 +89,10 @@ def normalize_matches(raw: DataFrame, with_ingested_at: bool = False) -> DataFra
 
     ``with_ingested_at`` adds the store time of the copy that was used.
     """
-    docs = match_documents(raw, detail_schema(info_fields=True))
+    return matches_from_docs(match_documents(raw, detail_schema(info_fields=True)), with_ingested_at)
+
+
+def matches_from_docs(docs: DataFrame, with_ingested_at: bool = False) -> DataFrame:
     cols = [
         F.col("match_id"),
         F.col("doc.metadata.dataVersion").alias("data_version"),
@@ -112,7 +115,10 @@ def _participant_array(docs: DataFrame) -> DataFrame:
 
 def participant_core(raw: DataFrame) -> DataFrame:
     """One row per match participant with identity, team, position, outcome and final stats."""
-    docs = match_documents(raw, detail_schema(participant_fields=FL.PARTICIPANT_CORE))
+    return core_from_docs(match_documents(raw, detail_schema(participant_fields=FL.PARTICIPANT_CORE)))
+
+
+def core_from_docs(docs: DataFrame) -> DataFrame:
     rows = _participant_array(docs)
     cols = [F.col("match_id")]
     for f in FL.PARTICIPANT_CORE:
@@ -122,7 +128,10 @@ def participant_core(raw: DataFrame) -> DataFrame:
 
 def normalize_teams(raw: DataFrame) -> DataFrame:
     """One row per team of each match with its outcome; first element per team id."""
-    docs = match_documents(raw, detail_schema(teams=True))
+    return teams_from_docs(match_documents(raw, detail_schema(teams=True)))
+
+
+def teams_from_docs(docs: DataFrame) -> DataFrame:
     return _team_rows(docs).select(
         "match_id",
         F.col("t.teamId").cast("bigint").alias("team_id"),
@@ -137,7 +146,10 @@ def _team_rows(docs: DataFrame) -> DataFrame:
 
 def normalize_team_bans(raw: DataFrame) -> DataFrame:
     """One row per ban of each team; ``-1`` (no ban) is kept; first element per pick turn."""
-    docs = match_documents(raw, detail_schema(teams=True))
+    return bans_from_docs(match_documents(raw, detail_schema(teams=True)))
+
+
+def bans_from_docs(docs: DataFrame) -> DataFrame:
     teams = _team_rows(docs)
     bans = _first_by(F.col("t.bans"), lambda b: b["pickTurn"], drop_null=False)
     return teams.select(
@@ -154,7 +166,10 @@ def normalize_team_bans(raw: DataFrame) -> DataFrame:
 
 def normalize_team_objectives(raw: DataFrame) -> DataFrame:
     """One row per team and objective key, the key converted to snake case."""
-    docs = match_documents(raw, detail_schema(teams=True))
+    return objectives_from_docs(match_documents(raw, detail_schema(teams=True)))
+
+
+def objectives_from_docs(docs: DataFrame) -> DataFrame:
     teams = _team_rows(docs)
     return teams.select(
         "match_id",
@@ -174,16 +189,25 @@ def normalize_team_objectives(raw: DataFrame) -> DataFrame:
 
 
 def _challenge_values(raw: DataFrame) -> DataFrame:
-    """``match_id, participant_id, key, text, kind`` for every non-null challenge value."""
+    """``match_id, participant_id, key, text, vtype`` for every non-null challenge value."""
     extra = [T.StructField("challenges", S)]
     docs = match_documents(raw, detail_schema(participant_fields=["participantId"], participant_extra=extra))
+    return challenge_values_from_docs(docs)
+
+
+def challenge_values_from_docs(docs: DataFrame) -> DataFrame:
+    """Challenge values of parsed documents whose participants carry ``challenges`` as text.
+
+    The value text tells integers from fractions (``2.0`` keeps its fraction), and the VARIANT
+    form tells strings, numbers and arrays apart.
+    """
     rows = _participant_array(docs).select(
         "match_id",
         F.col("p.participantId").cast("bigint").alias("participant_id"),
         F.col("p.challenges").alias("c"),
     )
     texts = F.from_json(F.col("c"), T.MapType(S, S))
-    kinds = F.parse_json(F.col("c")).cast("map<string,variant>")
+    kinds = F.try_parse_json(F.col("c")).cast("map<string,variant>")
     pairs = rows.select(
         "match_id",
         "participant_id",
@@ -204,13 +228,16 @@ _INT_ARRAY = r"^\[\s*(-?[0-9]+(\s*,\s*-?[0-9]+)*)?\s*\]$"
 
 
 def discover_challenges(raw: DataFrame) -> DataFrame:
+    return discover_challenges_from(_challenge_values(raw))
+
+
+def discover_challenges_from(vals: DataFrame) -> DataFrame:
     """Every challenge key with the column name and type it needs, and how many participants hold it.
 
     bigint when every value is an integer written without fraction or exponent, double when all
     are numbers and some are not integers, ``array<bigint>`` when all are arrays of integers,
     string otherwise.
     """
-    vals = _challenge_values(raw)
     is_number = F.col("vtype").rlike("^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)")
     is_int = is_number & F.col("text").rlike(r"^-?[0-9]+$")
     is_int_array = F.col("vtype").startswith("ARRAY") & F.col("text").rlike(_INT_ARRAY)
@@ -249,11 +276,15 @@ def checked_challenge_discovery(raw: DataFrame) -> DataFrame:
 
 
 def challenge_schema(raw: DataFrame) -> list[tuple[str, str, str]]:
+    return challenge_schema_from(discover_challenges(raw))
+
+
+def challenge_schema_from(found: DataFrame) -> list[tuple[str, str, str]]:
     """Discovered ``(key, column_name, type)`` triples, sorted by key; fails on a column clash.
 
     Only this small schema description reaches the driver.
     """
-    rows = discover_challenges(raw).select("challenge_key", "column_name", "value_type").collect()
+    rows = found.select("challenge_key", "column_name", "value_type").collect()
     triples = sorted((r[0], r[1], r[2]) for r in rows)
     seen: dict[str, str] = {}
     for key, name, _ in triples:
@@ -280,16 +311,26 @@ def normalize_participants(
     """
     if challenges is None:
         challenges = challenge_schema(raw)
-    extra = [T.StructField("challenges", T.MapType(S, S))]
+    return participants_from_docs(match_documents(raw, full_detail_schema()), challenges)
+
+
+def full_detail_schema() -> T.StructType:
+    """Every field the match tables read: match fields, all participant fields and teams."""
+    extra = [T.StructField("challenges", S)]
     extra += [T.StructField(src, S) for src in FL.PARTICIPANT_JSON_OBJECTS]
-    docs = match_documents(raw, detail_schema(participant_fields=FL.PARTICIPANT_SCALARS, participant_extra=extra))
-    rows = _participant_array(docs)
+    return detail_schema(
+        participant_fields=FL.PARTICIPANT_SCALARS, participant_extra=extra, teams=True, info_fields=True
+    )
+
+
+def participants_from_docs(docs: DataFrame, challenges: list[tuple[str, str, str]]) -> DataFrame:
+    rows = _participant_array(docs).withColumn("_c", F.from_json(F.col("p.challenges"), T.MapType(S, S)))
     names = FL.column_names(FL.PARTICIPANT_SCALARS)
     cols = [F.col("match_id")]
     for f, name in zip(FL.PARTICIPANT_SCALARS, names):
         cols.append(strict_cast(F.col(f"p.{f}"), FL.participant_type(f)).alias(name))
     for key, name, value_type in challenges:
-        cols.append(_challenge_column(F.col("p.challenges")[key], value_type).alias(name))
+        cols.append(_challenge_column(F.col("_c")[key], value_type).alias(name))
     for src, name in FL.PARTICIPANT_JSON_OBJECTS.items():
         cols.append(F.col(f"p.{src}").alias(name))
     return rows.select(*cols)

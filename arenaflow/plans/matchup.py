@@ -7,7 +7,7 @@ here except the tier lookup includes ``match_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arenaflow.functions.columns import UNKNOWN, label_or_unknown, patch_of
@@ -67,36 +67,41 @@ def pair_lanes(core: DataFrame) -> DataFrame:
     return pair_sides(a, b, ["match_id", "lane"])
 
 
-def matchup_detail(details_raw: DataFrame) -> DataFrame:
+def matchup_detail_from(core: DataFrame) -> DataFrame:
     """One row per opposing lane pair with both sides' end-of-game stats."""
-    return pair_lanes(participant_core(details_raw)).select(*DETAIL_COLUMNS)
+    return pair_lanes(core).select(*DETAIL_COLUMNS)
 
 
-def checkpoint_snapshots(timelines_raw: DataFrame) -> DataFrame:
+SNAPSHOT_SOURCE = ["totalGold", "xp", "level", "minionsKilled", "jungleMinionsKilled", "currentGold"]
+
+
+def frame_stats_from_raw(timelines_raw: DataFrame) -> DataFrame:
+    """``match_id, participant_id, frame_index, timestamp`` and the snapshot stats, read straight
+    from timeline documents (the frame time comes from the same document)."""
+    rows = participant_frame_rows(timelines_raw, SNAPSHOT_SOURCE)
+    return rows.select(
+        "match_id", "participant_id", "frame_index", "timestamp",
+        *[F.col(f"pf.{f}").cast("bigint").alias(s) for f, s in zip(SNAPSHOT_SOURCE, FL.SNAPSHOT_STATS)],
+    )
+
+
+def frame_stats_from_tables(participant_frames: DataFrame, frames: DataFrame) -> DataFrame:
+    """The same rows from the normalized frame tables, joined on match and frame index."""
+    pf = participant_frames.select("match_id", "frame_index", "participant_id", *FL.SNAPSHOT_STATS)
+    return pf.join(frames.select("match_id", "frame_index", "timestamp"), on=["match_id", "frame_index"], how="inner")
+
+
+def checkpoint_snapshots_from(frame_stats: DataFrame) -> DataFrame:
     """Per match, participant and checkpoint minute, the nearest frame within the tolerance.
 
     Frames at time 0 are ignored. Ties go to the earlier frame time, then the lower index.
-    The candidate rows are already partitioned by match id from the document de-duplication,
-    so picking the nearest frame adds no shuffle.
+    Each frame is expanded only to the checkpoints it is near, so the candidate set stays a
+    small multiple of the frames.
     """
-    fields = ["totalGold", "xp", "level", "minionsKilled", "jungleMinionsKilled", "currentGold"]
-    rows = participant_frame_rows(timelines_raw, fields).where(F.col("timestamp") > 0)
-    stats = rows.select(
-        "match_id",
-        "participant_id",
-        "frame_index",
-        "timestamp",
-        *[F.col(f"pf.{f}").cast("bigint").alias(s) for f, s in zip(fields, FL.SNAPSHOT_STATS)],
-    )
+    rows = frame_stats.where(F.col("timestamp") > 0)
     targets = {m: m * 60000 for m in FL.CHECKPOINT_MINUTES}
     best = nearest_rows(
-        stats,
-        ["match_id", "participant_id"],
-        "timestamp",
-        targets,
-        FL.SNAPSHOT_TOLERANCE_MS,
-        "interval_min",
-        ["frame_index"],
+        rows, ["match_id", "participant_id"], "timestamp", targets, FL.SNAPSHOT_TOLERANCE_MS, "interval_min", ["frame_index"]
     )
     return best.select(
         "match_id",
@@ -108,16 +113,14 @@ def checkpoint_snapshots(timelines_raw: DataFrame) -> DataFrame:
     )
 
 
-def _interval_rows(pairs: DataFrame, snapshots: DataFrame) -> DataFrame:
+def _interval_rows(pairs: DataFrame, snapshots: DataFrame, probe: DataFrame) -> DataFrame:
     """Every pair at each checkpoint with both snapshots attached (null when missing).
 
-    When there are no snapshots at all the pairs yield no checkpoint rows.
+    When ``probe`` (the frame input) is empty the pairs get no checkpoint rows.
     """
-    pairs, present = attach_flag(pairs, snapshots)
+    pairs, present = attach_flag(pairs, probe)
     minutes = F.array(*[F.lit(m).cast("bigint") for m in FL.CHECKPOINT_MINUTES])
-    grid = pairs.withColumn(
-        "interval_min", F.explode_outer(F.when(present, minutes))
-    ).drop("_present")
+    grid = pairs.withColumn("interval_min", F.explode_outer(F.when(present, minutes))).drop("_present")
 
     def snap(suffix: str) -> DataFrame:
         return snapshots.select(
@@ -131,47 +134,47 @@ def _interval_rows(pairs: DataFrame, snapshots: DataFrame) -> DataFrame:
     return with_a.join(snap("b"), on=["match_id", "participant_b_id", "interval_min"], how="left")
 
 
-def matchup_intervals(details_raw: DataFrame, timelines_raw: DataFrame) -> DataFrame:
+def interval_rows_from(core: DataFrame, frame_stats: DataFrame) -> DataFrame:
+    """Checkpoint rows of every pair, with final stats, ``win_a`` and both snapshots."""
+    return _interval_rows(pair_lanes(core), checkpoint_snapshots_from(frame_stats), frame_stats)
+
+
+def matchup_intervals_from(core: DataFrame, frame_stats: DataFrame) -> DataFrame:
     """Each lane pair at 5, 10, 15 and 20 minutes with both players' nearest snapshots."""
-    pairs = pair_lanes(participant_core(details_raw))
-    rows = _interval_rows(pairs, checkpoint_snapshots(timelines_raw))
+    rows = interval_rows_from(core, frame_stats)
     return rows.where(F.col("interval_min").isNotNull()).select(*INTERVAL_COLUMNS)
 
 
-def match_patches(details_raw: DataFrame) -> DataFrame:
-    """``match_id, patch`` for every normalized match (patch may be null here)."""
-    return normalize_matches(details_raw).select("match_id", patch_of(F.col("game_version")).alias("patch"))
+def match_patches_from(matches: DataFrame) -> DataFrame:
+    """``match_id, patch`` per normalized match (null version gives null here)."""
+    return matches.select("match_id", patch_of(F.col("game_version")).alias("patch"))
 
 
-def participant_tiers(core: DataFrame, league_raw: DataFrame) -> DataFrame:
-    """Each participant with the ranked tier of its puuid, ``UNKNOWN`` when there is none."""
-    tiers = normalize_league_entries(league_raw).select("puuid", F.col("tier").alias("_tier"))
+def participant_tiers_from(core: DataFrame, league_entries: DataFrame) -> DataFrame:
+    """Each participant with the ranked tier of its puuid, ``UNKNOWN`` when there is none.
+
+    This is the one join not keyed by match: a player in a large share of matches makes one
+    puuid hot, which adaptive execution splits (skew join) or broadcasts when the ladder is
+    small at run time.
+    """
+    tiers = league_entries.select("puuid", F.col("tier").alias("_tier"))
     joined = core.select("match_id", "participant_id", "puuid").join(tiers, on="puuid", how="left")
     return joined.select("match_id", "participant_id", "puuid", label_or_unknown(F.col("_tier")).alias("tier"))
 
 
-def match_modal_tier(details_raw: DataFrame, league_raw: DataFrame) -> DataFrame:
+def match_modal_tier_from(core: DataFrame, league_entries: DataFrame) -> DataFrame:
     """The tier held by most participants of each match; ties go to the byte-wise first tier."""
-    tiers = participant_tiers(participant_core(details_raw), league_raw)
+    tiers = participant_tiers_from(core, league_entries)
     votes = tiers.groupBy("match_id", "tier").agg(F.count(F.lit(1)).alias("votes"))
-    totals = votes.withColumn(
-        "participants", F.sum("votes").over(_by_match())
-    )
+    totals = votes.withColumn("participants", F.sum("votes").over(Window.partitionBy("match_id")))
     best = first_per_key(totals, ["match_id"], [F.col("votes").desc(), F.col("tier")])
     return best.select("match_id", "tier", F.col("votes").cast("bigint"), F.col("participants").cast("bigint"))
 
 
-def _by_match():
-    from pyspark.sql import Window
-
-    return Window.partitionBy("match_id")
-
-
-def with_patch_and_tier(df: DataFrame, details_raw: DataFrame, league_raw: DataFrame) -> DataFrame:
+def with_patch_and_tier(df: DataFrame, matches: DataFrame, modal: DataFrame) -> DataFrame:
     """Attach ``patch`` and modal ``tier`` by match id, ``UNKNOWN`` when missing."""
-    patches = match_patches(details_raw)
-    tiers = match_modal_tier(details_raw, league_raw).select("match_id", F.col("tier").alias("_tier"))
-    out = df.join(patches, on="match_id", how="left").join(tiers, on="match_id", how="left")
+    tiers = modal.select("match_id", F.col("tier").alias("_tier"))
+    out = df.join(match_patches_from(matches), on="match_id", how="left").join(tiers, on="match_id", how="left")
     return out.withColumn("patch", label_or_unknown(F.col("patch"))).withColumn(
         "tier", label_or_unknown(F.col("_tier"))
     ).drop("_tier")
@@ -181,7 +184,7 @@ def aggregate_matchups(rows: DataFrame, min_sample_size: int = 1) -> DataFrame:
     """Means, side-A win rate and support per champion pair, lane, checkpoint, patch and tier.
 
     Means skip nulls; ``sample_size`` counts every row; groups below ``min_sample_size`` are
-    dropped (the default keeps every group).
+    dropped (the default keeps every group). Partial aggregation runs before the shuffle.
     """
     aggs = [F.avg(F.col(c).cast("double")).alias(f"avg_{c}") for c in MEAN_COLUMNS]
     aggs.append(F.avg(F.col("win_a").cast("double")).alias("win_rate_a"))
@@ -192,23 +195,16 @@ def aggregate_matchups(rows: DataFrame, min_sample_size: int = 1) -> DataFrame:
     return out.select(*AGGREGATE_COLUMNS)
 
 
-def aggregate_input(details_raw: DataFrame, timelines_raw: DataFrame, league_raw: DataFrame) -> DataFrame:
-    """Interval rows with the final stats of their pair; a pair without interval rows gives one
-    row with a null checkpoint."""
-    pairs = pair_lanes(participant_core(details_raw))
-    rows = _interval_rows(pairs, checkpoint_snapshots(timelines_raw))
-    return with_patch_and_tier(rows, details_raw, league_raw)
-
-
-def matchup_aggregates(
-    details_raw: DataFrame, timelines_raw: DataFrame, league_raw: DataFrame, min_sample_size: int = 1
+def matchup_aggregates_from(
+    core: DataFrame, frame_stats: DataFrame, matches: DataFrame, league_entries: DataFrame, min_sample_size: int = 1
 ) -> DataFrame:
-    return aggregate_matchups(aggregate_input(details_raw, timelines_raw, league_raw), min_sample_size)
+    rows = with_patch_and_tier(interval_rows_from(core, frame_stats), matches, match_modal_tier_from(core, league_entries))
+    return aggregate_matchups(rows, min_sample_size)
 
 
-def matchup_win_rates(details_raw: DataFrame, league_raw: DataFrame) -> DataFrame:
+def matchup_win_rates_from(core: DataFrame, matches: DataFrame, league_entries: DataFrame) -> DataFrame:
     """Games and side-A win rate per champion pair, lane, patch and tier over all checkpoints."""
-    detail = with_patch_and_tier(matchup_detail(details_raw), details_raw, league_raw)
+    detail = with_patch_and_tier(matchup_detail_from(core), matches, match_modal_tier_from(core, league_entries))
     keys = ["champion_a_id", "champion_a_name", "champion_b_id", "champion_b_name", "lane", "patch", "tier"]
     return detail.groupBy(*keys).agg(
         F.count(F.lit(1)).cast("bigint").alias("games"),
@@ -217,6 +213,38 @@ def matchup_win_rates(details_raw: DataFrame, league_raw: DataFrame) -> DataFram
     )
 
 
+# Raw-document entry points -------------------------------------------------------------------
+
+
+def matchup_detail(details_raw: DataFrame) -> DataFrame:
+    return matchup_detail_from(participant_core(details_raw))
+
+
+def checkpoint_snapshots(timelines_raw: DataFrame) -> DataFrame:
+    return checkpoint_snapshots_from(frame_stats_from_raw(timelines_raw))
+
+
+def matchup_intervals(details_raw: DataFrame, timelines_raw: DataFrame) -> DataFrame:
+    return matchup_intervals_from(participant_core(details_raw), frame_stats_from_raw(timelines_raw))
+
+
+def match_modal_tier(details_raw: DataFrame, league_raw: DataFrame) -> DataFrame:
+    return match_modal_tier_from(participant_core(details_raw), normalize_league_entries(league_raw))
+
+
+def matchup_aggregates(details_raw: DataFrame, timelines_raw: DataFrame, league_raw: DataFrame) -> DataFrame:
+    return matchup_aggregates_from(
+        participant_core(details_raw),
+        frame_stats_from_raw(timelines_raw),
+        normalize_matches(details_raw),
+        normalize_league_entries(league_raw),
+    )
+
+
+def matchup_win_rates(details_raw: DataFrame, league_raw: DataFrame) -> DataFrame:
+    return matchup_win_rates_from(participant_core(details_raw), normalize_matches(details_raw), normalize_league_entries(league_raw))
+
+
 __all__ = [
     "UNKNOWN",
     "aggregate_matchups",

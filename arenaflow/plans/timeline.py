@@ -55,15 +55,27 @@ def timeline_schema(
 
 
 def _frames(raw: DataFrame, schema: T.StructType) -> DataFrame:
-    docs = match_documents(raw, schema)
+    return _frames_of(match_documents(raw, schema))
+
+
+def normalize_timeline_frames(raw: DataFrame) -> DataFrame:
+    """One row per frame with its zero-based index and time from game start (ms)."""
+    return frames_from_docs(match_documents(raw, timeline_schema()))
+
+
+def full_timeline_schema() -> T.StructType:
+    """Every field the timeline tables read."""
+    return timeline_schema(participant_fields=FL.FRAME_FIELDS, position=True, stats=True, events=True)
+
+
+def _frames_of(docs: DataFrame) -> DataFrame:
     return docs.select(
         "match_id", F.posexplode("doc.info.frames").alias("frame_index", "f")
     ).withColumn("frame_index", F.col("frame_index").cast("bigint"))
 
 
-def normalize_timeline_frames(raw: DataFrame) -> DataFrame:
-    """One row per frame with its zero-based index and time from game start (ms)."""
-    return _frames(raw, timeline_schema()).select(
+def frames_from_docs(docs: DataFrame) -> DataFrame:
+    return _frames_of(docs).select(
         "match_id", "frame_index", F.col("f.timestamp").cast("bigint").alias("timestamp")
     )
 
@@ -71,7 +83,11 @@ def normalize_timeline_frames(raw: DataFrame) -> DataFrame:
 def participant_frame_rows(raw: DataFrame, participant_fields: list[str], **kw) -> DataFrame:
     """``match_id, frame_index, participant_id, timestamp, pf`` for every participant frame;
     the id is the object key, not the inner ``participantId``."""
-    frames = _frames(raw, timeline_schema(participant_fields=participant_fields, **kw))
+    return participant_frames_of(match_documents(raw, timeline_schema(participant_fields=participant_fields, **kw)))
+
+
+def participant_frames_of(docs: DataFrame) -> DataFrame:
+    frames = _frames_of(docs)
     return frames.select(
         "match_id",
         "frame_index",
@@ -83,7 +99,13 @@ def participant_frame_rows(raw: DataFrame, participant_fields: list[str], **kw)
 def normalize_participant_frames(raw: DataFrame) -> DataFrame:
     """One row per frame and participant: gold, experience, farm, position and the champion and
     damage stat objects flattened into prefixed columns."""
-    rows = participant_frame_rows(raw, FL.FRAME_FIELDS, position=True, stats=True)
+    return participant_frames_from_docs(
+        match_documents(raw, timeline_schema(participant_fields=FL.FRAME_FIELDS, position=True, stats=True))
+    )
+
+
+def participant_frames_from_docs(docs: DataFrame) -> DataFrame:
+    rows = participant_frames_of(docs)
     cols = [F.col("match_id"), F.col("frame_index"), F.col("participant_id")]
     for f in FL.FRAME_FIELDS[:5]:
         cols.append(strict_cast(F.col(f"pf.{f}"), "bigint").alias(snake_case(f)))
@@ -100,7 +122,11 @@ def normalize_participant_frames(raw: DataFrame) -> DataFrame:
 
 def normalize_timeline_events(raw: DataFrame) -> DataFrame:
     """One row per event: its position in the frame, typed core fields and the whole event as JSON."""
-    frames = _frames(raw, timeline_schema(events=True))
+    return events_from_docs(match_documents(raw, timeline_schema(events=True)))
+
+
+def events_from_docs(docs: DataFrame) -> DataFrame:
+    frames = _frames_of(docs)
     events = frames.select(
         "match_id", "frame_index", F.posexplode("f.events").alias("event_index", "event_json")
     )

@@ -41,6 +41,16 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """A glob matching exactly the table's entry, whether it is one file or a folder of files.
+
+    The file stream source needs a folder as its base unless the path is a glob; a one-letter
+    character class turns the path into a glob without widening what it matches.
+    """
+    path = table_path(root, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(
     spark: SparkSession,
     root: str,
