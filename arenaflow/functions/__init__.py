@@ -3,6 +3,7 @@
 from arenaflow.functions.columns import (
     UNKNOWN,
     checkpoint_distance,
+    guarded,
     is_integer_text,
     json_bool,
     label_or_unknown,
@@ -15,6 +16,7 @@ from arenaflow.functions.columns import (
 __all__ = [
     "UNKNOWN",
     "checkpoint_distance",
+    "guarded",
     "is_integer_text",
     "json_bool",
     "label_or_unknown",

@@ -74,3 +74,13 @@ def label_or_unknown(c: Column) -> Column:
 def checkpoint_distance(timestamp_ms: Column, minutes: Column) -> Column:
     """Distance in milliseconds between a game time and a checkpoint given in minutes."""
     return F.abs(timestamp_ms - minutes * F.lit(60000))
+
+
+def guarded(c: Column, condition: Column, message: Column | str) -> Column:
+    """``c`` unchanged, failing the job on any row where ``condition`` is false.
+
+    The check is folded into a column the caller keeps, so the optimizer cannot drop it the
+    way it drops an unused column.
+    """
+    msg = F.lit(message) if isinstance(message, str) else message
+    return F.coalesce(F.assert_true(condition, msg), c)

@@ -117,8 +117,9 @@ def match_response_ingest(spark: SparkSession, responses: DataFrame, raw_root: s
     return new_responses(spark, responses, raw_root, MATCH_TARGETS).withColumnRenamed("request_key", "match_id")
 
 
-def append_routed(rows: DataFrame, raw_root: str, key: str) -> dict[str, int]:
-    """Append routed rows to their raw tables, one table at a time; returns rows per table.
+def append_routed(rows: DataFrame, raw_root: str) -> dict[str, int]:
+    """Append routed rows (``target, request_key, ...``) to their raw tables, one table at a
+    time, the key stored under each table's key column; returns rows per table.
 
     The rows are computed once (cached) so that the counts and the appended rows agree.
     """
@@ -128,7 +129,7 @@ def append_routed(rows: DataFrame, raw_root: str, key: str) -> dict[str, int]:
         for target, n in sorted(counts.items()):
             if n:
                 part = rows.where(F.col("target") == target).select(
-                    F.col(key), "raw_json", "ingested_at", "endpoint", "status_code", "region"
+                    F.col("request_key").alias(RAW_KEYS[target]), "raw_json", "ingested_at", "endpoint", "status_code", "region"
                 )
                 append_table(part, raw_root, target)
         return counts
@@ -211,9 +212,8 @@ def run_ingestion(spark: SparkSession, landing_root: str, raw_root: str) -> dict
         ladder.unpersist()
     responses = read_table(spark, landing_root, "api_responses")
     for target in PLAYER_TARGETS + MATCH_TARGETS:
-        key = RAW_KEYS[target]
-        rows = new_responses(spark, responses, raw_root, [target]).withColumnRenamed("request_key", key)
-        counts[target] = append_routed(rows, raw_root, key).get(target, 0)
+        rows = new_responses(spark, responses, raw_root, [target])
+        counts[target] = append_routed(rows, raw_root).get(target, 0)
     return counts
 
 

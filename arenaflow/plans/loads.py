@@ -16,6 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arenaflow.functions.columns import guarded
 from arenaflow.plans import league as LG
 from arenaflow.plans import match as MT
 from arenaflow.plans import matchup as MU
@@ -170,6 +171,5 @@ def layer_check(counts: DataFrame) -> DataFrame:
 
 def require_nonempty(counts: DataFrame) -> DataFrame:
     """Fail the run when any table has no rows (checked inside the job, not on the driver)."""
-    return counts.withColumn(
-        "_ok", F.assert_true(F.col("rows") > 0, F.concat(F.lit("table is empty: "), F.col("table_name")))
-    ).drop("_ok")
+    message = F.concat(F.lit("table is empty: "), F.col("table_name"))
+    return counts.withColumn("rows", guarded(F.col("rows"), F.col("rows") > 0, message))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arenaflow.functions.columns import json_bool, snake_case, snake_case_col, strict_cast
+from arenaflow.functions.columns import guarded, json_bool, snake_case, snake_case_col, strict_cast
 from arenaflow.operators.documents import first_per_key, is_object, parse_object, string_struct
 from arenaflow.plans import fields as FL
 from arenaflow.sources.store import spread
@@ -270,9 +270,8 @@ def checked_challenge_discovery(raw: DataFrame) -> DataFrame:
     """
     found = discover_challenges(raw)
     clash = F.count(F.lit(1)).over(Window.partitionBy("column_name"))
-    return found.withColumn(
-        "_ok", F.assert_true(clash == 1, F.concat(F.lit("challenge keys clash on column "), F.col("column_name")))
-    ).drop("_ok")
+    message = F.concat(F.lit("challenge keys clash on column "), F.col("column_name"))
+    return found.withColumn("column_name", guarded(F.col("column_name"), clash == 1, message))
 
 
 def challenge_schema(raw: DataFrame) -> list[tuple[str, str, str]]:

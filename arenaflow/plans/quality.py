@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arenaflow.functions.columns import label_or_unknown, patch_of
+from arenaflow.functions.columns import guarded, label_or_unknown, patch_of
 from arenaflow.operators.documents import first_per_key, json_kind, string_struct
 from arenaflow.plans import fields as FL
 from arenaflow.plans.match import match_documents
@@ -174,10 +174,8 @@ def gold_constraint_check(tables: dict[str, DataFrame]) -> DataFrame:
 
 def block_on_violations(checks: DataFrame) -> DataFrame:
     """Fail the job when any check has violations."""
-    return checks.withColumn(
-        "_ok",
-        F.assert_true(F.col("violations") == 0, F.concat(F.lit("constraint violated: "), F.col("table_name"), F.lit(" "), F.col("check_name"))),
-    ).drop("_ok")
+    message = F.concat(F.lit("constraint violated: "), F.col("table_name"), F.lit(" "), F.col("check_name"))
+    return checks.withColumn("violations", guarded(F.col("violations"), F.col("violations") == 0, message))
 
 
 RECON_KEYS = ["champion_a_id", "champion_a_name", "champion_b_id", "champion_b_name", "lane", "patch", "tier"]
@@ -191,9 +189,7 @@ def gold_reconciliation(detail_with_patch_tier: DataFrame, aggregates: DataFrame
     """
     silver = detail_with_patch_tier.groupBy(*RECON_KEYS).agg(F.count(F.lit(1)).cast("bigint").alias("silver_count"))
     gold = aggregates.groupBy(*RECON_KEYS).agg(F.max("sample_size").cast("bigint").alias("gold_count"))
-    guard = aggregates.agg(F.count(F.lit(1)).alias("_n")).select(
-        F.assert_true(F.col("_n") > 0, F.lit("matchup_aggregates is empty")).alias("_ok")
-    )
+    guard = aggregates.agg(F.count(F.lit(1)).alias("_n"))
     cond = [silver[k].eqNullSafe(gold[k]) for k in RECON_KEYS]
     joined = silver.join(gold, on=cond, how="full")
     out = joined.select(
@@ -202,7 +198,10 @@ def gold_reconciliation(detail_with_patch_tier: DataFrame, aggregates: DataFrame
         "gold_count",
         (F.col("silver_count").isNotNull() & F.col("gold_count").isNotNull() & (F.col("silver_count") == F.col("gold_count"))).alias("agrees"),
     )
-    return out.join(F.broadcast(guard), on=F.lit(True), how="left").drop("_ok")
+    checked = out.join(F.broadcast(guard), on=F.lit(True), how="left")
+    return checked.withColumn(
+        "agrees", guarded(F.col("agrees"), F.col("_n") > 0, "matchup_aggregates is empty")
+    ).drop("_n")
 
 
 # Profiles ---------------------------------------------------------------------------------------
