@@ -17,6 +17,7 @@ from arenaflow.plans import ingest as IN
 from arenaflow.plans import league as LG
 from arenaflow.plans import loads as LD
 from arenaflow.plans import match as MT
+from arenaflow.plans import models as ML
 from arenaflow.plans import matchup as MU
 from arenaflow.plans import quality as QA
 from arenaflow.plans import timeline as TL
@@ -402,3 +403,17 @@ def export_parity_check(spark, root):
         copy = EX.read_csv(spark, f"{out}/{name}", df.schema)
         parts.append(QA.export_parity(name, df, copy))
     return QA.union_all(parts)
+
+
+# Models --------------------------------------------------------------------------------------
+
+
+def win_prediction_at_15(spark, root):
+    """Side-A win probability of every lane pairing from its 15-minute snapshots."""
+    det = details(spark, root)
+    rows = MU.interval_rows_from(MT.participant_core(det), MU.frame_stats_from_raw(timelines(spark, root)))
+    return ML.win_prediction(rows, minute=15)
+
+
+def champion_strength_ratings(spark, root):
+    return ML.champion_strength_ratings(matchup_detail(spark, root))
