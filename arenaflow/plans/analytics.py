@@ -145,7 +145,6 @@ def approx_gold_lead_quantiles(details_raw: DataFrame, timelines_raw: DataFrame,
 def team_gold_diff_at_checkpoints(details_raw: DataFrame, timelines_raw: DataFrame) -> DataFrame:
     snaps = checkpoint_snapshots(timelines_raw)
     teams = participant_core(details_raw).select("match_id", "participant_id", "team_id")
-    teams = first_per_key(teams, ["match_id", "participant_id"], [F.col("team_id")])
     rows = snaps.join(teams, on=["match_id", "participant_id"], how="inner")
 
     def gold(team):
@@ -280,8 +279,8 @@ def game_duration_by_patch(details_raw: DataFrame) -> DataFrame:
 
 
 def _champions(details_raw: DataFrame) -> DataFrame:
-    core = participant_core(details_raw).select("match_id", "participant_id", "champion_id", "team_position")
-    return first_per_key(core, ["match_id", "participant_id"], [F.col("champion_id")])
+    """Champion and position per participant (already one row per match and participant)."""
+    return participant_core(details_raw).select("match_id", "participant_id", "champion_id", "team_position")
 
 
 def item_purchase_counts(timelines_raw: DataFrame, details_raw: DataFrame) -> DataFrame:

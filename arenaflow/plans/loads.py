@@ -12,6 +12,9 @@ content, keeping the full column set even when empty.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +61,24 @@ def row_counts(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
     return out
 
 
+def run_concurrently(tasks: dict[str, Callable[[], None]]) -> None:
+    """Run independent write jobs from a thread pool so they share the cluster.
+
+    Each task is one Spark job over data already materialized (or cheap to read); a failure
+    in any task is raised after all have finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+    for name, fut in futures.items():
+        exc = fut.exception()
+        if exc is not None:
+            raise RuntimeError(f"writing {name} failed") from exc
+
+
+def _merge_task(df: DataFrame, root: str, name: str, keys: list[str]) -> Callable[[], None]:
+    return lambda: merge_insert_only(df, root, name, keys)
+
+
 def write_match_tables(raw: DataFrame, silver_root: str, challenges=None) -> None:
     """Normalize match detail documents into the five match tables (one parse)."""
     docs = MT.match_documents(raw, MT.full_detail_schema()).persist(StorageLevel.MEMORY_AND_DISK)
@@ -71,8 +92,7 @@ def write_match_tables(raw: DataFrame, silver_root: str, challenges=None) -> Non
             "match_teams_bans": MT.bans_from_docs(docs),
             "match_teams_objectives": MT.objectives_from_docs(docs),
         }
-        for name, df in tables.items():
-            merge_insert_only(df, silver_root, name, MATCH_TABLES[name])
+        run_concurrently({n: _merge_task(df, silver_root, n, MATCH_TABLES[n]) for n, df in tables.items()})
     finally:
         docs.unpersist()
 
@@ -81,13 +101,13 @@ def write_timeline_tables(raw: DataFrame, silver_root: str) -> None:
     """Normalize timeline documents into the frame, participant frame and event tables (one parse)."""
     docs = MT.match_documents(raw, TL.full_timeline_schema()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        docs.count()
         tables = {
             "match_timeline_frames": TL.frames_from_docs(docs),
             "match_timeline_participant_frames": TL.participant_frames_from_docs(docs),
             "match_timeline_events": TL.events_from_docs(docs),
         }
-        for name, df in tables.items():
-            merge_insert_only(df, silver_root, name, TIMELINE_TABLES[name])
+        run_concurrently({n: _merge_task(df, silver_root, n, TIMELINE_TABLES[n]) for n, df in tables.items()})
     finally:
         docs.unpersist()
 
@@ -99,10 +119,12 @@ def write_league_tables(spark: SparkSession, raw_root: str, silver_root: str) ->
         "summoners": ("summoners_raw", LG.normalize_summoners),
         "accounts": ("accounts_raw", LG.normalize_accounts),
     }
+    tasks = {}
     for name, (raw_name, normalize) in sources.items():
         raw = read_optional(spark, raw_root, raw_name, raw_schema("puuid"))
         if raw is not None:
-            merge_insert_only(normalize(raw), silver_root, name, LEAGUE_TABLES[name])
+            tasks[name] = _merge_task(normalize(raw), silver_root, name, LEAGUE_TABLES[name])
+    run_concurrently(tasks)
 
 
 def silver_match_load(spark: SparkSession, raw_root: str, silver_root: str) -> DataFrame:
@@ -146,18 +168,20 @@ def matchup_tables(spark: SparkSession, silver_root: str) -> dict[str, DataFrame
 
 def gold_refresh(spark: SparkSession, silver_root: str, gold_root: str) -> DataFrame:
     """Replace the three matchup tables with fresh results; report rows per table."""
-    for name, df in matchup_tables(spark, silver_root).items():
-        overwrite_table(df, gold_root, name)
+    _overwrite_all(matchup_tables(spark, silver_root), gold_root)
     return row_counts(spark, gold_root, MATCHUP_TABLES)
 
 
+def _overwrite_all(tables: dict[str, DataFrame], root: str) -> None:
+    run_concurrently({n: (lambda d=df, n=n: overwrite_table(d, root, n)) for n, df in tables.items()})
+
+
 def full_refresh(spark: SparkSession, raw_root: str, silver_root: str, gold_root: str) -> DataFrame:
     """All normalized loads, then the matchup refresh; rows of all fourteen tables."""
     write_match_tables(read_table(spark, raw_root, "match_details_raw"), silver_root)
     write_timeline_tables(read_table(spark, raw_root, "match_timelines_raw"), silver_root)
     write_league_tables(spark, raw_root, silver_root)
-    for name, df in matchup_tables(spark, silver_root).items():
-        overwrite_table(df, gold_root, name)
+    _overwrite_all(matchup_tables(spark, silver_root), gold_root)
     return row_counts(spark, silver_root, list(NORMALIZED_TABLES)).unionByName(
         row_counts(spark, gold_root, MATCHUP_TABLES)
     )

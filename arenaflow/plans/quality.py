@@ -73,7 +73,8 @@ def bronze_parse_rejects(raws: dict[str, DataFrame]) -> DataFrame:
 
 def declared_participant_types() -> dict[str, str]:
     """Declared kind of every participant field: the scalars plus four objects."""
-    out = {f: FL.participant_type(f) for f in FL.PARTICIPANT_SCALARS}
+    names = {"bigint": "long"}
+    out = {f: names.get(FL.participant_type(f), FL.participant_type(f)) for f in FL.PARTICIPANT_SCALARS}
     for obj in ["challenges", *FL.PARTICIPANT_JSON_OBJECTS]:
         out[obj] = "object"
     return out
@@ -81,7 +82,7 @@ def declared_participant_types() -> dict[str, str]:
 
 # Which value kinds each declared type accepts.
 _FITS = {
-    "bigint": ["integer"],
+    "long": ["integer"],
     "double": ["integer", "fractional"],
     "string": ["string"],
     "boolean": ["boolean"],
