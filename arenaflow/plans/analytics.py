@@ -367,7 +367,7 @@ def surrender_rates(details_raw: DataFrame) -> DataFrame:
 
 
 def gold_curve_by_champion(timelines_raw: DataFrame, details_raw: DataFrame) -> DataFrame:
-    frames = participant_frame_rows(timelines_raw, ["totalGold", "xp"]).where(F.col("timestamp").isNotNull())
+    frames = participant_frame_rows(timelines_raw).where(F.col("timestamp").isNotNull())
     frames = frames.select(
         "match_id", "participant_id", "timestamp",
         F.col("pf.totalGold").cast("bigint").alias("total_gold"),

@@ -84,12 +84,25 @@ def _first_by(arr: Column, key_of, drop_null: bool = True) -> Column:
     return F.filter(arr, keep)
 
 
+def core_detail_schema() -> T.StructType:
+    """Match fields plus the participant fields the matchup jobs use.
+
+    Jobs that need both matches and participants parse with this one schema, so every branch
+    of a plan shares the same parse-and-de-duplicate stage and adaptive execution runs it once.
+    """
+    return detail_schema(participant_fields=FL.PARTICIPANT_CORE, info_fields=True)
+
+
+def core_documents(raw: DataFrame) -> DataFrame:
+    return match_documents(raw, core_detail_schema())
+
+
 def normalize_matches(raw: DataFrame, with_ingested_at: bool = False) -> DataFrame:
     """One typed row per match: ids, timing, mode, queue and version fields copied unchanged.
 
     ``with_ingested_at`` adds the store time of the copy that was used.
     """
-    return matches_from_docs(match_documents(raw, detail_schema(info_fields=True)), with_ingested_at)
+    return matches_from_docs(core_documents(raw), with_ingested_at)
 
 
 def matches_from_docs(docs: DataFrame, with_ingested_at: bool = False) -> DataFrame:
@@ -115,7 +128,7 @@ def _participant_array(docs: DataFrame) -> DataFrame:
 
 def participant_core(raw: DataFrame) -> DataFrame:
     """One row per match participant with identity, team, position, outcome and final stats."""
-    return core_from_docs(match_documents(raw, detail_schema(participant_fields=FL.PARTICIPANT_CORE)))
+    return core_from_docs(core_documents(raw))
 
 
 def core_from_docs(docs: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from arenaflow.operators.nearest import nearest_rows
 from arenaflow.operators.pairing import attach_flag, non_blank, pair_sides, side
 from arenaflow.plans import fields as FL
 from arenaflow.plans.league import normalize_league_entries
-from arenaflow.plans.match import normalize_matches, participant_core
-from arenaflow.plans.timeline import participant_frame_rows
+from arenaflow.plans.match import core_documents, core_from_docs, matches_from_docs, normalize_matches, participant_core
+from arenaflow.plans.timeline import SNAPSHOT_FRAME_FIELDS, participant_frame_rows
 
 DETAIL_COLUMNS = ["match_id", "champion_a_id", "champion_a_name", "champion_b_id", "champion_b_name", "lane", "win_a"]
 DETAIL_COLUMNS += [f"{s}_{x}" for s in FL.MATCHUP_FINAL_STATS for x in ("a", "b")]
@@ -72,13 +72,13 @@ def matchup_detail_from(core: DataFrame) -> DataFrame:
     return pair_lanes(core).select(*DETAIL_COLUMNS)
 
 
-SNAPSHOT_SOURCE = ["totalGold", "xp", "level", "minionsKilled", "jungleMinionsKilled", "currentGold"]
+SNAPSHOT_SOURCE = SNAPSHOT_FRAME_FIELDS
 
 
 def frame_stats_from_raw(timelines_raw: DataFrame) -> DataFrame:
     """``match_id, participant_id, frame_index, timestamp`` and the snapshot stats, read straight
     from timeline documents (the frame time comes from the same document)."""
-    rows = participant_frame_rows(timelines_raw, SNAPSHOT_SOURCE)
+    rows = participant_frame_rows(timelines_raw)
     return rows.select(
         "match_id", "participant_id", "frame_index", "timestamp",
         *[F.col(f"pf.{f}").cast("bigint").alias(s) for f, s in zip(SNAPSHOT_SOURCE, FL.SNAPSHOT_STATS)],
@@ -233,16 +233,18 @@ def match_modal_tier(details_raw: DataFrame, league_raw: DataFrame) -> DataFrame
 
 
 def matchup_aggregates(details_raw: DataFrame, timelines_raw: DataFrame, league_raw: DataFrame) -> DataFrame:
+    docs = core_documents(details_raw)
     return matchup_aggregates_from(
-        participant_core(details_raw),
+        core_from_docs(docs),
         frame_stats_from_raw(timelines_raw),
-        normalize_matches(details_raw),
+        matches_from_docs(docs),
         normalize_league_entries(league_raw),
     )
 
 
 def matchup_win_rates(details_raw: DataFrame, league_raw: DataFrame) -> DataFrame:
-    return matchup_win_rates_from(participant_core(details_raw), normalize_matches(details_raw), normalize_league_entries(league_raw))
+    docs = core_documents(details_raw)
+    return matchup_win_rates_from(core_from_docs(docs), matches_from_docs(docs), normalize_league_entries(league_raw))
 
 
 __all__ = [

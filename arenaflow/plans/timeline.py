@@ -58,6 +58,16 @@ def _frames(raw: DataFrame, schema: T.StructType) -> DataFrame:
     return _frames_of(match_documents(raw, schema))
 
 
+# Participant-frame fields read by the snapshot and gold-curve jobs.
+SNAPSHOT_FRAME_FIELDS = ["totalGold", "xp", "level", "minionsKilled", "jungleMinionsKilled", "currentGold"]
+
+
+def snapshot_documents(raw: DataFrame) -> DataFrame:
+    """Timeline documents with frame times and the snapshot fields: one shared parse for the
+    jobs that read frames and participant frames together."""
+    return match_documents(raw, timeline_schema(participant_fields=SNAPSHOT_FRAME_FIELDS))
+
+
 def normalize_timeline_frames(raw: DataFrame) -> DataFrame:
     """One row per frame with its zero-based index and time from game start (ms)."""
     return frames_from_docs(match_documents(raw, timeline_schema()))
@@ -80,9 +90,12 @@ def frames_from_docs(docs: DataFrame) -> DataFrame:
     )
 
 
-def participant_frame_rows(raw: DataFrame, participant_fields: list[str], **kw) -> DataFrame:
+def participant_frame_rows(raw: DataFrame, participant_fields: list[str] | None = None, **kw) -> DataFrame:
     """``match_id, frame_index, participant_id, timestamp, pf`` for every participant frame;
-    the id is the object key, not the inner ``participantId``."""
+    the id is the object key, not the inner ``participantId``. Without ``participant_fields``
+    the shared snapshot parse is used."""
+    if participant_fields is None and not kw:
+        return participant_frames_of(snapshot_documents(raw))
     return participant_frames_of(match_documents(raw, timeline_schema(participant_fields=participant_fields, **kw)))
 
 
