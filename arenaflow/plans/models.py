@@ -16,7 +16,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from arenaflow.plans import fields as FL
@@ -89,15 +89,16 @@ def head_to_head(detail: DataFrame) -> DataFrame:
 
 
 def champion_strength_ratings(
-    detail: DataFrame, reg: float = 0.1, tolerance: float = 1e-6, max_iterations: int = 100
+    detail: DataFrame, reg: float = 0.1, tolerance: float = 1e-6, max_iterations: int = 200, relax: float = 1.5
 ) -> DataFrame:
     """Bradley-Terry log-strengths per champion and lane.
 
     Each step computes, for every champion and lane, the gradient and curvature of the
     penalised log-likelihood over its games (one join of the pair table with the current
     ratings and one aggregation) and moves each rating by gradient over twice the curvature.
-    Twice the diagonal bounds the coupled curvature of a game between two ratings, so every
-    step raises the likelihood and the ratings settle instead of oscillating. Iteration stops when the
+    Twice the diagonal bounds the coupled curvature of a game between two ratings, so the
+    plain step raises the likelihood and the ratings settle instead of oscillating; ``relax``
+    (below 2) lengthens each step to speed up the slowly settling directions. Iteration stops when the
     largest step is below ``tolerance``; only that number reaches the driver. Each step's
     ratings are written to a fresh folder under ``spark.checkpoint.dir`` and read back, which
     cuts the lineage.
@@ -137,7 +138,7 @@ def champion_strength_ratings(
         grad = terms.groupBy("champion_id", "lane").agg(F.sum("g").alias("g"), F.sum("h").alias("h"))
         step = ratings.join(grad, on=["champion_id", "lane"], how="left").select(
             "champion_id", "lane", "rating",
-            ((F.coalesce(F.col("g"), F.lit(0.0)) - reg * F.col("rating"))
+            (relax * (F.coalesce(F.col("g"), F.lit(0.0)) - reg * F.col("rating"))
              / (2.0 * F.coalesce(F.col("h"), F.lit(0.0)) + reg)).alias("_d"),
         )
         # Shifting a whole lane leaves the likelihood unchanged and at the optimum a lane's
@@ -149,8 +150,10 @@ def champion_strength_ratings(
         )
         # Every step reads the previous ratings three times, so an uncut plan would grow
         # geometrically; writing the roster-sized ratings keeps each step's plan flat.
-        ratings = settle(ratings, f"step-{iterations}")
-        largest = ratings.agg(F.max(F.abs("_d"))).first()[0]
+        # The largest step is observed while the step is written: one job per iteration.
+        seen = Observation(f"step-{iterations}")
+        ratings = settle(ratings.observe(seen, F.max(F.abs("_d")).alias("largest")), f"step-{iterations}")
+        largest = seen.get["largest"]
         ratings = ratings.drop("_d")
         if largest is None or largest < tolerance:
             break
