@@ -1,7 +1,7 @@
 """Keep normalized tables current from raw tables read as a stream.
 
 The raw table folder is read with the file stream source in bounded slices
-(``maxFilesPerTrigger``); each slice is normalized and merged insert-only inside
+(``maxFilesPerTrigger``, or ``maxBytesPerTrigger`` when a byte bound is given); each slice is normalized and merged insert-only inside
 ``foreachBatch``. The checkpoint records consumed files, so a stopped query restarts where it
 left off, and a replayed slice inserts nothing twice because merged keys are skipped. The
 ``availableNow`` trigger processes everything present and stops, which suits scheduled runs.
@@ -16,6 +16,13 @@ from arenaflow.plans import match as MT
 from arenaflow.sources.store import raw_schema, read_table, stream_path
 
 
+def slice_options(max_files_per_trigger: int = 1, max_bytes_per_trigger: int | None = None) -> dict[str, str]:
+    """Bounds of one slice: a number of files, or (when given) a number of bytes of files."""
+    if max_bytes_per_trigger is not None:
+        return {"maxBytesPerTrigger": str(int(max_bytes_per_trigger))}
+    return {"maxFilesPerTrigger": str(int(max_files_per_trigger))}
+
+
 def _run(
     spark: SparkSession,
     raw_root: str,
@@ -25,10 +32,11 @@ def _run(
     handle,
     max_files_per_trigger: int,
     name: str,
+    max_bytes_per_trigger: int | None = None,
 ) -> None:
     stream = (
         spark.readStream.schema(raw_schema(key))
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .options(**slice_options(max_files_per_trigger, max_bytes_per_trigger))
         .parquet(stream_path(raw_root, raw_name))
     )
     query = (
@@ -47,6 +55,7 @@ def silver_match_stream(
     checkpoint: str,
     challenges: list[tuple[str, str, str]] | None = None,
     max_files_per_trigger: int = 1,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream ``match_details_raw`` into the five match tables; report final row counts.
 
@@ -58,25 +67,35 @@ def silver_match_stream(
     _run(
         spark, raw_root, "match_details_raw", "match_id", checkpoint,
         lambda batch: LD.write_match_tables(batch, silver_root, challenges),
-        max_files_per_trigger, "matches",
+        max_files_per_trigger, "matches", max_bytes_per_trigger,
     )
     return LD.row_counts(spark, silver_root, list(LD.MATCH_TABLES))
 
 
 def silver_timeline_stream(
-    spark: SparkSession, raw_root: str, silver_root: str, checkpoint: str, max_files_per_trigger: int = 1
+    spark: SparkSession,
+    raw_root: str,
+    silver_root: str,
+    checkpoint: str,
+    max_files_per_trigger: int = 1,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream ``match_timelines_raw`` into the three timeline tables; report final row counts."""
     _run(
         spark, raw_root, "match_timelines_raw", "match_id", checkpoint,
         lambda batch: LD.write_timeline_tables(batch, silver_root),
-        max_files_per_trigger, "timelines",
+        max_files_per_trigger, "timelines", max_bytes_per_trigger,
     )
     return LD.row_counts(spark, silver_root, list(LD.TIMELINE_TABLES))
 
 
 def silver_league_stream(
-    spark: SparkSession, raw_root: str, silver_root: str, checkpoint: str, max_files_per_trigger: int = 1
+    spark: SparkSession,
+    raw_root: str,
+    silver_root: str,
+    checkpoint: str,
+    max_files_per_trigger: int = 1,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream the three player raw tables into their normalized tables; report final row counts."""
     from arenaflow.plans import league as LG
@@ -91,6 +110,6 @@ def silver_league_stream(
         _run(
             spark, raw_root, raw_name, "puuid", checkpoint,
             lambda batch, n=name, f=normalize: merge_insert_only(f(batch), silver_root, n, LD.LEAGUE_TABLES[n]),
-            max_files_per_trigger, name,
+            max_files_per_trigger, name, max_bytes_per_trigger,
         )
     return LD.row_counts(spark, silver_root, list(LD.LEAGUE_TABLES))

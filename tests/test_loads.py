@@ -46,6 +46,8 @@ def test_streams_equal_batch_and_restart(spark, workdir):
     assert again == batch
     _write_raw(spark, raw_root, "match_timelines_raw", [timeline("M3", [0], players=2)])
     assert _counts(SS.silver_timeline_stream(spark, raw_root, out, ckpt))["match_timeline_frames"] == batch["match_timeline_frames"] + 1
+    by_bytes = _counts(SS.silver_timeline_stream(spark, raw_root, f"{workdir}/bytes", f"{workdir}/ckpt2", max_bytes_per_trigger=1))
+    assert by_bytes["match_timeline_frames"] == batch["match_timeline_frames"] + 1
 
 
 def test_refresh_then_checks(spark, workdir):
