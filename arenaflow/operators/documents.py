@@ -88,11 +88,3 @@ def json_kind(value: Column) -> Column:
         .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), F.lit("fractional"))
         .otherwise(F.lower(t))
     )
-
-
-def is_integer_array(value: Column) -> Column:
-    """True when a VARIANT value is an array whose elements are all integers (or it is empty)."""
-    t = F.schema_of_variant(value)
-    return t.isin("ARRAY<BIGINT>", "ARRAY<INT>", "ARRAY<SMALLINT>", "ARRAY<TINYINT>", "ARRAY<VOID>") | t.rlike(
-        r"^ARRAY<DECIMAL\([0-9]+,0\)>$"
-    )

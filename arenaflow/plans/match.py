@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arenaflow.functions.columns import guarded, json_bool, snake_case, snake_case_col, strict_cast
-from arenaflow.operators.documents import first_per_key, is_object, parse_object, string_struct
+from arenaflow.operators.documents import explode_map, first_per_key, is_object, parse_object, string_struct
 from arenaflow.plans import fields as FL
 from arenaflow.sources.store import spread
 
@@ -183,12 +183,8 @@ def normalize_team_objectives(raw: DataFrame) -> DataFrame:
 
 
 def objectives_from_docs(docs: DataFrame) -> DataFrame:
-    teams = _team_rows(docs)
-    return teams.select(
-        "match_id",
-        F.col("t.teamId").cast("bigint").alias("team_id"),
-        F.explode("t.objectives").alias("name", "o"),
-    ).select(
+    teams = _team_rows(docs).withColumn("team_id", F.col("t.teamId").cast("bigint"))
+    return explode_map(teams, "t.objectives", "name", "o", ["match_id", "team_id"]).select(
         "match_id",
         "team_id",
         snake_case_col(F.col("name")).alias("objective_name"),

@@ -16,7 +16,7 @@ from arenaflow.operators.nearest import nearest_rows
 from arenaflow.operators.pairing import attach_flag, non_blank, pair_sides, side
 from arenaflow.plans import fields as FL
 from arenaflow.plans.league import normalize_league_entries
-from arenaflow.plans.match import core_documents, core_from_docs, matches_from_docs, normalize_matches, participant_core
+from arenaflow.plans.match import core_documents, core_from_docs, matches_from_docs, participant_core
 from arenaflow.plans.timeline import SNAPSHOT_FRAME_FIELDS, participant_frame_rows
 
 DETAIL_COLUMNS = ["match_id", "champion_a_id", "champion_a_name", "champion_b_id", "champion_b_name", "lane", "win_a"]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arenaflow.functions.columns import snake_case, strict_cast
-from arenaflow.operators.documents import string_struct
+from arenaflow.operators.documents import explode_numbered, string_struct
 from arenaflow.plans import fields as FL
 from arenaflow.plans.match import match_documents
 
@@ -54,10 +54,6 @@ def timeline_schema(
     )
 
 
-def _frames(raw: DataFrame, schema: T.StructType) -> DataFrame:
-    return _frames_of(match_documents(raw, schema))
-
-
 # Participant-frame fields read by the snapshot and gold-curve jobs.
 SNAPSHOT_FRAME_FIELDS = ["totalGold", "xp", "level", "minionsKilled", "jungleMinionsKilled", "currentGold"]
 
@@ -79,9 +75,7 @@ def full_timeline_schema() -> T.StructType:
 
 
 def _frames_of(docs: DataFrame) -> DataFrame:
-    return docs.select(
-        "match_id", F.posexplode("doc.info.frames").alias("frame_index", "f")
-    ).withColumn("frame_index", F.col("frame_index").cast("bigint"))
+    return explode_numbered(docs, "doc.info.frames", "frame_index", "f", ["match_id"])
 
 
 def frames_from_docs(docs: DataFrame) -> DataFrame:

@@ -29,6 +29,8 @@ def _responses(spark):
 def test_screening(spark):
     got = {r.response_id: r.accepted for r in IN.response_screening(_responses(spark)).collect()}
     assert got == {1: False, 2: True, 3: True, 4: False, 5: True, 6: False, 7: False, 8: False}
+    rejected = {r.response_id: r.status_code for r in IN.rejected_responses(_responses(spark)).collect()}
+    assert rejected == {1: 429, 4: 200, 6: 200, 7: 503, 8: 401}
 
 
 def test_responses_append_once(spark, workdir):
@@ -58,3 +60,5 @@ def test_ladder_pages(spark, workdir):
     new = IN.league_ladder_ingest(spark, pages, workdir).orderBy("puuid").collect()
     assert [r.puuid for r in new] == ["a", "b", "c"]
     assert new[1].endpoint == "/lol/league-exp/v4/entries/Q/GOLD/I?page=1"
+    known = IN.known_players(spark, workdir, IN.league_ladder_ingest(spark, pages, workdir))
+    assert sorted(r.puuid for r in known.collect()) == ["a", "b", "c"]
