@@ -10,6 +10,10 @@ from pyspark.sql import types as T
 from arenaflow.sources.store import table_path
 
 
+# Read-side null marker: never written, so unquoted empty fields map to it and then to null.
+NULL_MARKER = "\u0000"
+
+
 def csv_ready(df: DataFrame) -> DataFrame:
     """Booleans as ``t``/``f``; every other column unchanged."""
     cols = []
@@ -42,12 +46,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     text_schema = T.StructType(
         [T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.BooleanType) else f.dataType) for f in schema.fields]
     )
+    # An unquoted empty field is null and a quoted one ("") the empty string. The parser tells
+    # them apart only when the null marker differs from the empty value, so the marker is a
+    # character that cannot occur in the exported text.
     df = (
         spark.read.schema(text_schema)
         .option("header", "false")
         .option("quote", '"')
         .option("escape", '"')
-        .option("nullValue", "")
+        .option("nullValue", NULL_MARKER)
         .option("emptyValue", "")
         .csv(path)
     )

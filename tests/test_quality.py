@@ -53,3 +53,17 @@ def test_profiles(spark):
     assert p.lanes == "BOTTOM, JUNGLE, MIDDLE, TOP, UTILITY"
     ip = QA.interval_profile(MU.matchup_intervals(details, timelines)).first()
     assert ip.intervals == "5, 10, 15, 20" and ip.missing_snapshots == 20
+
+
+def test_csv_round_trip_keeps_empty_strings_and_nulls(spark, workdir):
+    from arenaflow.sources import export as EX
+
+    df = spark.createDataFrame(
+        [("", None, True, 1.5), (None, "a,\"b\"", False, None), ("x", "", None, 2.0)],
+        "patch string, name string, flag boolean, v double",
+    )
+    EX.write_csv(df, f"{workdir}/t")
+    back = EX.read_csv(spark, f"{workdir}/t", df.schema)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+    parity = QA.export_parity("t", df, back).first()
+    assert (parity.source_rows, parity.copy_rows, parity.same_columns, parity.mismatched_rows) == (3, 3, True, 0)
