@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenaflow.llm import toxicity
+from arenaflow.llm import quality, repeats, toxicity
+from arenaflow.llm.decontamination import leaked_items
 from arenaflow.llm.html_text import extract_pages
 from arenaflow.llm.near_duplicates import near_duplicates
 from arenaflow.llm.neighbours import search
@@ -56,3 +57,19 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
     return near_duplicates(spark, read_table(spark, root, "documents"), words=4, percent=80)
+
+
+def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without any 200-byte string that occurs twice."""
+    return repeats.digests(repeats.repeated_spans(spark, read_table(spark, root, "documents"), length=200, keep_first=False))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """The benchmark items that documents hold, word for word or paraphrased."""
+    return leaked_items(spark, read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of each document, learned without labels."""
+    documents = read_table(spark, root, "documents")
+    return quality.score_documents(documents, quality.fit(documents))
