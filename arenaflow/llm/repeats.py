@@ -187,7 +187,7 @@ def repeated_spans(spark: SparkSession, documents: DataFrame, length: int = 200,
     place = F.struct("row_key", "begin")
     kinds = shared.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(place).alias("first"), F.first("strings").alias("strings"))
     kinds = stored(spark, kinds, "stretch-kinds")
-    copied = shared.join(kinds.where("n > 1").select("anchor", "content", "first"), ["anchor", "content"])
+    copied = shared.drop("anchor").join(kinds.where("n > 1").select("content", "first"), "content")
     whole = (copied.where(place != F.col("first")) if keep_first else copied).select("row_key", F.col("begin").alias("start"), (F.col("begin") + F.col("strings") + length - 1).alias("end"))
 
     several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
@@ -198,7 +198,7 @@ def repeated_spans(spark: SparkSession, documents: DataFrame, length: int = 200,
     listed = listed.groupBy("row_key").agg(F.collect_list("item").alias("listed"))
     asked = texts.join(listed, "row_key", "left").select("row_key", F.when(F.col("listed").isNotNull(), F.col("text")).alias("text"), "listed", "others")
     contents = asked.mapInArrow(lambda b: _texts_of(b, length), "row_key long, begin long, anchor long, alone boolean, many boolean, bytes binary")
-    contents = stored(spark, contents.dropDuplicates(["row_key", "begin"]), "stretch-bytes")
+    contents = contents.dropDuplicates(["row_key", "begin"])  # not stored, so that the texts are shuffled once for this and for the result
     few = contents.where("not many").repartition("anchor").sortWithinPartitions("anchor")
     span = "row_key long, start long, end long"
     found = few.mapInArrow(lambda b: _compare(b, length, keep_first), span)
@@ -236,13 +236,14 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows.append((len(data), sum(b - a for a, b in runs), len(runs), hashlib.sha256(without(data, runs)).hexdigest()))
         columns = list(zip(*rows)) or [[]] * 4
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string()]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, columns, kinds)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+        ids = batch.column("others").field("doc_id").cast(pa.int64())
+        yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns, kinds)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
 def digests(spans: DataFrame) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` of texts without their spans."""
-    rows = spans.select(F.col("others.doc_id").cast("long").alias("doc_id"), "text", "spans")
-    return rows.mapInArrow(_digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    # all of ``others`` goes along, so that the texts' shuffle is the one that their comparison used
+    return spans.select("row_key", "text", "others", "spans").mapInArrow(_digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

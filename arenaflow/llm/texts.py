@@ -29,7 +29,7 @@ def stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     been lost since.
     """
     path = fresh_dir(spark, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
