@@ -21,23 +21,70 @@ def string_struct(fields: Iterable[str]) -> T.StructType:
     return T.StructType([T.StructField(f, T.StringType()) for f in fields])
 
 
-def with_corrupt_field(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
+def _strict(text: Column, document: T.DataType) -> Column:
+    """Parse text that must be exactly one JSON value, as the only element of the array ``d``.
 
+    The array around it makes text after the value an error. ``_corrupt_record`` is set when the
+    text is no valid JSON or its shape does not fit ``document``.
+    """
+    schema = T.StructType([T.StructField("d", T.ArrayType(document)), T.StructField(CORRUPT, T.StringType())])
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(F.concat(F.lit('{"d":['), text, F.lit("]}")), schema, options)
 
-def parse_object(text: Column, schema: T.StructType) -> Column:
-    """Parse JSON text against ``schema``; the struct's ``_corrupt_record`` is set when the text
-    is not a JSON object (invalid, truncated, an array, a scalar or ``null``)."""
-    return F.from_json(
-        text,
-        with_corrupt_field(schema),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT},
-    )
+
+def _one(parsed: Column) -> Column:
+    return parsed.getField(CORRUPT).isNull() & (F.size(parsed.getField("d")) == 1)
+
+
+def is_json(text: Column) -> Column:
+    """True when the text is one valid JSON value; false for null text."""
+    return F.coalesce(_one(_strict(text, T.StringType())), F.lit(False))
+
+
+def is_object(text: Column) -> Column:
+    """True when the text is one valid JSON object; false for null text."""
+    return is_json(text) & F.coalesce(text.rlike(r"^\s*\{"), F.lit(False))
 
 
-def is_object(parsed: Column, text: Column) -> Column:
-    """True when ``parse_object`` found a JSON object."""
-    return text.isNotNull() & parsed.getField(CORRUPT).isNull()
+def is_text_list(text: Column) -> Column:
+    """True when the text is one valid JSON array of strings, or an empty one."""
+    parsed = _strict(text, T.VariantType())
+    kind = F.schema_of_variant(parsed.getField("d").getItem(0))
+    return F.coalesce(_one(parsed) & kind.isin("ARRAY<STRING>", "ARRAY<VOID>"), F.lit(False))
+
+
+def has_text_id(text: Column, path: str) -> Column:
+    """True when valid JSON text is an object with a string at the dotted ``path``."""
+    leaf: T.DataType = T.VariantType()
+    for name in reversed(path.split(".")):
+        leaf = T.StructType([T.StructField(name, leaf)])
+    parsed = _strict(text, leaf)
+    value = parsed.getField("d").getItem(0)
+    for name in path.split("."):
+        value = value.getField(name)
+    return F.coalesce(_one(parsed) & (F.schema_of_variant(value) == "STRING"), F.lit(False))
+
+
+def usable_documents(raw: DataFrame, schema: T.StructType, path: str, name: str) -> DataFrame:
+    """Rows of ``raw`` whose ``raw_json`` is a JSON object with a string id, with ``doc`` and the id as ``name``.
+
+    Each text is parsed once: the optimizer moves no filter below the explode. Only two rare kinds
+    of rows are looked at again: ids that may be numbers or the like, and documents that do not fit
+    ``schema``. Of the latter, valid ones with an id have changed their shape, which fails the job.
+    """
+    text = F.col("raw_json")
+    parsed = raw.withColumn("_parsed", F.explode(F.array(_strict(text, schema)))).where(text.isNotNull())
+    fits = _one(F.col("_parsed"))
+    doc = F.col("_parsed.d").getItem(0)
+    key = doc
+    for part in path.split("."):
+        key = key.getField(part)
+    doubtful = key.rlike(r"^(-?[0-9][0-9.eE+-]*$|true$|false$|\{|\[)")
+    changed = F.raise_error(F.concat(F.lit(f"stored document no longer fits its declared shape: {path} in "), F.substring(text, 1, 200)))
+    usable = F.when(fits, key.isNotNull() & F.when(doubtful, has_text_id(text, path)).otherwise(True)).when(
+        has_text_id(text, path), changed.cast("boolean")
+    )
+    return parsed.where(usable).withColumns({name: key, "doc": doc}).drop("_parsed")
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:

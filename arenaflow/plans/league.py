@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arenaflow.functions.columns import json_bool, strict_cast
-from arenaflow.operators.documents import first_per_key, is_object, parse_object, string_struct
-from arenaflow.sources.store import spread
+from arenaflow.operators.documents import first_per_key, string_struct, usable_documents
 
 # Ladder entry fields: (source field, column, type). Flags become is_* booleans.
 LEAGUE_FIELDS = [
@@ -41,12 +40,7 @@ ACCOUNT_FIELDS = [("gameName", "game_name", "string"), ("tagLine", "tag_line", "
 def player_documents(raw: DataFrame, fields: list[str]) -> DataFrame:
     """Usable player documents, one per puuid: ``puuid, ingested_at, doc``."""
     schema = string_struct(["puuid"] + fields)
-    parsed = spread(raw).select(
-        "ingested_at", "raw_json", parse_object(F.col("raw_json"), schema).alias("doc")
-    )
-    valid = parsed.where(is_object(F.col("doc"), F.col("raw_json"))).select(
-        F.col("doc.puuid").alias("puuid"), "ingested_at", "raw_json", "doc"
-    ).where(F.col("puuid").isNotNull())
+    valid = usable_documents(raw.select("ingested_at", "raw_json"), schema, "puuid", "puuid")
     return first_per_key(valid, ["puuid"], [F.col("ingested_at"), F.col("raw_json")]).drop("raw_json")
 
 

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arenaflow.functions.columns import guarded, json_bool, snake_case, snake_case_col, strict_cast
-from arenaflow.operators.documents import explode_map, first_per_key, is_object, parse_object, string_struct
+from arenaflow.operators.documents import explode_map, first_per_key, string_struct, usable_documents
 from arenaflow.plans import fields as FL
-from arenaflow.sources.store import spread
 
 S = T.StringType()
 
@@ -58,15 +57,9 @@ def match_documents(raw: DataFrame, schema: T.StructType) -> DataFrame:
     The earliest stored copy wins; copies stored at the same instant are equal, and a hash of
     the text breaks such ties deterministically without moving the text through the shuffle.
     """
-    parsed = spread(raw).select(
-        F.col("ingested_at"),
-        F.xxhash64("raw_json").alias("_tie"),
-        parse_object(F.col("raw_json"), schema).alias("doc"),
-        F.col("raw_json"),
+    valid = usable_documents(raw.select("ingested_at", "raw_json"), schema, "metadata.matchId", "match_id").select(
+        "match_id", "ingested_at", F.xxhash64("raw_json").alias("_tie"), "doc"
     )
-    valid = parsed.where(is_object(F.col("doc"), F.col("raw_json"))).select(
-        F.col("doc.metadata.matchId").alias("match_id"), "ingested_at", "_tie", "doc"
-    ).where(F.col("match_id").isNotNull())
     return first_per_key(valid, ["match_id"], [F.col("ingested_at"), F.col("_tie")]).drop("_tie")
 
 

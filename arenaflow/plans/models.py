@@ -157,6 +157,8 @@ def champion_strength_ratings(
         ratings = ratings.drop("_d")
         if largest is None or largest < tolerance:
             break
+    else:
+        raise RuntimeError(f"ratings have not settled after {max_iterations} steps: the last one moved a rating by {largest:g}")
     return ratings.join(totals, on=["champion_id", "lane"]).select(
         "champion_id", "lane", "rating", F.col("games").cast("bigint").alias("games"),
         F.col("wins").cast("bigint").alias("wins"), F.lit(iterations).cast("bigint").alias("iterations"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arenaflow.functions.columns import guarded
-from arenaflow.operators.documents import first_per_key, json_kind, string_struct
+from arenaflow.operators.documents import first_per_key, has_text_id, is_json, is_text_list, json_kind, string_struct
 from arenaflow.plans import fields as FL
 from arenaflow.plans.match import match_documents
 from arenaflow.sources.store import RAW_KEYS
@@ -51,18 +51,12 @@ def bronze_parse_rejects(raws: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name, raw in raws.items():
         key = RAW_KEYS[name]
-        v = F.try_parse_json(F.col("raw_json"))
+        text = F.col("raw_json")
         if name == "match_ids_raw":
-            bad = F.when(v.isNull(), F.lit("invalid_json")).when(
-                ~F.schema_of_variant(v).isin("ARRAY<STRING>", "ARRAY<VOID>"), F.lit("not_list")
-            )
+            fit, reason = is_text_list(text), "not_list"
         else:
-            path = "$.metadata.matchId" if key == "match_id" else "$.puuid"
-            doc_key = F.variant_get(v, path, "variant")
-            bad = F.when(v.isNull(), F.lit("invalid_json")).when(
-                ~F.schema_of_variant(v).startswith("OBJECT") | doc_key.isNull() | (F.schema_of_variant(doc_key) != "STRING"),
-                F.lit("no_key"),
-            )
+            fit, reason = has_text_id(text, "metadata.matchId" if key == "match_id" else "puuid"), "no_key"
+        bad = F.when(~fit, F.when(is_json(text), F.lit(reason)).otherwise(F.lit("invalid_json")))
         parts.append(
             raw.select(
                 F.lit(name).alias("table_name"), F.col(key).alias("key"), "ingested_at", "status_code", bad.alias("reason")

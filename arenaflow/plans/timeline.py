@@ -137,7 +137,7 @@ def events_from_docs(docs: DataFrame) -> DataFrame:
     events = frames.select(
         "match_id", "frame_index", F.posexplode("f.events").alias("event_index", "event_json")
     )
-    core = F.from_json(F.col("event_json"), EVENT_CORE)
+    core = F.from_json(F.col("event_json"), EVENT_CORE, {"mode": "PERMISSIVE"})  # with an option set, Spark parses once for all fields
     return events.select(
         "match_id",
         "frame_index",

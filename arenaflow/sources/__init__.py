@@ -8,7 +8,6 @@ from arenaflow.sources.store import (
     raw_schema,
     read_optional,
     read_table,
-    spread,
     table_path,
 )
 
@@ -20,6 +19,5 @@ __all__ = [
     "raw_schema",
     "read_optional",
     "read_table",
-    "spread",
     "table_path",
 ]

@@ -89,19 +89,6 @@ def read_optional(
         raise
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give a scan at least as many partitions as the cluster has cores.
-
-    Large inputs already arrive in many splits and are returned untouched; a small table
-    stored as one row group would otherwise be parsed by a single task.
-    """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def coerce_void_columns(df: DataFrame) -> DataFrame:
     """Cast columns of the null type to string so that they can be written."""
     cols = []

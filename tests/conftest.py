@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
+    builder = (
         SparkSession.builder.master("local[4]")
         .appName("arenaflow-tests")
         .config("spark.sql.shuffle.partitions", "4")
@@ -15,11 +15,12 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.ansi.enabled", "true")
-        .getOrCreate()
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="arenaflow-tests-"))
+        session.stop()
+        session = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="arenaflow-tests-")).getOrCreate()
+    session.sparkContext.setLogLevel("ERROR")
     yield session
 
 
