@@ -23,13 +23,14 @@ from arenaflow.plans import quality as QA
 from arenaflow.plans import timeline as TL
 from arenaflow.session import fresh_dir
 from arenaflow.sources import export as EX
-from arenaflow.sources.store import RAW_KEYS, read_table, stream_path
+from arenaflow.sources.store import RAW_KEYS, raw_schema, read_table, stream_path
 from arenaflow.streaming import responses as RS
 from arenaflow.streaming import silver as SS
 
 
 def _raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_table(spark, root, name)
+    schema = raw_schema(RAW_KEYS[name]) if name in RAW_KEYS else None
+    return read_table(spark, root, name, schema)
 
 
 def details(spark, root):
@@ -229,28 +230,45 @@ def approx_gold_lead_quantiles(spark, root):
     return AN.approx_gold_lead_quantiles(details(spark, root), timelines(spark, root))
 
 
+def patch_shift_report(spark, root):
+    return AN.patch_shift_report(details(spark, root))
+
+
+def team_fights(spark, root):
+    return AN.team_fights(timelines(spark, root), details(spark, root))
+
+
 # Ingestion -----------------------------------------------------------------------------------
 
 
 def response_screening(spark, root):
-    return IN.response_screening(_raw(spark, root, "api_responses"))
+    """Every response with its verdict; rejected ones are kept whole in a table of their own."""
+    responses = _raw(spark, root, "api_responses")
+    IN.store_rejected_responses(responses, fresh_dir(spark, "raw"))
+    return IN.response_screening(responses)
 
 
 def league_ladder_ingest(spark, root):
-    """New ladder entry rows (computed; appending them is ``ingest.run_ingestion``)."""
-    return IN.league_ladder_ingest(spark, _raw(spark, root, "league_pages"), root)
+    """Appends to fresh raw tables; players stored under ``root`` are skipped."""
+    return IN.league_ladder_ingest(spark, _raw(spark, root, "league_pages"), fresh_dir(spark, "raw"), [root])
+
+
+def known_players(spark, root):
+    return IN.known_players(spark, _raw(spark, root, "league_pages"), root)
 
 
 def player_response_ingest(spark, root):
-    return IN.player_response_ingest(spark, _raw(spark, root, "api_responses"), root)
+    responses = _raw(spark, root, "api_responses")
+    return IN.ingest_responses(spark, responses, fresh_dir(spark, "raw"), IN.PLAYER_TARGETS, [root])
 
 
 def match_response_ingest(spark, root):
-    return IN.match_response_ingest(spark, _raw(spark, root, "api_responses"), root)
+    responses = _raw(spark, root, "api_responses")
+    return IN.ingest_responses(spark, responses, fresh_dir(spark, "raw"), IN.MATCH_TARGETS, [root])
 
 
 def bronze_ingest_run(spark, root):
-    return IN.ingestion_counts(spark, _raw(spark, root, "league_pages"), _raw(spark, root, "api_responses"), root)
+    return IN.run_ingestion(spark, root, fresh_dir(spark, "raw"), [root])
 
 
 def pending_match_ids(spark, root):
@@ -350,6 +368,10 @@ def gold_constraint_check(spark, root):
     return QA.gold_constraint_check(_gold_tables(spark, root))
 
 
+def gold_publish(spark, root):
+    return QA.gold_publish(_gold_tables(spark, root), fresh_dir(spark, "published"))
+
+
 def gold_reconciliation(spark, root):
     det = details(spark, root)
     core = MT.participant_core(det)

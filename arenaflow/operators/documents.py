@@ -65,15 +65,16 @@ def has_text_id(text: Column, path: str) -> Column:
     return F.coalesce(_one(parsed) & (F.schema_of_variant(value) == "STRING"), F.lit(False))
 
 
-def usable_documents(raw: DataFrame, schema: T.StructType, path: str, name: str) -> DataFrame:
-    """Rows of ``raw`` whose ``raw_json`` is a JSON object with a string id, with ``doc`` and the id as ``name``.
+def judged_documents(raw: DataFrame, schema: T.StructType, path: str, name: str) -> DataFrame:
+    """``raw`` with the parsed ``doc``, its id as ``name``, and ``usable``: whether ``raw_json`` is a
+    JSON object with a string id.
 
     Each text is parsed once: the optimizer moves no filter below the explode. Only two rare kinds
     of rows are looked at again: ids that may be numbers or the like, and documents that do not fit
     ``schema``. Of the latter, valid ones with an id have changed their shape, which fails the job.
     """
     text = F.col("raw_json")
-    parsed = raw.withColumn("_parsed", F.explode(F.array(_strict(text, schema)))).where(text.isNotNull())
+    parsed = raw.withColumn("_parsed", F.explode(F.array(_strict(text, schema))))
     fits = _one(F.col("_parsed"))
     doc = F.col("_parsed.d").getItem(0)
     key = doc
@@ -84,7 +85,28 @@ def usable_documents(raw: DataFrame, schema: T.StructType, path: str, name: str)
     usable = F.when(fits, key.isNotNull() & F.when(doubtful, has_text_id(text, path)).otherwise(True)).when(
         has_text_id(text, path), changed.cast("boolean")
     )
-    return parsed.where(usable).withColumns({name: key, "doc": doc}).drop("_parsed")
+    usable = text.isNotNull() & F.coalesce(usable, F.lit(False))
+    return parsed.withColumns({name: key, "doc": doc, "usable": usable}).drop("_parsed")
+
+
+def usable_documents(raw: DataFrame, schema: T.StructType, path: str, name: str) -> DataFrame:
+    """The usable rows of ``judged_documents``."""
+    return judged_documents(raw, schema, path, name).where("usable").drop("usable")
+
+
+def sorted_out_documents(raw: DataFrame, key: str, schema: T.StructType, path: str, name: str, order: list[str]) -> DataFrame:
+    """Usable documents, one per id, together with every row that is not ``usable``, in one pass.
+
+    Among the copies of a document the earliest counts, then the first by ``order`` (columns out of
+    ``key`` and ``raw_json``). Columns: ``usable``, ``name``, ``ingested_at``, ``doc``, and
+    for unusable rows also ``key``, ``status_code`` and ``raw_json``, as stored.
+    """
+    judged = judged_documents(
+        raw.select(F.col(key).alias("key"), "ingested_at", "status_code", "raw_json"), schema, path, name
+    ).withColumn("_unusable", F.when(~F.col("usable"), F.monotonically_increasing_id()))
+    rows = judged.withColumns({f"_{c}": F.col(c) for c in order}).withColumn("raw_json", F.when(~F.col("usable"), F.col("raw_json")))
+    best = first_per_key(rows, [name, "_unusable"], [F.col(c) for c in ["ingested_at", *[f"_{c}" for c in order]]])
+    return best.drop("_unusable", *[f"_{c}" for c in order])
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:

@@ -405,3 +405,76 @@ def approx_distinct_players_by_patch(details_raw: DataFrame, rsd: float = 0.01)
     core = participant_core(details_raw).where(F.col("puuid").isNotNull()).select("match_id", "puuid")
     rows = core.join(patches(details_raw), on="match_id", how="inner")
     return rows.groupBy("patch").agg(F.approx_count_distinct("puuid", rsd).cast("double").alias("players_estimate"))
+
+
+def patch_shift_report(details_raw: DataFrame) -> DataFrame:
+    """Change of each champion's pick and win rate from one patch to the next.
+
+    Only patches of the form ``16.9`` take part, in numeric order. A champion gets a row for every
+    patch in which it has games or had some in the patch before.
+    """
+    rates = champion_rates(
+        participant_core(details_raw).join(patches(details_raw), on="match_id", how="inner").where(
+            F.col("patch").rlike(r"^(0|[1-9][0-9]*)\.(0|[1-9][0-9]*)$")
+        )
+    )
+    number = F.transform(F.split("patch", r"\."), lambda part: part.cast("decimal(38,0)"))
+    in_order = Window.orderBy(number)  # one row per patch
+    steps = rates.select("patch").distinct().select(
+        "patch", F.lag("patch").over(in_order).alias("previous_patch"), F.lead("patch").over(in_order).alias("_next")
+    )
+    played = rates.where(F.col("champion_id").isNotNull()).join(F.broadcast(steps), on="patch")
+    value = F.struct("games", "pick_rate", "win_rate")
+    now = played.select("champion_id", "patch", value.alias("now"), F.lit(None).cast("struct<games:bigint,pick_rate:double,win_rate:double>").alias("before"))
+    before = played.where(F.col("_next").isNotNull()).select(
+        "champion_id", F.col("_next").alias("patch"), F.lit(None).cast("struct<games:bigint,pick_rate:double,win_rate:double>").alias("now"), value.alias("before")
+    )
+    both = now.unionByName(before).groupBy("champion_id", "patch").agg(
+        F.first("now", ignorenulls=True).alias("now"), F.first("before", ignorenulls=True).alias("before")
+    )
+    zero = F.lit(0)
+    return both.join(F.broadcast(steps.where(F.col("previous_patch").isNotNull())), on="patch").select(
+        "champion_id", "patch", "previous_patch",
+        F.coalesce("now.games", zero).cast("bigint").alias("games"),
+        F.coalesce("before.games", zero).cast("bigint").alias("previous_games"),
+        (F.coalesce("now.pick_rate", zero) - F.coalesce("before.pick_rate", zero)).cast("double").alias("pick_rate_change"),
+        (F.col("now.win_rate") - F.col("before.win_rate")).alias("win_rate_change"),
+    )
+
+
+def champion_rates(everyone: DataFrame) -> DataFrame:
+    """Games, pick rate and win rate per ``patch`` and ``champion_id``; participants without a champion
+    give a row of their own per patch."""
+    per_patch = everyone.groupBy("patch").agg(F.count_distinct("match_id").alias("_matches"))
+    out = everyone.groupBy("patch", "champion_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("games"), true_rate(F.col("win")).alias("win_rate")
+    )
+    return out.join(per_patch, on="patch").select(
+        "patch", "champion_id", "games", rate(F.col("games"), F.col("_matches")).cast("double").alias("pick_rate"), "win_rate"
+    )
+
+
+FIGHT_GAP_MS = 15_000
+
+
+def team_fights(timelines_raw: DataFrame, details_raw: DataFrame) -> DataFrame:
+    """Fights of every match: champion kills at most 15 seconds after the one before.
+
+    ``losses_100`` and ``losses_200`` count victims by team; a victim whose team is unknown counts
+    in ``kills`` only.
+    """
+    kills = events_with(timelines_raw, "CHAMPION_KILL", {"victimId": S}).where(F.col("timestamp").isNotNull())
+    victim = F.when(is_integer_text(F.col("e.victimId")), F.col("e.victimId").try_cast("bigint"))
+    kills = kills.select("match_id", "timestamp", victim.alias("participant_id"))
+    teams = participant_core(details_raw).select("match_id", "participant_id", "team_id")
+    kills = kills.join(teams, on=["match_id", "participant_id"], how="left")
+    in_time = Window.partitionBy("match_id").orderBy("timestamp")
+    starts = F.coalesce(F.col("timestamp") - F.lag("timestamp").over(in_time) > FIGHT_GAP_MS, F.lit(True))
+    fight = F.sum(F.col("_starts").cast("bigint")).over(in_time.rowsBetween(Window.unboundedPreceding, 0))
+    return kills.withColumn("_starts", starts).withColumn("fight", fight).groupBy("match_id", "fight").agg(
+        F.min("timestamp").alias("start_ms"),
+        F.max("timestamp").alias("end_ms"),
+        F.count(F.lit(1)).cast("bigint").alias("kills"),
+        F.count_if(F.col("team_id") == FL.SIDE_A_TEAM).cast("bigint").alias("losses_100"),
+        F.count_if(F.col("team_id") == FL.SIDE_B_TEAM).cast("bigint").alias("losses_200"),
+    )

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arenaflow.operators.documents import first_per_key
-from arenaflow.sources.store import RAW_KEYS, append_table, raw_schema, read_optional, read_table
+from arenaflow.operators.documents import first_per_key, has_text_id, is_json, is_text_list
+from arenaflow.session import written
+from arenaflow.sources.store import RAW_KEYS, append_table, merge_insert_only, raw_schema, read_optional, read_table
 
 S = T.StringType()
 
@@ -29,17 +30,18 @@ ENDPOINT_TARGETS = {
 PLAYER_TARGETS = ["accounts_raw", "summoners_raw", "match_ids_raw"]
 MATCH_TARGETS = ["match_details_raw", "match_timelines_raw"]
 
+# Path of a ladder page (queue, tier, division, page), stored with each new entry.
+LADDER_ENDPOINT = "/lol/league-exp/v4/entries/%s/%s/%s?page=%d"
+
 # Statuses never stored: authentication failures and rate limiting (server errors, 5xx, too).
 REJECTED_STATUSES = (401, 403, 429)
 
-# Ladder page path stored with each new ladder entry.
-LADDER_ENDPOINT = "/lol/league-exp/v4/entries/{queue}/{tier}/{division}?page={page}"
 
 
 def is_accepted(status: Column, content_type: Column, body: Column) -> Column:
     """A response is stored when its body is valid JSON, its status is not an auth failure,
     rate limit or server error, and a 200 reply declares JSON content."""
-    valid_json = body.isNotNull() & F.try_parse_json(body).isNotNull()
+    valid_json = is_json(body)
     status_ok = ~status.isin(*REJECTED_STATUSES) & (status < 500)
     json_type = F.lower(content_type).contains("application/json")
     return valid_json & status_ok & ((status != 200) | F.coalesce(json_type, F.lit(False)))
@@ -65,38 +67,31 @@ def _targets_map() -> Column:
     return F.create_map(*[x for k, v in ENDPOINT_TARGETS.items() for x in (F.lit(k), F.lit(v))])
 
 
-def stored_keys(spark: SparkSession, raw_root: str, target: str) -> DataFrame | None:
-    """Distinct stored key values of a raw table (``None`` when the table does not exist)."""
-    key = RAW_KEYS[target]
-    stored = read_optional(spark, raw_root, target, raw_schema(key))
-    if stored is None:
-        return None
-    return stored.select(F.col(key).alias("request_key")).where(F.col("request_key").isNotNull()).distinct()
+def stored_keys(spark: SparkSession, roots: list[str], targets: list[str]) -> DataFrame:
+    """``target, request_key`` of every row the raw tables under ``roots`` hold."""
+    keys = spark.createDataFrame([], "target string, request_key string")
+    for root in roots:
+        for target in targets:
+            stored = read_optional(spark, root, target, raw_schema(RAW_KEYS[target]))
+            if stored is not None:
+                keys = keys.unionByName(stored.select(F.lit(target).alias("target"), F.col(RAW_KEYS[target]).alias("request_key")))
+    return keys
 
 
 def new_responses(
-    spark: SparkSession, responses: DataFrame, raw_root: str, targets: list[str]
+    spark: SparkSession, screened: DataFrame, roots: list[str], targets: list[str]
 ) -> DataFrame:
-    """Accepted responses for keys not yet stored in their target, one per target and key.
+    """Accepted responses for keys that no raw table under ``roots`` holds, one per target and key.
 
-    Per key the earliest fetch wins, then the lowest response id. Output columns:
-    ``target, request_key, raw_json, ingested_at, endpoint, status_code, region``.
+    ``screened`` comes from ``screen_responses``. Per key the earliest fetch wins, then the lowest
+    response id. Output columns: ``target, request_key, raw_json, ingested_at, endpoint,
+    status_code, region``. The choice per key and the anti join share one shuffle.
     """
-    routed = screen_responses(responses).where(F.col("accepted")).withColumn(
-        "target", _targets_map()[F.col("endpoint")]
-    ).where(F.col("target").isin(*targets))
-    parts = []
-    for target in targets:
-        rows = routed.where(F.col("target") == target)
-        keys = stored_keys(spark, raw_root, target)
-        if keys is not None:
-            rows = rows.join(keys, on="request_key", how="left_anti")
-        parts.append(rows)
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    best = first_per_key(rows, ["target", "request_key"], [F.col("fetched_at"), F.col("response_id")])
-    return best.select(
+    routed = screened.where(F.col("accepted")).withColumn("target", _targets_map()[F.col("endpoint")])
+    routed = routed.where(F.col("target").isin(*targets) & F.col("request_key").isNotNull())
+    best = first_per_key(routed, ["target", "request_key"], [F.col("fetched_at"), F.col("response_id")])
+    new = best.join(stored_keys(spark, roots, targets), on=["target", "request_key"], how="left_anti")
+    return new.select(
         "target",
         "request_key",
         F.col("body").alias("raw_json"),
@@ -107,34 +102,38 @@ def new_responses(
     )
 
 
-def player_response_ingest(spark: SparkSession, responses: DataFrame, raw_root: str) -> DataFrame:
-    """New account, summoner and match-id-list rows (``target, puuid, ...``)."""
-    return new_responses(spark, responses, raw_root, PLAYER_TARGETS).withColumnRenamed("request_key", "puuid")
-
+def append_routed(rows: DataFrame, raw_root: str, targets: list[str]) -> DataFrame:
+    """Append routed rows to their raw tables, one table after the other, and return them.
 
-def match_response_ingest(spark: SparkSession, responses: DataFrame, raw_root: str) -> DataFrame:
-    """New match detail and timeline rows (``target, match_id, ...``)."""
-    return new_responses(spark, responses, raw_root, MATCH_TARGETS).withColumnRenamed("request_key", "match_id")
+    The rows are written to the shared folder first, so that what is returned and what each
+    table receives is the same.
+    """
+    rows = written(rows, "new-responses", partition_by="target")
+    for target in targets:
+        part = rows.where(F.col("target") == target).withColumnRenamed("request_key", RAW_KEYS[target])
+        append_table(part.select(*raw_schema(RAW_KEYS[target]).names), raw_root, target)
+    return rows
 
 
-def append_routed(rows: DataFrame, raw_root: str) -> dict[str, int]:
-    """Append routed rows (``target, request_key, ...``) to their raw tables, one table at a
-    time, the key stored under each table's key column; returns rows per table.
+def ingest_responses(
+    spark: SparkSession, responses: DataFrame, raw_root: str, targets: list[str], stored_roots: list[str] | None = None
+) -> DataFrame:
+    """Append accepted responses for new keys to the raw tables ``targets`` under ``raw_root``.
 
-    The rows are computed once (cached) so that the counts and the appended rows agree.
+    Keys held by a raw table under ``stored_roots`` count as stored too. Returns the appended
+    rows, keyed by ``puuid`` or ``match_id``; a second run appends and returns none.
     """
-    rows = rows.persist()
-    try:
-        counts = {r["target"]: r["n"] for r in rows.groupBy("target").agg(F.count(F.lit(1)).alias("n")).collect()}
-        for target, n in sorted(counts.items()):
-            if n:
-                part = rows.where(F.col("target") == target).select(
-                    F.col("request_key").alias(RAW_KEYS[target]), "raw_json", "ingested_at", "endpoint", "status_code", "region"
-                )
-                append_table(part, raw_root, target)
-        return counts
-    finally:
-        rows.unpersist()
+    roots = [raw_root, *(stored_roots or [])]
+    rows = append_routed(new_responses(spark, screen_responses(responses), roots, targets), raw_root, targets)
+    return rows.withColumnRenamed("request_key", RAW_KEYS[targets[0]])
+
+
+REJECTED_RESPONSES = "rejected_responses"
+
+
+def store_rejected_responses(responses: DataFrame, root: str) -> None:
+    """Keep rejected responses, whole and with their status, in the table ``rejected_responses``."""
+    merge_insert_only(rejected_responses(responses), root, REJECTED_RESPONSES, ["response_id"])
 
 
 # Ladder pages ---------------------------------------------------------------------------------
@@ -150,9 +149,9 @@ def ladder_entries(pages: DataFrame) -> DataFrame:
     """
     ok = pages.where(F.col("status_code") == 200)
     latest = first_per_key(ok, LADDER + ["page"], [F.col("fetched_at").desc(), F.col("body")])
-    kind = F.schema_of_variant(F.try_parse_json(F.col("body")))
+    is_array = is_json(F.col("body")) & F.col("body").rlike(r"^\s*\[")
     entries = F.from_json(F.col("body"), T.ArrayType(S))
-    latest = latest.withColumn("_is_array", kind.startswith("ARRAY")).withColumn(
+    latest = latest.withColumn("_is_array", is_array).withColumn(
         "_empty", F.col("_is_array") & (F.size(entries) == 0)
     )
     first_empty = latest.where(F.col("_empty")).groupBy(*LADDER).agg(F.min("page").alias("_stop"))
@@ -160,25 +159,19 @@ def ladder_entries(pages: DataFrame) -> DataFrame:
         F.col("_stop").isNull() | (F.col("page") < F.col("_stop"))
     )
     rows = kept.select(*LADDER, "page", "fetched_at", F.posexplode(entries).alias("position", "entry"))
-    puuid = F.variant_get(F.try_parse_json(F.col("entry")), "$.puuid", "variant")
-    rows = rows.where(F.schema_of_variant(puuid) == "STRING").withColumn(
-        "puuid", F.variant_get(F.try_parse_json(F.col("entry")), "$.puuid", "string")
-    )
-    return rows
+    named = rows.where(has_text_id(F.col("entry"), "puuid"))
+    return named.withColumn("puuid", F.from_json("entry", "puuid string").getField("puuid"))
 
 
-def league_ladder_ingest(spark: SparkSession, pages: DataFrame, raw_root: str) -> DataFrame:
-    """New ladder entry rows for puuids not yet in ``league_entries_raw``, one per puuid."""
-    rows = ladder_entries(pages)
-    stored = read_optional(spark, raw_root, "league_entries_raw", raw_schema("puuid"))
-    if stored is not None:
-        rows = rows.join(stored.select("puuid").where(F.col("puuid").isNotNull()).distinct(), on="puuid", how="left_anti")
+def new_ladder_rows(spark: SparkSession, pages: DataFrame, roots: list[str]) -> DataFrame:
+    """Ladder entry rows for puuids that no ``league_entries_raw`` under ``roots`` holds, one per puuid."""
     order = [F.col("fetched_at")] + [F.col(c) for c in LADDER] + [F.col("page"), F.col("position")]
-    best = first_per_key(rows, ["puuid"], order)
+    best = first_per_key(ladder_entries(pages), ["puuid"], order)
+    stored = stored_keys(spark, roots, ["league_entries_raw"]).select(F.col("request_key").alias("puuid"))
     endpoint = F.format_string(
-        "/lol/league-exp/v4/entries/%s/%s/%s?page=%d", F.col("queue"), F.col("tier"), F.col("division"), F.col("page")
+        LADDER_ENDPOINT, F.col("queue"), F.col("tier"), F.col("division"), F.col("page")
     )
-    return best.select(
+    return best.join(stored, on="puuid", how="left_anti").select(
         "puuid",
         F.col("entry").alias("raw_json"),
         F.current_timestamp().alias("ingested_at"),
@@ -188,43 +181,41 @@ def league_ladder_ingest(spark: SparkSession, pages: DataFrame, raw_root: str) -
     )
 
 
-def known_players(spark: SparkSession, raw_root: str, new_rows: DataFrame) -> DataFrame:
-    """Stored plus newly seen puuids (distinct)."""
-    stored = read_optional(spark, raw_root, "league_entries_raw", raw_schema("puuid"))
-    known = new_rows.select("puuid")
-    if stored is not None:
-        known = known.unionByName(stored.select("puuid"))
-    return known.where(F.col("puuid").isNotNull()).distinct()
-
-
-def run_ingestion(spark: SparkSession, landing_root: str, raw_root: str) -> dict[str, int]:
-    """Append new rows to all six raw tables in order: ladder entries, accounts, summoners,
-    match id lists, details, timelines. Each table is committed before the next starts, so a
-    stopped run resumes by running again; keys already stored are skipped."""
-    counts: dict[str, int] = {}
-    pages = read_table(spark, landing_root, "league_pages")
-    ladder = league_ladder_ingest(spark, pages, raw_root).persist()
-    try:
-        counts["league_entries_raw"] = ladder.count()
-        if counts["league_entries_raw"]:
-            append_table(ladder, raw_root, "league_entries_raw")
-    finally:
-        ladder.unpersist()
-    responses = read_table(spark, landing_root, "api_responses")
-    for target in PLAYER_TARGETS + MATCH_TARGETS:
-        rows = new_responses(spark, responses, raw_root, [target])
-        counts[target] = append_routed(rows, raw_root).get(target, 0)
-    return counts
-
-
-def ingestion_counts(spark: SparkSession, pages: DataFrame, responses: DataFrame, raw_root: str) -> DataFrame:
-    """Rows each raw table would receive from one ingestion run, without writing."""
-    ladder = league_ladder_ingest(spark, pages, raw_root).select(F.lit("league_entries_raw").alias("target"))
-    routed = new_responses(spark, responses, raw_root, PLAYER_TARGETS + MATCH_TARGETS).select("target")
-    got = ladder.unionByName(routed).groupBy("target").agg(F.count(F.lit(1)).alias("appended"))
+def league_ladder_ingest(
+    spark: SparkSession, pages: DataFrame, raw_root: str, stored_roots: list[str] | None = None
+) -> DataFrame:
+    """Append the entries of new players to ``league_entries_raw`` and return the appended rows."""
+    rows = written(new_ladder_rows(spark, pages, [raw_root, *(stored_roots or [])]), "new-ladder-entries")
+    append_table(rows, raw_root, "league_entries_raw")
+    return rows
+
+
+def known_players(spark: SparkSession, pages: DataFrame, raw_root: str) -> DataFrame:
+    """Every player known from the ladder: ``puuid`` and whether it is ``stored`` or newly listed."""
+    stored = stored_keys(spark, [raw_root], ["league_entries_raw"]).where(F.col("request_key").isNotNull())
+    listed = ladder_entries(pages).select("puuid", F.lit(False).alias("stored"))
+    every = stored.select(F.col("request_key").alias("puuid"), F.lit(True).alias("stored")).unionByName(listed)
+    return every.groupBy("puuid").agg(F.max("stored").alias("stored"))
+
+
+def run_ingestion(
+    spark: SparkSession, landing_root: str, raw_root: str, stored_roots: list[str] | None = None
+) -> DataFrame:
+    """Append what is new to all six raw tables and report ``table_name, appended``.
+
+    Order: ladder entries, accounts, summoners, match id lists, details, timelines. Each table is
+    committed before the next starts and keys already stored are skipped, so a stopped run
+    resumes by running again. Rejected responses go to ``rejected_responses``.
+    """
+    ladder = league_ladder_ingest(spark, read_table(spark, landing_root, "league_pages"), raw_root, stored_roots)
+    screened = written(screen_responses(read_table(spark, landing_root, "api_responses")), "screened", partition_by="accepted")
+    merge_insert_only(screened.where(~F.col("accepted")).drop("accepted"), raw_root, REJECTED_RESPONSES, ["response_id"])
+    targets = PLAYER_TARGETS + MATCH_TARGETS
+    rows = append_routed(new_responses(spark, screened, [raw_root, *(stored_roots or [])], targets), raw_root, targets)
+    got = ladder.select(F.lit("league_entries_raw").alias("target")).unionByName(rows.select("target"))
     names = spark.createDataFrame([(t,) for t in RAW_KEYS], "target string")
-    return names.join(got, on="target", how="left").select(
-        F.col("target").alias("table_name"), F.coalesce(F.col("appended"), F.lit(0)).cast("bigint").alias("appended")
+    return names.join(got.groupBy("target").agg(F.count(F.lit(1)).alias("n")), on="target", how="left").select(
+        F.col("target").alias("table_name"), F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("appended")
     )
 
 
@@ -233,8 +224,7 @@ def ingestion_counts(spark: SparkSession, pages: DataFrame, responses: DataFrame
 
 def pending_match_ids(match_ids_raw: DataFrame, details_raw: DataFrame, timelines_raw: DataFrame) -> DataFrame:
     """Listed match ids that lack a stored detail or timeline row (any body or status)."""
-    kind = F.schema_of_variant(F.try_parse_json(F.col("raw_json")))
-    lists = match_ids_raw.where(kind.isin("ARRAY<STRING>", "ARRAY<VOID>"))
+    lists = match_ids_raw.where(is_text_list(F.col("raw_json")))
     ids = lists.select(F.explode(F.from_json("raw_json", T.ArrayType(S))).alias("match_id")).where(
         F.col("match_id").isNotNull()
     ).distinct()

@@ -51,17 +51,40 @@ def _typed(docs: DataFrame, fields: list[tuple[str, str, str]], flags=()) -> Dat
     return docs.select(*cols)
 
 
+# Normalized player tables: raw table, fields and flags.
+PLAYER_TABLES = {
+    "league_entries": ("league_entries_raw", LEAGUE_FIELDS, LEAGUE_FLAGS),
+    "summoners": ("summoners_raw", SUMMONER_FIELDS, []),
+    "accounts": ("accounts_raw", ACCOUNT_FIELDS, []),
+}
+
+
+def player_fields(name: str) -> list[str]:
+    """Document fields that a player table reads."""
+    _, fields, flags = PLAYER_TABLES[name]
+    return [f[0] for f in fields + flags]
+
+
+def players_from_docs(docs: DataFrame, name: str) -> DataFrame:
+    """Rows of a player table from its usable documents."""
+    _, fields, flags = PLAYER_TABLES[name]
+    return _typed(docs, fields, flags)
+
+
+def normalize_players(raw: DataFrame, name: str) -> DataFrame:
+    return players_from_docs(player_documents(raw, player_fields(name)), name)
+
+
 def normalize_league_entries(raw: DataFrame) -> DataFrame:
     """One typed row per ranked player; the four flags are true only for JSON ``true``."""
-    srcs = [f[0] for f in LEAGUE_FIELDS] + [f[0] for f in LEAGUE_FLAGS]
-    return _typed(player_documents(raw, srcs), LEAGUE_FIELDS, LEAGUE_FLAGS)
+    return normalize_players(raw, "league_entries")
 
 
 def normalize_summoners(raw: DataFrame) -> DataFrame:
     """One row per player profile: icon, last revision (epoch ms) and level."""
-    return _typed(player_documents(raw, [f[0] for f in SUMMONER_FIELDS]), SUMMONER_FIELDS)
+    return normalize_players(raw, "summoners")
 
 
 def normalize_accounts(raw: DataFrame) -> DataFrame:
     """One row per player identity: display name and tag, byte for byte."""
-    return _typed(player_documents(raw, [f[0] for f in ACCOUNT_FIELDS]), ACCOUNT_FIELDS)
+    return normalize_players(raw, "accounts")

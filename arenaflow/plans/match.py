@@ -191,7 +191,7 @@ def objectives_from_docs(docs: DataFrame) -> DataFrame:
 
 
 def _challenge_values(raw: DataFrame) -> DataFrame:
-    """``match_id, participant_id, key, text, vtype`` for every non-null challenge value."""
+    """``match_id, participant_id, key, text, vtype`` for every challenge key of every participant."""
     extra = [T.StructField("challenges", S)]
     docs = match_documents(raw, detail_schema(participant_fields=["participantId"], participant_extra=extra))
     return challenge_values_from_docs(docs)
@@ -222,8 +222,8 @@ def challenge_values_from_docs(docs: DataFrame) -> DataFrame:
         "participant_id",
         "key",
         F.col("tv.text").alias("text"),
-        F.schema_of_variant(F.col("tv.v")).alias("vtype"),
-    ).where(F.col("vtype") != "VOID")
+        F.nullif(F.schema_of_variant(F.col("tv.v")), F.lit("VOID")).alias("vtype"),
+    )
 
 
 _INT_ARRAY = r"^\[\s*(-?[0-9]+(\s*,\s*-?[0-9]+)*)?\s*\]$"
@@ -238,13 +238,13 @@ def discover_challenges_from(vals: DataFrame) -> DataFrame:
 
     bigint when every value is an integer written without fraction or exponent, double when all
     are numbers and some are not integers, ``array<bigint>`` when all are arrays of integers,
-    string otherwise.
+    string otherwise. Nulls fit every type, so a key that only ever holds null is a bigint.
     """
     is_number = F.col("vtype").rlike("^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)")
     is_int = is_number & F.col("text").rlike(r"^-?[0-9]+$")
     is_int_array = F.col("vtype").startswith("ARRAY") & F.col("text").rlike(_INT_ARRAY)
     agg = vals.groupBy("key").agg(
-        F.count(F.lit(1)).alias("participants"),
+        F.count("vtype").alias("participants"),
         F.count_if(~is_number).alias("non_numbers"),
         F.count_if(~is_int).alias("non_integers"),
         F.count_if(~is_int_array).alias("non_int_arrays"),
@@ -295,6 +295,13 @@ def challenge_schema_from(found: DataFrame) -> list[tuple[str, str, str]]:
     return triples
 
 
+def widened(first: str, second: str) -> str:
+    """The narrowest challenge type that holds the values of both types."""
+    if first == second:
+        return first
+    return "double" if {first, second} == {"bigint", "double"} else "string"
+
+
 def _challenge_column(text: Column, value_type: str) -> Column:
     if value_type == "array<bigint>":
         return F.from_json(text, T.ArrayType(T.LongType()))

@@ -15,7 +15,9 @@ from arenaflow.functions.columns import guarded
 from arenaflow.operators.documents import first_per_key, has_text_id, is_json, is_text_list, json_kind, string_struct
 from arenaflow.plans import fields as FL
 from arenaflow.plans.match import match_documents
-from arenaflow.sources.store import RAW_KEYS
+from arenaflow.session import written
+from arenaflow.sources.export import publish_set, published_folder
+from arenaflow.sources.store import RAW_KEYS, overwrite_table, read_table
 
 S = T.StringType()
 
@@ -184,7 +186,6 @@ def gold_reconciliation(detail_with_patch_tier: DataFrame, aggregates: DataFrame
     """
     silver = detail_with_patch_tier.groupBy(*RECON_KEYS).agg(F.count(F.lit(1)).cast("bigint").alias("silver_count"))
     gold = aggregates.groupBy(*RECON_KEYS).agg(F.max("sample_size").cast("bigint").alias("gold_count"))
-    guard = aggregates.agg(F.count(F.lit(1)).alias("_n"))
     cond = [silver[k].eqNullSafe(gold[k]) for k in RECON_KEYS]
     joined = silver.join(gold, on=cond, how="full")
     out = joined.select(
@@ -193,10 +194,12 @@ def gold_reconciliation(detail_with_patch_tier: DataFrame, aggregates: DataFrame
         "gold_count",
         (F.col("silver_count").isNotNull() & F.col("gold_count").isNotNull() & (F.col("silver_count") == F.col("gold_count"))).alias("agrees"),
     )
-    checked = out.join(F.broadcast(guard), on=F.lit(True), how="left")
-    return checked.withColumn(
-        "agrees", guarded(F.col("agrees"), F.col("_n") > 0, "matchup_aggregates is empty")
-    ).drop("_n")
+    none = aggregates.agg(F.count(F.lit(1)).alias("n")).where("n = 0")
+    failure = none.select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in out.schema.fields[:-1]],
+        F.raise_error(F.lit("matchup_aggregates is empty")).cast("boolean").alias("agrees"),
+    )
+    return out.unionByName(failure)
 
 
 # Profiles ---------------------------------------------------------------------------------------
@@ -313,3 +316,32 @@ def _and_all(conds: list[Column]) -> Column:
     for c in conds[1:]:
         out = out & c
     return out
+
+
+def gold_publish(tables: dict[str, DataFrame], root: str) -> DataFrame:
+    """Publish the matchup tables under ``root`` as one set, if no constraint of any is violated.
+
+    Otherwise the set published before stays. Reports per table its rows, its violations, whether
+    this set was published, and the rows of the published copy. The failed checks are kept in the
+    table ``failed_checks`` of the same folder.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    checks = written(gold_constraint_check(tables), "checks")
+    failed = checks.where("violations > 0")
+    passed = failed.isEmpty()
+    if passed:
+        publish_set(tables, root)
+    else:
+        overwrite_table(failed, root, "failed_checks")
+    folder = published_folder(spark, root)
+    parts = []
+    for name, df in tables.items():
+        copy = df.limit(0) if folder is None else read_table(spark, folder, name)
+        rows = df.select(F.lit(1).alias("s"), F.lit(0).alias("c")).unionByName(copy.select(F.lit(0).alias("s"), F.lit(1).alias("c")))
+        parts.append(rows.agg(
+            F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("source_rows"), F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("published_rows")
+        ).withColumn("table_name", F.lit(name)))
+    violations = checks.groupBy("table_name").agg(F.sum("violations").cast("bigint").alias("violations"))
+    return union_all(parts).join(violations, on="table_name").select(
+        "table_name", "source_rows", "violations", F.lit(passed).alias("published"), "published_rows"
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution (runtime coalescing, broadcast of
 # sides whose measured size is small, splitting of skewed join partitions), UTC times and
@@ -61,3 +61,15 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared folder, for one run of one job."""
     return f"{shared_dir(spark)}/arenaflow/{label}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+    """``df`` written to a fresh folder under the shared folder and read back.
+
+    For results that several jobs read: they are computed once, take no executor memory and
+    outlive lost executors. The columns and their order stay the same.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -3,11 +3,13 @@ serving layout partitioned for lookups."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arenaflow.sources.store import table_path
+from arenaflow.sources.store import append_table, overwrite_table, read_optional, table_path
 
 
 # Read-side null marker: never written, so unquoted empty fields map to it and then to null.
@@ -83,25 +85,47 @@ def write_serving_layout(df: DataFrame, root: str, name: str, partition: str = "
     champion pair and lane, so that lookups by tier and patch prune files and those by pair
     and lane read few row groups.
 
-    Range partitioning on the full sort order lets a tier holding most rows spread over many
+    The folders are named by a copy of the column, as a folder name cannot tell an empty text from
+    null. Range partitioning on the full sort order lets a tier holding most rows spread over many
     tasks instead of one.
     """
     order = ["patch", "champion_a_id", "champion_b_id", "lane"]
     (
         df.repartitionByRange(partition, *order)
         .sortWithinPartitions(partition, *order)
+        .withColumn(f"{partition}_folder", F.concat(F.lit("="), F.col(partition)))
         .write.mode("overwrite")
-        .partitionBy(partition)
+        .partitionBy(f"{partition}_folder")
         .parquet(table_path(root, name))
     )
 
 
-def read_serving_layout(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
-    """Read the layout back with the declared schema, so that partition values such as ``16.10``
-    or an empty string stay text instead of being inferred as numbers or nulls."""
-    df = (
-        spark.read.schema(schema)
-        .option("basePath", table_path(root, name))
-        .parquet(table_path(root, name))
-    )
-    return df.select(*[f.name for f in schema.fields])
+def read_serving_layout(
+    spark: SparkSession, root: str, name: str, schema: T.StructType, partition: str = "tier", value: str | None = None
+) -> DataFrame:
+    """Read the layout back with the declared schema; with ``value``, only that partition's files."""
+    folder = f"{partition}_folder"
+    df = spark.read.schema(T.StructType([*schema.fields, T.StructField(folder, T.StringType())])).parquet(table_path(root, name))
+    if value is not None:
+        df = df.where(F.col(folder) == f"={value}")
+    return df.select(*schema.names)
+
+
+def publish_set(tables: dict[str, DataFrame], root: str) -> None:
+    """Publish tables as one set: all are written to a new folder, then ``published`` names it.
+
+    Readers follow the newest entry, so they see the previous set until the new one is complete.
+    """
+    folder = f"{root}/set-{uuid.uuid4().hex}"
+    spark = next(iter(tables.values())).sparkSession
+    for name, df in tables.items():
+        overwrite_table(df, folder, name)
+    entry = spark.createDataFrame([(folder,)], "folder string").withColumn("published_at", F.current_timestamp())
+    append_table(entry.coalesce(1), root, "published")
+
+
+def published_folder(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest published set, or ``None`` when there is none."""
+    entries = read_optional(spark, root, "published")
+    newest = None if entries is None else entries.orderBy(F.col("published_at").desc()).first()
+    return None if newest is None else newest.folder

@@ -58,10 +58,16 @@ def read_table(
     schema: T.StructType | None = None,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Read a whole table. With a schema, columns are read by name in that declared order."""
+    """Read a whole table. With a schema, columns are read by name in that declared order.
+
+    Without one the table has the columns of all its files: a column that came with a later
+    load is null in rows stored before it.
+    """
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
+    elif fmt == "parquet":
+        reader = reader.option("mergeSchema", "true")
     return reader.load(table_path(root, name))
 
 
@@ -109,6 +115,18 @@ def overwrite_table(df: DataFrame, root: str, name: str, fmt: str = "parquet") -
     coerce_void_columns(df).write.format(fmt).mode("overwrite").save(table_path(root, name))
 
 
+def require_same_types(df: DataFrame, stored: T.StructType, name: str) -> None:
+    """Fail when a column of ``df`` is stored under another type; new and missing columns are fine."""
+    types = {f.name: f.dataType.simpleString() for f in stored.fields}
+    changed = [
+        f"{f.name} ({types[f.name]} -> {f.dataType.simpleString()})"
+        for f in df.schema.fields
+        if f.name in types and types[f.name] != f.dataType.simpleString()
+    ]
+    if changed:
+        raise ValueError(f"columns of {name} changed their type, nothing was written: {', '.join(changed)}")
+
+
 def merge_insert_only(
     df: DataFrame,
     root: str,
@@ -121,11 +139,13 @@ def merge_insert_only(
     Rows with a null key part are rejected, and the caller hands in one row per key. The new
     rows are found with a left anti join against the stored keys only, so the stored table is
     read key-columns-only, and the result is appended. Running the same input again appends
-    nothing.
+    nothing. New columns are added to the table; a column that changed its type fails before
+    anything is written.
     """
-    spark = df.sparkSession
+    df = coerce_void_columns(df)
     candidates = df.where(F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)))
-    stored = read_optional(spark, root, name, df.schema, fmt)
+    stored = read_optional(df.sparkSession, root, name, fmt=fmt)
     if stored is not None:
+        require_same_types(df, stored.schema, name)
         candidates = candidates.join(stored.select(*keys), on=keys, how="left_anti")
     append_table(candidates, root, name, fmt)

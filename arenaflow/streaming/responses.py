@@ -9,12 +9,9 @@ records consumed input files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arenaflow.operators.documents import first_per_key
-from arenaflow.plans.ingest import MATCH_TARGETS, PLAYER_TARGETS, _targets_map, screen_responses
-from arenaflow.sources.store import RAW_KEYS, append_table, raw_schema, read_optional
+from arenaflow.plans.ingest import MATCH_TARGETS, PLAYER_TARGETS, append_routed, new_responses, screen_responses, stored_keys
 
 RESPONSE_SCHEMA = T.StructType(
     [
@@ -30,39 +27,9 @@ RESPONSE_SCHEMA = T.StructType(
 )
 
 
-def _stored(spark: SparkSession, roots: list[str], target: str) -> DataFrame | None:
-    key = RAW_KEYS[target]
-    found = None
-    for root in roots:
-        df = read_optional(spark, root, target, raw_schema(key))
-        if df is not None:
-            keys = df.select(F.col(key).alias("request_key"))
-            found = keys if found is None else found.unionByName(keys)
-    return found
-
-
 def _ingest_batch(batch: DataFrame, out_root: str, stored_roots: list[str]) -> None:
-    spark = batch.sparkSession
-    routed = screen_responses(batch).where(F.col("accepted")).withColumn("target", _targets_map()[F.col("endpoint")])
-    for target in PLAYER_TARGETS + MATCH_TARGETS:
-        rows = routed.where(F.col("target") == target)
-        stored = _stored(spark, stored_roots, target)
-        if stored is not None:
-            rows = rows.join(stored.where(F.col("request_key").isNotNull()).distinct(), on="request_key", how="left_anti")
-        best = first_per_key(rows, ["request_key"], [F.col("fetched_at"), F.col("response_id")])
-        key = RAW_KEYS[target]
-        append_table(
-            best.select(
-                F.col("request_key").alias(key),
-                F.col("body").alias("raw_json"),
-                F.current_timestamp().alias("ingested_at"),
-                F.regexp_replace("endpoint", r"/\{(puuid|matchId)\}", "").alias("endpoint"),
-                "status_code",
-                "region",
-            ),
-            out_root,
-            target,
-        )
+    targets = PLAYER_TARGETS + MATCH_TARGETS
+    append_routed(new_responses(batch.sparkSession, screen_responses(batch), stored_roots, targets), out_root, targets)
 
 
 def response_ingest_stream(
@@ -86,17 +53,4 @@ def response_ingest_stream(
         .start()
     )
     query.awaitTermination()
-    parts = []
-    for target in PLAYER_TARGETS + MATCH_TARGETS:
-        key = RAW_KEYS[target]
-        df = read_optional(spark, out_root, target, raw_schema(key))
-        if df is not None:
-            parts.append(df.select(F.lit(target).alias("target"), F.col(key).alias("request_key")))
-    if not parts:
-        return spark.createDataFrame([], "target string, request_key string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
+    return stored_keys(spark, [out_root], PLAYER_TARGETS + MATCH_TARGETS)

@@ -1,47 +1,61 @@
 """Keep normalized tables current from raw tables read as a stream.
 
-The raw table folder is read with the file stream source in bounded slices
-(``maxFilesPerTrigger``, or ``maxBytesPerTrigger`` when a byte bound is given); each slice is normalized and merged insert-only inside
-``foreachBatch``. The checkpoint records consumed files, so a stopped query restarts where it
-left off, and a replayed slice inserts nothing twice because merged keys are skipped. The
-``availableNow`` trigger processes everything present and stops, which suits scheduled runs.
+A run takes all files that arrived since the last one as one micro-batch and loads it in slices:
+in order of ``ingested_at``, each of a bounded number of documents, so that the earliest copy of a
+document is stored first wherever it lies. Slices are merged insert-only, and the checkpoint
+records consumed files: a stopped run repeats its micro-batch and inserts nothing twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from arenaflow.plans import loads as LD
-from arenaflow.plans import match as MT
-from arenaflow.sources.store import raw_schema, read_table, stream_path
+from arenaflow.plans.league import PLAYER_TABLES
+from arenaflow.sources.store import RAW_KEYS, raw_schema, stream_path
+
+SLICE_DOCUMENTS = 1_000_000
 
 
-def slice_options(max_files_per_trigger: int = 1, max_bytes_per_trigger: int | None = None) -> dict[str, str]:
-    """Bounds of one slice: a number of files, or (when given) a number of bytes of files."""
-    if max_bytes_per_trigger is not None:
-        return {"maxBytesPerTrigger": str(int(max_bytes_per_trigger))}
-    return {"maxFilesPerTrigger": str(int(max_files_per_trigger))}
+def time_slices(batch: DataFrame, documents: int) -> list[DataFrame]:
+    """``batch`` split by ``ingested_at``, in its order, into slices of about ``documents`` rows.
+
+    Rows of one instant stay together: they were written by one ingestion, which bounds them. Only
+    the slices' limits reach the driver, found from one row per instant.
+    """
+    instants = batch.groupBy("ingested_at").agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.orderBy("ingested_at")) - F.col("n")
+    number = F.floor(before / documents).alias("slice")
+    ends = [r.end for r in instants.select("ingested_at", number).groupBy("slice").agg(F.max("ingested_at").alias("end")).orderBy("slice").collect()]
+    at = F.col("ingested_at")
+    slices = []
+    for i, end in enumerate(ends):
+        if end is None:
+            slices.append(batch.where(at.isNull()))
+        elif i == 0:
+            slices.append(batch.where(at.isNull() | (at <= F.lit(end))))
+        elif ends[i - 1] is None:
+            slices.append(batch.where(at <= F.lit(end)))
+        else:
+            slices.append(batch.where((at > F.lit(ends[i - 1])) & (at <= F.lit(end))))
+    return slices
 
 
 def _run(
-    spark: SparkSession,
-    raw_root: str,
-    raw_name: str,
-    key: str,
-    checkpoint: str,
-    handle,
-    max_files_per_trigger: int,
-    name: str,
-    max_bytes_per_trigger: int | None = None,
+    spark: SparkSession, raw_root: str, raw_name: str, checkpoint: str, load: Callable[[DataFrame], None], slice_documents: int
 ) -> None:
-    stream = (
-        spark.readStream.schema(raw_schema(key))
-        .options(**slice_options(max_files_per_trigger, max_bytes_per_trigger))
-        .parquet(stream_path(raw_root, raw_name))
-    )
+    def load_batch(batch: DataFrame, _epoch: int) -> None:
+        for part in time_slices(batch, slice_documents):
+            load(part)
+
+    stream = spark.readStream.schema(raw_schema(RAW_KEYS[raw_name])).parquet(stream_path(raw_root, raw_name))
     query = (
-        stream.writeStream.foreachBatch(lambda batch, _epoch: handle(batch))
-        .option("checkpointLocation", f"{checkpoint}/{name}")
+        stream.writeStream.foreachBatch(load_batch)
+        .option("checkpointLocation", f"{checkpoint}/{raw_name}")
         .trigger(availableNow=True)
         .start()
     )
@@ -49,67 +63,26 @@ def _run(
 
 
 def silver_match_stream(
-    spark: SparkSession,
-    raw_root: str,
-    silver_root: str,
-    checkpoint: str,
-    challenges: list[tuple[str, str, str]] | None = None,
-    max_files_per_trigger: int = 1,
-    max_bytes_per_trigger: int | None = None,
+    spark: SparkSession, raw_root: str, silver_root: str, checkpoint: str, slice_documents: int = SLICE_DOCUMENTS
 ) -> DataFrame:
-    """Stream ``match_details_raw`` into the five match tables; report final row counts.
-
-    A stream cannot discover columns per slice without drifting schemas, so the challenge
-    columns are fixed up front: given by the caller or discovered once over the raw table.
-    """
-    if challenges is None:
-        challenges = MT.challenge_schema(read_table(spark, raw_root, "match_details_raw"))
-    _run(
-        spark, raw_root, "match_details_raw", "match_id", checkpoint,
-        lambda batch: LD.write_match_tables(batch, silver_root, challenges),
-        max_files_per_trigger, "matches", max_bytes_per_trigger,
-    )
+    """Stream ``match_details_raw`` into the five match tables; report final row counts."""
+    _run(spark, raw_root, "match_details_raw", checkpoint, partial(LD.write_match_tables, silver_root=silver_root), slice_documents)
     return LD.row_counts(spark, silver_root, list(LD.MATCH_TABLES))
 
 
 def silver_timeline_stream(
-    spark: SparkSession,
-    raw_root: str,
-    silver_root: str,
-    checkpoint: str,
-    max_files_per_trigger: int = 1,
-    max_bytes_per_trigger: int | None = None,
+    spark: SparkSession, raw_root: str, silver_root: str, checkpoint: str, slice_documents: int = SLICE_DOCUMENTS
 ) -> DataFrame:
     """Stream ``match_timelines_raw`` into the three timeline tables; report final row counts."""
-    _run(
-        spark, raw_root, "match_timelines_raw", "match_id", checkpoint,
-        lambda batch: LD.write_timeline_tables(batch, silver_root),
-        max_files_per_trigger, "timelines", max_bytes_per_trigger,
-    )
+    _run(spark, raw_root, "match_timelines_raw", checkpoint, partial(LD.write_timeline_tables, silver_root=silver_root), slice_documents)
     return LD.row_counts(spark, silver_root, list(LD.TIMELINE_TABLES))
 
 
 def silver_league_stream(
-    spark: SparkSession,
-    raw_root: str,
-    silver_root: str,
-    checkpoint: str,
-    max_files_per_trigger: int = 1,
-    max_bytes_per_trigger: int | None = None,
+    spark: SparkSession, raw_root: str, silver_root: str, checkpoint: str, slice_documents: int = SLICE_DOCUMENTS
 ) -> DataFrame:
     """Stream the three player raw tables into their normalized tables; report final row counts."""
-    from arenaflow.plans import league as LG
-    from arenaflow.sources.store import merge_insert_only
-
-    sources = {
-        "league_entries": ("league_entries_raw", LG.normalize_league_entries),
-        "summoners": ("summoners_raw", LG.normalize_summoners),
-        "accounts": ("accounts_raw", LG.normalize_accounts),
-    }
-    for name, (raw_name, normalize) in sources.items():
-        _run(
-            spark, raw_root, raw_name, "puuid", checkpoint,
-            lambda batch, n=name, f=normalize: merge_insert_only(f(batch), silver_root, n, LD.LEAGUE_TABLES[n]),
-            max_files_per_trigger, name, max_bytes_per_trigger,
-        )
+    for name, (raw_name, _, _) in PLAYER_TABLES.items():
+        load = partial(LD.write_player_table, silver_root=silver_root, name=name)
+        _run(spark, raw_root, raw_name, checkpoint, load, slice_documents)
     return LD.row_counts(spark, silver_root, list(LD.LEAGUE_TABLES))

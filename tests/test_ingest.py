@@ -35,14 +35,21 @@ def test_screening(spark):
 
 def test_responses_append_once(spark, workdir):
     responses = _responses(spark)
-    first = IN.player_response_ingest(spark, responses, workdir).collect()
+    first = IN.ingest_responses(spark, responses, workdir, IN.PLAYER_TARGETS).collect()
     assert [(r.target, r.puuid, json.loads(r.raw_json)) for r in first] == [("accounts_raw", "a", {"puuid": "a"})]
     assert first[0].endpoint == "/riot/account/v1/accounts/by-puuid"
-    for target in IN.PLAYER_TARGETS + IN.MATCH_TARGETS:
-        IN.append_routed(IN.new_responses(spark, responses, workdir, [target]), workdir)
+    assert IN.ingest_responses(spark, responses, workdir, IN.MATCH_TARGETS).count() == 1
     assert read_table(spark, workdir, "accounts_raw").count() == 1
     assert read_table(spark, workdir, "match_details_raw").collect()[0].status_code == 404
-    assert IN.new_responses(spark, responses, workdir, IN.PLAYER_TARGETS + IN.MATCH_TARGETS).count() == 0
+    assert IN.ingest_responses(spark, responses, workdir, IN.PLAYER_TARGETS).count() == 0
+    assert IN.ingest_responses(spark, responses, f"{workdir}/other", IN.MATCH_TARGETS, [workdir]).count() == 0
+
+
+def test_rejected_responses_are_kept_once(spark, workdir):
+    for _ in range(2):
+        IN.store_rejected_responses(_responses(spark), workdir)
+        kept = {r.response_id: r.status_code for r in read_table(spark, workdir, "rejected_responses").collect()}
+        assert kept == {1: 429, 4: 200, 6: 200, 7: 503, 8: 401}
 
 
 def test_ladder_pages(spark, workdir):
@@ -57,8 +64,10 @@ def test_ladder_pages(spark, workdir):
         ("kr", "Q", "GOLD", "I", 4, T + dt.timedelta(seconds=4), 200, f"[{e('z')}]"),
     ]
     pages = spark.createDataFrame(rows, PAGES)
+    known = {r.puuid: r.stored for r in IN.known_players(spark, pages, workdir).collect()}
+    assert known == {"a": False, "b": False, "c": False}
     new = IN.league_ladder_ingest(spark, pages, workdir).orderBy("puuid").collect()
     assert [r.puuid for r in new] == ["a", "b", "c"]
     assert new[1].endpoint == "/lol/league-exp/v4/entries/Q/GOLD/I?page=1"
-    known = IN.known_players(spark, workdir, IN.league_ladder_ingest(spark, pages, workdir))
-    assert sorted(r.puuid for r in known.collect()) == ["a", "b", "c"]
+    assert {r.puuid: r.stored for r in IN.known_players(spark, pages, workdir).collect()} == dict.fromkeys("abc", True)
+    assert IN.league_ladder_ingest(spark, pages, workdir).count() == 0

@@ -1,8 +1,11 @@
 """Loads: reruns add nothing, new input adds only new keys, streams equal batch loads."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from arenaflow.plans import ingest as IN
 from arenaflow.plans import loads as LD
-from arenaflow.sources.store import append_table, read_table
+from arenaflow.sources.store import append_table, merge_insert_only, read_table
 from arenaflow.streaming import silver as SS
 from tests.builders import match, raw_df, timeline
 
@@ -46,8 +49,58 @@ def test_streams_equal_batch_and_restart(spark, workdir):
     assert again == batch
     _write_raw(spark, raw_root, "match_timelines_raw", [timeline("M3", [0], players=2)])
     assert _counts(SS.silver_timeline_stream(spark, raw_root, out, ckpt))["match_timeline_frames"] == batch["match_timeline_frames"] + 1
-    by_bytes = _counts(SS.silver_timeline_stream(spark, raw_root, f"{workdir}/bytes", f"{workdir}/ckpt2", max_bytes_per_trigger=1))
-    assert by_bytes["match_timeline_frames"] == batch["match_timeline_frames"] + 1
+    sliced = _counts(SS.silver_timeline_stream(spark, raw_root, f"{workdir}/sliced", f"{workdir}/ckpt2", slice_documents=1))
+    assert sliced["match_timeline_frames"] == batch["match_timeline_frames"] + 1
+
+
+def test_stream_stores_the_earliest_copy_although_it_comes_last(spark, workdir):
+    raw_root = f"{workdir}/raw"
+    early, late = match("M1", players=2, version="16.1.1"), match("M1", players=2, version="16.2.1")
+    rows = raw_df(spark, [early, match("M2", players=2), late], minutes_apart=5)
+    append_table(rows.where(F.col("raw_json").contains("16.2.1")), raw_root, "match_details_raw")
+    append_table(rows.where(~F.col("raw_json").contains("16.2.1")), raw_root, "match_details_raw")
+    SS.silver_match_stream(spark, raw_root, f"{workdir}/silver", f"{workdir}/ckpt", slice_documents=1)
+    got = {r.match_id: r.game_version for r in read_table(spark, f"{workdir}/silver", "matches").collect()}
+    assert got == {"M1": "16.1.1", "M2": "16.14.697.5185"}
+
+
+def test_every_raw_row_is_loaded_rejected_or_a_repeat(spark, workdir):
+    raw_root, silver = f"{workdir}/raw", f"{workdir}/silver"
+    broken = '{"metadata": {"matchId": "M3"'  # made-up truncated document
+    docs = [match("M1", players=2), match("M1", players=2), match("M2", players=2), broken, broken, '{"status": 404}', '{"metadata": {"matchId": 5}}']
+    _write_raw(spark, raw_root, "match_details_raw", docs)
+    for _ in range(2):
+        assert _counts(LD.silver_match_load(spark, raw_root, silver))["matches"] == 2
+        rejects = read_table(spark, silver, "rejected_documents").collect()
+        assert sorted((r.reason, r.rows) for r in rejects) == [("invalid_json", 2), ("no_key", 1), ("no_key", 1)]
+        assert {r.raw_json for r in rejects if r.rows == 2} == {broken}
+
+
+def test_later_loads_add_and_widen_challenge_columns(spark, workdir):
+    raw_root, silver = f"{workdir}/raw", f"{workdir}/silver"
+    first, second = match("M1", players=2), match("M2", players=2)
+    for p in second["info"]["participants"]:
+        p["challenges"] = {"soloKills": 1.5, "kda": 3, "newKey": 4, "onlyNull": None}
+    _write_raw(spark, raw_root, "match_details_raw", [first])
+    LD.silver_match_load(spark, raw_root, silver)
+    _write_raw(spark, raw_root, "match_details_raw", [second])
+    LD.silver_match_load(spark, raw_root, silver)
+    table = read_table(spark, silver, "match_participants")
+    types = {f.name: f.dataType.simpleString() for f in table.schema.fields if f.name.startswith("challenges_")}
+    assert types == {
+        "challenges_kda": "double", "challenges_solo_kills": "double", "challenges_new_key": "bigint",
+        "challenges_legendary_item_used": "array<bigint>", "challenges_only_null": "bigint",
+    }
+    rows = {(r.match_id, r.participant_id): (r.challenges_solo_kills, r.challenges_new_key) for r in table.collect()}
+    assert rows == {("M1", 1): (1.0, None), ("M1", 2): (1.0, None), ("M2", 1): (1.5, 4), ("M2", 2): (1.5, 4)}
+
+
+def test_merge_refuses_a_changed_type_and_keeps_new_columns(spark, workdir):
+    merge_insert_only(spark.createDataFrame([(1, 5)], "id long, v long"), workdir, "t", ["id"])
+    with pytest.raises(ValueError, match="v \\(bigint -> double\\)"):
+        merge_insert_only(spark.createDataFrame([(2, 5.5)], "id long, v double"), workdir, "t", ["id"])
+    merge_insert_only(spark.createDataFrame([(1, "x"), (3, "y")], "id long, w string"), workdir, "t", ["id"])
+    assert sorted(map(tuple, read_table(spark, workdir, "t").select("id", "v", "w").collect())) == [(1, 5, None), (3, None, "y")]
 
 
 def test_refresh_then_checks(spark, workdir):
@@ -76,7 +129,11 @@ def test_ingestion_second_run_appends_nothing(spark, workdir):
     )
     append_table(pages, landing, "league_pages")
     append_table(responses, landing, "api_responses")
-    first = IN.run_ingestion(spark, landing, raw_root)
+    def appended():
+        return {r.table_name: r.appended for r in IN.run_ingestion(spark, landing, raw_root).collect()}
+
+    first = appended()
     assert first["league_entries_raw"] == 1 and first["summoners_raw"] == 1
-    second = IN.run_ingestion(spark, landing, raw_root)
-    assert all(v == 0 for v in second.values())
+    assert read_table(spark, raw_root, "summoners_raw").count() == 1
+    assert set(appended().values()) == {0}
+    assert read_table(spark, raw_root, "summoners_raw").count() == 1
