@@ -22,10 +22,10 @@ from arenaflow.llm.texts import LETTERS, flat, slices, stored, word_hashes
 
 #: log2 of the hashed vocabulary, and the parts in which its counts are added up.
 HASH_BITS, PARTS = 18, 16
-#: Random directions that sketch the corpus, and those for the benchmark.
-CORPUS_RANK, BENCHMARK_RANK = 24, 224
-#: Benchmark items searched for in one pass over the corpus.
-ITEMS = 500
+#: Random directions that sketch the corpus; the items of a block are all in the latent space.
+CORPUS_RANK = 24
+#: Benchmark items searched for in one pass over the corpus, about.
+ITEMS = 200
 #: Words of a window, each for items of half to twice that length.
 WINDOWS = (8, 32, 128)
 #: Least cosine of a candidate. A window that holds half of an item's words, or is half filled by them, has 0.7.
@@ -110,10 +110,7 @@ def latent_space(texts: DataFrame, items: Items, seed: int = 11) -> Latent:
     idf = np.log((documents + 1) / (np.minimum(seen, documents) + 0.5)).astype(np.float32)
     own = idf[items.vocabulary]
     counts = items.matrix() * own
-    rng = np.random.default_rng(seed + 1)
-    rank = min(BENCHMARK_RANK, len(items.words))
-    benchmark = counts.T if rank == len(items.words) else counts.T @ rng.standard_normal((len(items.words), rank)).astype(np.float32)
-    sketches = [benchmark]
+    sketches = [counts.T]
     if parts:
         corpus = np.concatenate([parts[PARTS + i].reshape(-1, CORPUS_RANK) for i in range(PARTS)]) * own[:, None]
         sketches.append((corpus / max(np.abs(corpus).max(), 1e-9)).astype(np.float32))
@@ -216,7 +213,7 @@ def leaked_items(spark: SparkSession, documents: DataFrame, benchmark: DataFrame
     and digits, and A-Z count as a-z. ``share`` is the share of the item's words found in order in one
     place, and ``answer`` tells whether the words at its end are there. Null and empty texts hold
     nothing and are held by nothing. Repeated rows are reported each. The benchmark is searched for
-    in blocks of about 500 items, each in two passes over the corpus.
+    in blocks of about ``ITEMS`` items, each in two passes over the corpus.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     questions = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).where("text is not null")

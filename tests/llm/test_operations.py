@@ -195,6 +195,25 @@ def test_leaks_are_found_word_for_word_and_paraphrased(spark):
     assert got == {(40, 0), (41, 1), (42, 2), (43, 3), (44, 4), (45, 1), (46, 2)}
 
 
+def leaks_of(spark, docs, items):
+    table = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r.doc_id, r.item_id) for r in decontamination.leaked_items(spark, table, benchmark).collect()}
+
+
+def with_change(rng, text):
+    words = text.split()
+    words[len(words) // 2] = word(rng) + "zz"
+    return " ".join(words)
+
+
+def test_leaks_are_found_with_many_items(spark):
+    rng = random.Random(10)
+    items = [prose(rng, 30) for _ in range(400)]
+    docs = [f"{prose(rng, 60)} {with_change(rng, t)} {prose(rng, 60)}" for t in items]
+    assert leaks_of(spark, docs, items) == {(i, i) for i in range(400)}
+
+
 def test_classifiers_hold_on_unseen_texts(spark):
     rng = random.Random(2)
     insults = ["grumblefink", "snotwaffle", "dunderclod"]  # invented words that stand for insults
