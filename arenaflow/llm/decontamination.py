@@ -2,10 +2,12 @@
 
 One pass over the corpus counts how many documents hold each hashed word and sketches the range of
 the matrix of TF-IDF passages by random projection. Together with a sketch of the benchmark's own
-passages, its singular vectors span the latent space. A second pass moves a window over every
-document, takes benchmark items of similar length whose latent cosine is high enough as candidates,
-and checks these on the words themselves: by their longest common subsequence, and for looser
-paraphrases also by the answer, the words that an item ends with.
+passages, its singular vectors span the latent space. A second pass moves windows over every
+document, a little shorter than the items they are compared with, so that one of them lies wholly
+inside a copy, whatever stands around it. Items whose latent cosine is high enough are candidates
+and are checked on the words themselves: by their longest common subsequence, and for looser
+paraphrases also by the answer, the words that an item ends with. Copies word for word are looked
+up directly and need no cosine.
 """
 
 from __future__ import annotations
@@ -26,10 +28,16 @@ HASH_BITS, PARTS = 18, 16
 CORPUS_RANK = 24
 #: Benchmark items searched for in one pass over the corpus, about.
 ITEMS = 200
-#: Words of a window, each for items of half to twice that length.
-WINDOWS = (8, 32, 128)
-#: Least cosine of a candidate. A window that holds half of an item's words, or is half filled by them, has 0.7.
+#: Words of a passage in the sketch of the corpus.
+PASSAGE = 32
+#: Least cosine of a candidate. A window inside a copy holds about three fifths of the item or more and has 0.75. A
+#: window heavier than the item counts as heavy as the item: the words of a widely spread item weigh little, and a
+#: few rare words in or around its copies must not hide them.
 COSINE = 0.5
+#: Weight of words that all documents hold, so that an item they all hold still has one.
+LEAST_WEIGHT = 0.1
+#: Items of fewer words must occur word for word.
+SHORT = 8
 #: Share of an item's words in the common subsequence, without and with its answer.
 CLOSE, WITH_ANSWER = 0.8, 0.6
 
@@ -73,7 +81,7 @@ def _statistics(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray, seed:
         known = np.flatnonzero(column[rows] >= 0)
         if len(known):
             owner = np.searchsorted(first, known, "right") - 1
-            passage = owner * (1 << 32) + (known - first[owner]) // WINDOWS[1]
+            passage = owner * (1 << 32) + (known - first[owner]) // PASSAGE
             begins = np.flatnonzero(np.r_[True, passage[1:] != passage[:-1]])
             words = column[rows[known]]
             sums = np.add.reduceat(directions[words], begins, axis=0)
@@ -98,6 +106,7 @@ class Latent:
     column: np.ndarray  # of the basis, -1 for words that no item has
     basis: np.ndarray  # rows are weighted by idf
     places: np.ndarray  # of the items, over their norms
+    norms: np.ndarray  # of the items
 
 
 def latent_space(texts: DataFrame, items: Items, seed: int = 11) -> Latent:
@@ -107,7 +116,7 @@ def latent_space(texts: DataFrame, items: Items, seed: int = 11) -> Latent:
     parts = {r.part: np.frombuffer(r.sums) for r in summed.mapInArrow(_added, "part long, sums binary").collect()}
     seen = np.concatenate([parts[i] for i in range(PARTS)]) if parts else np.zeros(1 << HASH_BITS)
     documents = max(float(seen.max(initial=0)), 1.0)
-    idf = np.log((documents + 1) / (np.minimum(seen, documents) + 0.5)).astype(np.float32)
+    idf = np.maximum(np.log((documents + 1) / (np.minimum(seen, documents) + 0.5)), LEAST_WEIGHT).astype(np.float32)
     own = idf[items.vocabulary]
     counts = items.matrix() * own
     sketches = [counts.T]
@@ -119,7 +128,7 @@ def latent_space(texts: DataFrame, items: Items, seed: int = 11) -> Latent:
     norms = np.sqrt((counts**2).sum(1, keepdims=True))
     column = np.full(1 << HASH_BITS, -1, np.int32)
     column[items.vocabulary] = np.arange(len(items.vocabulary))
-    return Latent(idf, column, basis * own[:, None], (counts @ basis / np.maximum(norms, 1e-9)).astype(np.float32))
+    return Latent(idf, column, basis * own[:, None], (counts @ basis / np.maximum(norms, 1e-9)).astype(np.float32), norms[:, 0])
 
 
 def common_subsequence(one: np.ndarray, two: np.ndarray) -> int:
@@ -143,18 +152,48 @@ def holds(text: np.ndarray, words: np.ndarray) -> bool:
 def judged(item: np.ndarray, text: np.ndarray) -> tuple[bool, float, bool]:
     """Whether ``text`` holds the item, the share of the item's words in order, and whether it has the answer.
 
-    The answer is the last fifth of an item, three words at least. Items of fewer than eight words
+    The answer is looked for if the share is large enough for it to count. It is the last fifth of an item, three words at least. Items of fewer than ``SHORT`` words
     must occur word for word.
     """
     share = common_subsequence(item, text) / len(item)
-    answer = holds(text, item[-max(3, len(item) // 5) :])
-    leaked = holds(text, item) if len(item) < 8 else share >= CLOSE or share >= WITH_ANSWER and answer
+    answer = share >= WITH_ANSWER and holds(text, item[-max(3, len(item) // 5) :])
+    leaked = holds(text, item) if len(item) < SHORT else share >= CLOSE or share >= WITH_ANSWER and answer
     return leaked, share, answer
 
 
+def copies(hashes: np.ndarray, first: np.ndarray, items: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Each text and item where the text holds the item's words one after another."""
+    begins = np.zeros(1 << HASH_BITS, bool)
+    begins[_rows(np.array([words[0] for words in items], np.uint64))] = True
+    places = np.flatnonzero(begins[_rows(hashes)])
+    words_there = hashes[places]
+    for i, words in enumerate(items):
+        at = places[words_there == words[0]]
+        at = at[at + len(words) <= first[np.searchsorted(first, at, "right")]]
+        for n, word in enumerate(words[1:].tolist(), 1):
+            if not len(at):
+                break
+            at = at[hashes[at + n] == word]
+        for text in np.unique(np.searchsorted(first, at, "right") - 1).tolist():
+            yield text, i
+
+
+def window_sizes(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For items of ``SHORT`` words or more the distance of their windows, and a window's length in such steps.
+
+    A window and one step are no longer than the item, so every copy has a window inside it.
+    """
+    hop = 2 ** np.maximum(np.log2(np.maximum(lengths, 1) / 5).astype(int), 1)
+    return hop, np.array([3, 4, 6])[np.searchsorted([5, 7], lengths // hop, "right")]
+
+
 def _search(batches: Iterator[pa.RecordBatch], items: Items, space: Latent) -> Iterator[pa.RecordBatch]:
     lengths = np.array([len(w) for w in items.words])
-    scale = np.abs(np.log2(lengths[:, None] / np.array(WINDOWS))).argmin(1)
+    sizes = np.stack(window_sizes(lengths), axis=1)
+    groups = []
+    for hop, span in np.unique(sizes[lengths >= SHORT], axis=0).tolist():
+        mine = np.flatnonzero((sizes == (hop, span)).all(1) & (lengths >= SHORT))
+        groups.append((hop, span, mine, space.basis @ space.places[mine].T))  # what each word adds to the product with each item
     for part in slices(batches, limit=1 << 20):
         hashes, first = word_hashes(*flat(part.column("text")), LETTERS)
         rows = _rows(hashes)
@@ -162,22 +201,20 @@ def _search(batches: Iterator[pa.RecordBatch], items: Items, space: Latent) -> I
         whole = np.r_[0, np.cumsum(weight)]
         known = np.r_[0, np.cumsum(np.where(space.column[rows] >= 0, weight, 0))]
         used = np.flatnonzero(space.column[rows] >= 0)
-        found: dict[tuple[int, int], tuple] = {}
-        for s in np.unique(scale):
-            mine, width = np.flatnonzero(scale == s), WINDOWS[s]
-            hop = width // 4
-            blocks = -(-np.diff(first) // hop)  # a window begins at every block and spans four
+        found: dict[tuple[int, int], tuple] = dict.fromkeys(copies(hashes, first, items.words), (True, 1.0, True))
+        for hop, span, mine, products in groups:
+            blocks = -(-np.diff(first) // hop)  # a window begins at every block and spans several
             owner = np.repeat(np.arange(len(blocks)), blocks)
             begin = first[owner] + hop * (np.arange(len(owner)) - np.repeat(np.cumsum(blocks) - blocks, blocks))
-            end = np.minimum(begin + width, first[owner + 1])
+            end = np.minimum(begin + span * hop, first[owner + 1])
             norm = whole[end] - whole[begin]
             # no latent cosine exceeds the share of the window's weight that lies on words of the items
-            near = np.flatnonzero((known[end] - known[begin] >= COSINE**2 * norm) & (norm > 0))
+            near = np.flatnonzero(known[end] - known[begin] >= COSINE**2 * np.minimum(norm, space.norms[mine].min() ** 2))
             if not len(near):
                 continue
-            sums = np.zeros((len(owner) + 3 * len(blocks), space.basis.shape[1]), np.float32)  # three empty blocks after each text
-            asked = np.zeros(len(owner) + 3, bool)
-            for n in range(4):
+            sums = np.zeros((len(owner) + span * len(blocks), len(mine)), np.float32)  # empty blocks after each text
+            asked = np.zeros(len(owner) + span, bool)
+            for n in range(span):
                 asked[near + n] = True
             block = np.searchsorted(begin, used, "right") - 1
             inside = asked[block]
@@ -185,13 +222,14 @@ def _search(batches: Iterator[pa.RecordBatch], items: Items, space: Latent) -> I
             nth = np.arange(len(block)) - np.searchsorted(block, block)
             for n in range(hop):  # at most one word of each block at a time
                 some = np.flatnonzero(nth == n)
-                sums[block[some] + 3 * owner[block[some]]] += space.basis[words[some]]
+                sums[block[some] + span * owner[block[some]]] += products[words[some]]
             for at in range(0, len(near), 4096):
                 some = near[at : at + 4096]
-                place = some + 3 * owner[some]
-                vectors = sums[place] + sums[place + 1] + sums[place + 2] + sums[place + 3]
-                cosine = vectors @ space.places[mine].T / np.sqrt(norm[some, None])
-                window, item = np.nonzero(cosine >= COSINE)
+                place = some + span * owner[some]
+                product = sums[place]
+                for n in range(1, span):
+                    product += sums[place + n]
+                window, item = np.nonzero(product >= COSINE * np.minimum(np.sqrt(norm[some, None]), space.norms[mine]))
                 for w, i in zip(some[window].tolist(), mine[item].tolist()):
                     key = (int(owner[w]), i)
                     if key in found and found[key][0]:

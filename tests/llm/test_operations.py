@@ -214,6 +214,23 @@ def test_leaks_are_found_with_many_items(spark):
     assert leaks_of(spark, docs, items) == {(i, i) for i in range(400)}
 
 
+def test_widely_spread_and_long_items_are_found(spark):
+    rng = random.Random(11)
+    items = [prose(rng, n) for n in (30, 1000, 3, 12)]
+    docs, want = [], set()
+    for d in range(300):
+        text = prose(rng, 150)
+        if d % 3 == 0:
+            text = f"{text} {with_change(rng, items[0]) if d % 2 else items[0]} {prose(rng, 90)}"
+            want.add((d, 0))
+        for i in (1, 2, 3):
+            if d % 30 == i:
+                text = f"{text} {with_change(rng, items[i]) if i == 1 else items[i]} {prose(rng, 90)}"
+                want.add((d, i))
+        docs.append(text)
+    assert leaks_of(spark, docs, items) == want
+
+
 def test_classifiers_hold_on_unseen_texts(spark):
     rng = random.Random(2)
     insults = ["grumblefink", "snotwaffle", "dunderclod"]  # invented words that stand for insults
