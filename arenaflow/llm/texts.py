@@ -12,7 +12,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arenaflow.session import fresh_dir
 
@@ -33,6 +34,25 @@ def stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def row_key(columns: Iterable[str]) -> Column:
+    """A 64-bit key of a row's content, never null. Only rows that are equal in all ``columns`` share one."""
+    values = [F.col(f"`{c}`") for c in columns]
+    return F.xxhash64(*[x for v in values for x in (v.isNull(), v)])  # the hash passes over nulls
+
+
+def one_of_each(spark: SparkSession, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` with one row for each combination of ``keys``, the smallest; rows with a null key all stay.
+
+    Only the keys are shuffled, and the whole rows of those that repeat.
+    """
+    repeated = stored(spark, rows.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1").select(*keys), "repeated-keys")
+    if repeated.isEmpty():
+        return rows
+    least = rows.join(repeated, keys, "left_semi").groupBy(*keys).agg(F.min(F.struct(*[F.col(f"`{c}`") for c in rows.columns])).alias("least"))
+    once = stored(spark, least.select("least.*"), "repeated-rows")
+    return rows.join(repeated, keys, "left_anti").select(rows.columns).unionByName(once)
+
+
 def slices(batches: Iterable[pa.RecordBatch], text: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows whose texts hold ``limit`` bytes at most, or into single rows."""
     for batch in batches:

@@ -14,7 +14,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from arenaflow.llm import decontamination, html_text, near_duplicates, neighbours, packing, quality, repeats, sharding, token_counts, toxicity
+from arenaflow.llm.texts import stored
 
 DOCUMENTS = "doc_id long, text string, lang string, score double, bucket string"
 COMMON = "the of and to in is that for it with".split()
@@ -231,6 +233,25 @@ def test_widely_spread_and_long_items_are_found(spark):
     assert leaks_of(spark, docs, items) == want
 
 
+def test_pipeline_handles_null_and_repeated_ids(spark, workdir):
+    rng = random.Random(12)
+    item, long = prose(rng, 30), prose(rng, 200)
+    texts = [prose(rng, 120) for _ in range(12)]
+    rows = [(i, t) for i, t in enumerate(texts)]
+    rows += [(None, with_change(rng, long)), (None, with_change(rng, long)), (40, long), (30, with_change(rng, long))]  # near copies, of which 30 stays
+    rows += [(None, f"{prose(rng, 60)} {item} {prose(rng, 60)}"), (None, prose(rng, 90)), (5, prose(rng, 90)), (50, None), (None, "")]
+    schema = "doc_id long, text string, lang string"
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows] * 2, schema)  # a table loaded twice
+    docs.write.parquet(f"{workdir}/documents.parquet")
+    spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{workdir}/benchmark.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{workdir}/labels.parquet")
+    docs = spark.read.parquet(f"{workdir}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stored(spark, stage(spark, docs, workdir), "test-stage")
+    kept = rows[:12] + rows[15:16] + rows[17:19] + [(50, ""), (None, "")]
+    assert sorted(map(str, ((r.doc_id, r.text) for r in docs.collect()))) == sorted(map(str, kept))
+
+
 def test_classifiers_hold_on_unseen_texts(spark):
     rng = random.Random(2)
     insults = ["grumblefink", "snotwaffle", "dunderclod"]  # invented words that stand for insults
