@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arenaflow.llm.texts import stored
+from arenaflow.llm.texts import one_of_each, stored
 
 #: Vectors and queries of a bucket that are compared at once.
 BLOCK = 10_000
@@ -34,12 +34,16 @@ class Tables:
     distance: float
 
 
-def valid_vectors(embeddings: DataFrame) -> DataFrame:
-    """``vec_id, vector`` of the rows whose vector is neither null nor zero and has finite numbers only."""
+def valid_vectors(spark: SparkSession, embeddings: DataFrame) -> DataFrame:
+    """``vec_id, vector, dimensions`` of the rows whose vector is neither null nor zero and has finite numbers only.
+
+    Of rows with the same ``vec_id`` and number of dimensions only the one with the smallest vector is taken.
+    """
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector"))
-    return rows.where(F.col("vector").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
+    rows = rows.where(F.col("vector").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
+    return one_of_each(spark, rows.withColumn("dimensions", F.size("vector")), ["vec_id", "dimensions"])
 
 
 def fit_tables(vectors: DataFrame, k: int, tables: int, projections: int, width: float, sample: int = 2000, seed: int = 7) -> Tables | None:
@@ -156,15 +160,16 @@ def search(
     Queries are the rows of ``embeddings`` (``vec_id, embedding``) whose ``vec_id`` is divisible by
     ``every``; candidates are all rows but the query's own. ``score`` is the Euclidean distance in
     double precision, and ties go to the smaller ``vec_id``. Rows whose vector is null, zero, holds
-    a null or non-finite number or has another length than most take no part. A query whose buckets
+    a null or non-finite number or has another length than most take no part. Rows that repeat a
+    ``vec_id`` count once, so copies take no places from other neighbours. A query whose buckets
     hold fewer than ``k`` candidates is compared with all rows. An empty table gives an empty result.
     """
     result = "query_id long, vec_id long, score double"
-    vectors = valid_vectors(embeddings)
+    vectors = valid_vectors(spark, embeddings)
     model = fit_tables(vectors, k, tables, projections, width)
     if model is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    vectors = vectors.where(F.size("vector") == model.projections.shape[1])
+    vectors = vectors.where(F.col("dimensions") == model.projections.shape[1]).select("vec_id", "vector")
     queries = vectors.where(F.col("vec_id") % every == 0)
     hashed = "vec_id long, vector array<double>, tab int, bucket long"
     index = stored(spark, vectors.mapInArrow(lambda b: _hash(b, model), hashed), "neighbour-index")

@@ -197,6 +197,16 @@ def test_leaks_are_found_word_for_word_and_paraphrased(spark):
     assert got == {(40, 0), (41, 1), (42, 2), (43, 3), (44, 4), (45, 1), (46, 2)}
 
 
+def test_repeated_vectors_take_no_places(spark):
+    x = np.random.default_rng(4).standard_normal((400, 8))
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    nearest = int(np.argsort(((x - x[0]) ** 2).sum(1))[1])
+    schema = "vec_id long, embedding array<double>"
+    once = neighbours.search(spark, spark.createDataFrame(rows, schema)).collect()
+    repeated = spark.createDataFrame(rows * 2 + [rows[nearest]] * 11 + [(nearest, [0.5])], schema)
+    assert sorted(map(tuple, neighbours.search(spark, repeated).collect())) == sorted(map(tuple, once))
+
+
 def leaks_of(spark, docs, items):
     table = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
