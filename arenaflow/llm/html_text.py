@@ -1,11 +1,12 @@
 """Main text of web pages by text-to-tag ratios over streamed parser events.
 
 The standard library's parser feeds one block of text after another (what stands between two
-block-level tags) together with the tags seen in it. Blocks inside menus, headers, footers,
-sidebars, adverts, forms, notices and reader comments are left out. The others have a ratio of
-characters to tags; a Gaussian smooths the ratios over neighbouring blocks, and those above a
-share of the ratios' spread form the clusters of content. The region of the page that holds the
-most of that content is its article, and all its blocks are returned, short ones included.
+block-level tags) together with the tags seen in it. Every block has a ratio of characters to tags;
+a Gaussian smooths the ratios over neighbouring blocks, and those above a share of the ratios'
+spread form the clusters of content. Blocks inside menus, headers, footers, sidebars, adverts,
+forms, notices and reader comments are left out, unless such a part holds most of the page's
+content: then it is a wrapper around the article. The ``article`` or ``main`` element that holds the
+most of the content is returned whole, short blocks included. On a page without one, all other blocks are.
 """
 
 from __future__ import annotations
@@ -26,13 +27,15 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form"
     " h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that can hold blocks and whose end tag is not optional.
 CONTAINERS = frozenset("article aside blockquote details dialog div fieldset figure footer form header main menu nav ol section table ul".split())
 #: Elements whose whole content is not part of an article.
-LEFT_OUT = frozenset("aside button dialog footer form head header iframe menu nav noscript object script select style svg template textarea title".split())
+LEFT_OUT = frozenset("aside button dialog footer head header iframe menu nav noscript object script select style svg template textarea title".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in a class, id or role that mark a part of the page as none of its article.
+#: A form counts as such a part too.
 MARKS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent cookie cookies disqus"
     " footer header menu nav navbar navigation newsletter notice pagination popup promo promoted related replies reply respond"
@@ -45,40 +48,50 @@ _CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
 class _Blocks(HTMLParser):
-    """Collects ``(text, tags, region)`` for each block outside the parts that are left out."""
+    """Collects ``(text, tags, region, part, linked)`` for each block outside the elements that are left out.
+
+    ``part`` is the innermost form or marked element around the block, 0 if there is none.
+    ``linked`` tells whether all its text is in links and no heading.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int]] = []
+        self.blocks: list[tuple[str, int, int, int, bool]] = []
         self.text: list[str] = []
         self.tags = 0
-        self.open: list[tuple[str, bool, int]] = []  # tag, left out, region
-        self.regions = [None]  # of each region the one around it
+        self.link, self.plain = False, False  # inside a link, and whether the block has other text
+        self.open: list[tuple[str, bool, int, int]] = []  # tag, left out, region, part
+        self.regions = [(None, 0)]  # of each region the one around it, and its part
+        self.parts = [None]  # of each part the one around it
 
     def close_block(self) -> None:
         text = _SPACE.sub(" ", "".join(self.text)).strip()
         if text:
-            self.blocks.append((text, self.tags, self.open[-1][2] if self.open else 0))
-        self.text, self.tags = [], 0
+            self.blocks.append((text, self.tags, *(self.open[-1][2:] if self.open else (0, 0)), not self.plain))
+        self.text, self.tags, self.plain = [], 0, False
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
             self.close_block()
         elif tag == "br":
             self.text.append(" ")
+        elif tag == "a":
+            self.link = any(name == "href" for name, _ in attrs)
         self.tags += 1
         if tag in VOID or not (tag in CONTAINERS or tag in LEFT_OUT):
             return
-        _, out, region = self.open[-1] if self.open else ("", False, 0)
-        if not out:
-            out = tag in LEFT_OUT and not (tag == "header" and region)
-            out = out or any(
-                value and not MARKS.isdisjoint(_WORDS.findall(_CAMEL.sub(" ", value).lower())) for name, value in attrs if name in ("class", "id", "role")
-            )
+        _, out, region, part = self.open[-1] if self.open else ("", False, 0, 0)
+        out = out or tag in LEFT_OUT and not (tag == "header" and region)
+        if not out and (
+            tag == "form"
+            or any(value and not MARKS.isdisjoint(_WORDS.findall(_CAMEL.sub(" ", value).lower())) for name, value in attrs if name in ("class", "id", "role"))
+        ):
+            self.parts.append(part)
+            part = len(self.parts) - 1
         if tag in ("article", "main") and not out:
-            self.regions.append(region)
+            self.regions.append((region, part))
             region = len(self.regions) - 1
-        self.open.append((tag, out, region))
+        self.open.append((tag, out, region, part))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -87,7 +100,10 @@ class _Blocks(HTMLParser):
 
     def handle_endtag(self, tag):
         if tag in BLOCKS:
+            self.plain = self.plain or tag in HEADINGS
             self.close_block()
+        elif tag == "a":
+            self.link = False
         self.tags += 1
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
@@ -97,6 +113,7 @@ class _Blocks(HTMLParser):
     def handle_data(self, data):
         if not (self.open and self.open[-1][1]):
             self.text.append(data)
+            self.plain = self.plain or not self.link and not data.isspace()
 
 
 def content_weights(characters: np.ndarray, tags: np.ndarray, sigma: float = 1.0, share: float = 0.5) -> np.ndarray:
@@ -111,12 +128,31 @@ def content_weights(characters: np.ndarray, tags: np.ndarray, sigma: float = 1.0
     return np.where(smooth >= min(share * smooth.std(), smooth.max()), characters, 0)
 
 
+def _kept_parts(parser: _Blocks, weights: np.ndarray) -> set[int]:
+    """The page itself and those marked parts that hold most of its content, each inside another kept one.
+
+    If an ``article`` or ``main`` element outside of them holds a tenth of the content, it is the
+    article, and longer reader comments below it are none.
+    """
+    _, _, regions, parts, _ = zip(*parser.blocks)
+    held = np.bincount(parts, weights, len(parser.parts))
+    for part in range(len(held) - 1, 0, -1):  # inner parts come after the ones around them
+        held[parser.parts[part]] += held[part]
+    kept = {0}
+    for part in range(1, len(held)):
+        if parser.parts[part] in kept and 2 * held[part] > held[0]:
+            article = sum(w for w, r, p in zip(weights, regions, parts) if r and p in kept)
+            if 10 * article < held[0]:
+                kept.add(part)
+    return kept
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: white space inside a block as one space, blocks joined by an empty line.
 
     A page cut off inside a tag loses that tag only. The article is the ``article`` or ``main``
-    element with the most content, whole, or the body if none holds a third of it. Returns an empty
-    text if there is none.
+    element with the most content, whole, or the body if none holds a
+    third of it. Returns an empty text if there is none.
     """
     if not html:
         return ""
@@ -126,14 +162,20 @@ def main_text(html: str | None) -> str:
     parser.close_block()
     if not parser.blocks:
         return ""
-    texts, tags, regions = zip(*parser.blocks)
+    texts, tags, *_ = zip(*parser.blocks)
+    kept = _kept_parts(parser, content_weights(np.array([len(t) for t in texts], float), np.array(tags)))
+    blocks = [b for b in parser.blocks if b[3] in kept]
+    if not blocks:
+        return ""
+    texts, tags, regions, *_ = zip(*blocks)
     weights = content_weights(np.array([len(t) for t in texts], float), np.array(tags))
     held = np.bincount(regions, weights, len(parser.regions))
     for region in range(len(held) - 1, 0, -1):  # inner regions come after the ones around them
-        held[parser.regions[region]] += held[region]
-    outer = [r for r, around in enumerate(parser.regions) if around == 0 and 3 * held[r] >= held[0]]
-    inside = set(outer or [0])
-    for region, around in enumerate(parser.regions):
+        held[parser.regions[region][0]] += held[region]
+    inside = {r for r, (around, _) in enumerate(parser.regions) if around == 0 and 3 * held[r] >= held[0]}
+    if not inside:
+        return "\n\n".join(texts)
+    for region, (around, _) in enumerate(parser.regions):
         if around in inside:
             inside.add(region)
     return "\n\n".join(t for t, r in zip(texts, regions) if r in inside)

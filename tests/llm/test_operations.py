@@ -161,6 +161,17 @@ def test_main_text_leaves_out_all_but_the_article():
     assert [html_text.main_text(t) for t in (None, "", "<nav>menu</nav>", "plain", "<p>one<p>two <b")] == ["", "", "", "plain", "one\n\ntwo"]
 
 
+STORY = ["Title", *[f"Paragraph {i} " + "tells the story at length " * 8 + "." for i in range(3)], "Short.", "One more paragraph " + "of the same story " * 9 + ".", "The end."]
+LINKS = "<ul>" + "".join(f'<li><a href="/{i}">Link {i}</a></li>' for i in range(12)) + "</ul>"
+
+
+@pytest.mark.parametrize("wrapper", ["form", 'div class="content has-sidebar"', 'article class="post category-social"'])
+def test_wrappers_around_the_article_are_kept(wrapper):
+    story = f"<h1>{STORY[0]}</h1>" + "".join(f"<p>{t}</p>" for t in STORY[1:])
+    page = f'<body><nav>Menu</nav><{wrapper}>{story}<div class="sidebar">Aside</div></{wrapper.split()[0]}><form>Mail</form></body>'
+    assert html_text.main_text(page) == "\n\n".join(STORY)
+
+
 def test_neighbours_reach_most_of_the_nearest(spark):
     rng = np.random.default_rng(1)
     x = rng.standard_normal((3000, 16))
