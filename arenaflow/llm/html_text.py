@@ -6,7 +6,8 @@ a Gaussian smooths the ratios over neighbouring blocks, and those above a share
 spread form the clusters of content. Blocks inside menus, headers, footers, sidebars, adverts,
 forms, notices and reader comments are left out, unless such a part holds most of the page's
 content: then it is a wrapper around the article. The ``article`` or ``main`` element that holds the
-most of the content is returned whole, short blocks included. On a page without one, all other blocks are.
+most of the content is returned whole, short blocks included. On a page without one, the clusters are,
+without the links that a menu before or after them adds to their ends.
 """
 
 from __future__ import annotations
@@ -128,6 +129,14 @@ def content_weights(characters: np.ndarray, tags: np.ndarray, sigma: float = 1.0
     return np.where(smooth >= min(share * smooth.std(), smooth.max()), characters, 0)
 
 
+def _clusters(inside: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """Blocks of the clusters but for links at their ends; all blocks of the clusters if they hold links only."""
+    runs = np.split(np.arange(len(inside)), np.flatnonzero(np.diff(inside)) + 1)
+    ends = [(run, np.flatnonzero(~linked[run])) for run in runs if inside[run[0]]]
+    kept = [run[plain[0] : plain[-1] + 1] for run, plain in ends if len(plain)]
+    return np.concatenate(kept) if kept else np.flatnonzero(inside)
+
+
 def _kept_parts(parser: _Blocks, weights: np.ndarray) -> set[int]:
     """The page itself and those marked parts that hold most of its content, each inside another kept one.
 
@@ -151,7 +160,7 @@ def main_text(html: str | None) -> str:
     """The article of a page: white space inside a block as one space, blocks joined by an empty line.
 
     A page cut off inside a tag loses that tag only. The article is the ``article`` or ``main``
-    element with the most content, whole, or the body if none holds a
+    element with the most content, whole, or the clusters of content in the body if none holds a
     third of it. Returns an empty text if there is none.
     """
     if not html:
@@ -167,14 +176,14 @@ def main_text(html: str | None) -> str:
     blocks = [b for b in parser.blocks if b[3] in kept]
     if not blocks:
         return ""
-    texts, tags, regions, *_ = zip(*blocks)
+    texts, tags, regions, _, linked = zip(*blocks)
     weights = content_weights(np.array([len(t) for t in texts], float), np.array(tags))
     held = np.bincount(regions, weights, len(parser.regions))
     for region in range(len(held) - 1, 0, -1):  # inner regions come after the ones around them
         held[parser.regions[region][0]] += held[region]
     inside = {r for r, (around, _) in enumerate(parser.regions) if around == 0 and 3 * held[r] >= held[0]}
     if not inside:
-        return "\n\n".join(texts)
+        return "\n\n".join(texts[i] for i in _clusters(weights > 0, np.array(linked)))
     for region, (around, _) in enumerate(parser.regions):
         if around in inside:
             inside.add(region)

@@ -172,6 +172,13 @@ def test_wrappers_around_the_article_are_kept(wrapper):
     assert html_text.main_text(page) == "\n\n".join(STORY)
 
 
+def test_clusters_are_the_article_of_a_page_without_one():
+    story = f"<h1>{STORY[0]}</h1>" + "".join(f"<p>{t}</p>" for t in STORY[1:])
+    assert html_text.main_text(f"<body><div>{LINKS}</div><div>{story}</div><div>{LINKS}</div></body>") == "\n\n".join(STORY)
+    comments = '<div id="comments">' + "<p>A reader's view, which is made up for this test and long.</p>" * 90 + "</div>"
+    assert html_text.main_text(f"<body><article>{story}</article>{comments}</body>") == "\n\n".join(STORY)
+
+
 def test_neighbours_reach_most_of_the_nearest(spark):
     rng = np.random.default_rng(1)
     x = rng.standard_normal((3000, 16))
