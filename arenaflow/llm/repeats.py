@@ -1,12 +1,12 @@
-"""Byte strings that repeat within a corpus, found by longest-previous-factor arrays.
+"""Byte strings that repeat within a corpus, found by anchors and ordered suffixes.
 
 Every string of ``length`` bytes has an anchor: of the short grams inside it the one with the
 smallest hash. Equal strings have equal anchors at equal places, so neighbouring strings that share
 their anchor travel together as one stretch, and only stretches whose anchor occurs again can
 repeat at all. Equal stretches are counted without looking at their text. Where an anchor has
 different stretches around it, their suffixes are put in order. Suffixes with a common beginning of
-``length`` bytes are then neighbours, in the order of their positions, so the previous smaller
-position in suffix order is the one before and gives the earlier match, if there is one.
+``length`` bytes are then neighbours, in the order of their positions, so an equal neighbour before
+is an earlier match.
 """
 
 from __future__ import annotations
