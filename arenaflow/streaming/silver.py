@@ -21,16 +21,25 @@ from arenaflow.sources.store import RAW_KEYS, raw_schema, stream_path
 SLICE_DOCUMENTS = 1_000_000
 
 
+def hourly_starts(instants: DataFrame) -> DataFrame:
+    """``hour, earlier`` for each hour of ``instants`` (``hour, n``): the rows of all hours before it."""
+    hours = instants.groupBy("hour").agg(F.sum("n").alias("n"))
+    return hours.select("hour", (F.sum("n").over(Window.orderBy("hour")) - F.col("n")).alias("earlier"))
+
+
 def time_slices(batch: DataFrame, documents: int) -> list[DataFrame]:
     """``batch`` split by ``ingested_at``, in its order, into slices of about ``documents`` rows.
 
     Rows of one instant stay together: they were written by one ingestion, which bounds them. Only
-    the slices' limits reach the driver, found from one row per instant.
+    the slices' limits reach the driver. Running totals are taken over hours, of which there are few,
+    and then within each hour.
     """
-    instants = batch.groupBy("ingested_at").agg(F.count(F.lit(1)).alias("n"))
-    before = F.sum("n").over(Window.orderBy("ingested_at")) - F.col("n")
+    hour = F.floor(F.col("ingested_at").cast("timestamp").cast("long") / 3600)
+    instants = batch.groupBy("ingested_at").agg(F.count(F.lit(1)).alias("n")).withColumn("hour", hour)
+    starts = hourly_starts(instants).withColumnRenamed("hour", "start")
+    before = F.col("earlier") + F.sum("n").over(Window.partitionBy("hour").orderBy("ingested_at")) - F.col("n")
     number = F.floor(before / documents).alias("slice")
-    ends = [r.end for r in instants.select("ingested_at", number).groupBy("slice").agg(F.max("ingested_at").alias("end")).orderBy("slice").collect()]
+    ends = [r.end for r in instants.join(starts, F.col("hour").eqNullSafe(F.col("start"))).select("ingested_at", number).groupBy("slice").agg(F.max("ingested_at").alias("end")).orderBy("slice").collect()]
     at = F.col("ingested_at")
     slices = []
     for i, end in enumerate(ends):

@@ -137,3 +137,18 @@ def test_ingestion_second_run_appends_nothing(spark, workdir):
     assert read_table(spark, raw_root, "summoners_raw").count() == 1
     assert set(appended().values()) == {0}
     assert read_table(spark, raw_root, "summoners_raw").count() == 1
+
+
+def test_time_slices_follow_the_instants_and_total_by_hour(spark):
+    seconds = [None, None, *range(0, 36000, 100), 7200, 7200]  # ten hours, some instants twice
+    batch = spark.createDataFrame([(i, s) for i, s in enumerate(seconds)], "id long, s long")
+    batch = batch.select("id", "s", F.timestamp_seconds("s").alias("ingested_at"))
+    ordered = sorted(seconds, key=lambda s: -1 if s is None else s)
+    want = {}
+    for s in ordered:
+        want.setdefault(ordered.index(s) // 50, []).append(s)
+    parts = SS.time_slices(batch, 50)
+    got = [sorted((r.s for r in p.collect()), key=lambda s: -1 if s is None else s) for p in parts]
+    assert got == [want[n] for n in sorted(want)]
+    instants = batch.select(F.floor(F.col("s") / 3600).alias("hour"), F.lit(1).alias("n"))
+    assert SS.hourly_starts(instants).count() == 11  # what one task orders: a row for each hour and for null
