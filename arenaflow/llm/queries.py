@@ -15,10 +15,21 @@ from arenaflow.llm.html_text import extract_pages
 from arenaflow.llm.near_duplicates import near_duplicates
 from arenaflow.llm.neighbours import search
 from arenaflow.llm.packing import pack_documents
+from arenaflow.llm.phrases import collocations
 from arenaflow.llm.sharding import shard_documents
 from arenaflow.llm.token_counts import count_tokens
+from arenaflow.llm.url_filter import judge_urls
 from arenaflow.sources.store import read_table
 
+#: Host, start of the path, and what happens to urls there.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 1024 tokens."""
@@ -73,3 +84,13 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """The quality of each document, learned without labels."""
     documents = read_table(spark, root, "documents")
     return quality.score_documents(documents, quality.fit(documents))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page may be used, by the rule for its url or by what its links connect it with."""
+    return judge_urls(spark, read_table(spark, root, "pages"), URL_RULES)
+
+
+def frequent_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(spark, read_table(spark, root, "documents"), least=100, most=5, share=100, top=2000)
