@@ -6,7 +6,10 @@ though the two phrases one word shorter inside them are. If a phrase of the bord
 ones may have been missed, and a further pass counts all that are still undecided: those without
 any part known to be rare. After it none is left.
 
-The tasks know the proposals by a bit field of fixed size that may also hold some phrases too many.
+These passes count hashes, of which most belong to rare phrases. A last one spells out the frequent
+phrases and counts them by their words, so that phrases with equal hashes are told apart.
+
+The tasks know a set of phrases by a bit field of fixed size that may also hold some too many.
 These are counted in vain but change no result, so the field never has to grow with the data.
 """
 
@@ -28,6 +31,8 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 FIELD_BITS, PROBES = 1 << 26, 2
 #: Share of the texts in the sample, and how far below its expected count there a phrase is still proposed.
 SAMPLE, CAUTION = 1 / 16, 0.5
+#: Bytes of text that a task splits into words at once, and hashes whose counts it adds up before it passes them on.
+SLICE, MERGED = 512 << 10, 1 << 20
 
 _VALUES = byte_values(BREAKS + b" \t")
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -116,7 +121,7 @@ def counted_at(phrases: Phrases, proposed: np.ndarray, frequent: np.ndarray | No
 
 
 def _sliced(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[pa.Array, Phrases]]:
-    for part in slices(batches):
+    for part in slices(batches, limit=SLICE):
         languages = part.column("lang").dictionary_encode()
         seeds = [int.from_bytes(blake2b(x.encode(), digest_size=8).digest(), "little") for x in languages.dictionary.to_pylist()]
         yield part.column("lang"), Phrases(*flat(part.column("text")), np.array(seeds, np.uint64)[languages.indices.to_numpy()], most)
@@ -128,21 +133,40 @@ def _sampled(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Record
         yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], ["hash", "n"])
 
 
+def _merged(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    hashes, missed, n = (np.concatenate(x) for x in zip(*parts))
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    starts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]]) if len(hashes) else order
+    n = np.add.reduceat(n[order], starts) if len(hashes) else n
+    return pa.RecordBatch.from_arrays([pa.array(hashes[starts].view(np.int64)), pa.array(missed[order[starts]]), pa.array(n)], ["hash", "missed", "n"])
+
+
 def _counted(batches: Iterator[pa.RecordBatch], most: int, proposed: np.ndarray, frequent: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    names = ["lang", "size", "phrase", "hash", "proposed", "n"]
+    parts, held = [], 0
+    for _, phrases in _sliced(batches, most):
+        for k, at, known in counted_at(phrases, proposed, frequent):
+            hashes, first, n = np.unique(phrases.hashes[k - 1][at], return_index=True, return_counts=True)
+            parts.append((hashes, ~known[at[first]] & (k < most), n))
+            held += len(hashes)
+        if held > MERGED:
+            yield _merged(parts)
+            parts, held = [], 0
+    if parts:
+        yield _merged(parts)
+
 
-    def rows(lang, size, phrase, hashes, known, n):
-        return pa.RecordBatch.from_arrays([lang, pa.array(np.full(len(lang), size, np.int32)), phrase, pa.array(hashes), pa.array(known), pa.array(n)], names)
+def _spelled(batches: Iterator[pa.RecordBatch], most: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def rows(lang, size, phrase, n):
+        return pa.RecordBatch.from_arrays([lang, pa.array(np.full(len(lang), size, np.int32)), phrase, pa.array(n)], ["lang", "size", "phrase", "n"])
 
     for languages, phrases in _sliced(batches, most):
-        if frequent is None:  # the number of words of each text's language, as a phrase of no words
-            words = np.bincount(phrases.text, minlength=len(languages))
-            yield rows(languages, 0, pa.array([""] * len(languages)), words * 0, words < 0, words)
-        for k, at, known in counted_at(phrases, proposed, frequent):
+        yield rows(languages, 0, pa.array([""] * len(languages)), np.bincount(phrases.text, minlength=len(languages)))
+        for k, (hashes, whole) in enumerate(zip(phrases.hashes, phrases.whole), 1):
+            at = np.flatnonzero(whole & _held(frequent, hashes))
             if len(at):
-                hashes, first, n = np.unique(phrases.hashes[k - 1][at], return_index=True, return_counts=True)
-                at = at[first]
-                yield rows(languages.take(pa.array(phrases.text[at])), k, phrases.written(at, k), hashes.view(np.int64), known[at], n)
+                _, first, n = np.unique(hashes[at], return_index=True, return_counts=True)
+                yield rows(languages.take(pa.array(phrases.text[at[first]])), k, phrases.written(at[first], k), n)
 
 
 def field_of(hashes: DataFrame, bits: int) -> np.ndarray:
@@ -167,14 +191,15 @@ def frequent_phrases(spark: SparkSession, documents: DataFrame, least: int, most
     proposed = field_of(proposals, bits)
 
     def counts(frequent: np.ndarray | None) -> DataFrame:
-        found = texts.mapInArrow(lambda b: _counted(b, most, proposed, frequent), "lang string, size int, phrase string, hash long, proposed boolean, n long")
-        total = found.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"), F.first("hash").alias("hash"), F.first("proposed").alias("proposed"))
-        return stored(spark, total.where((F.col("n") >= least) | (F.col("size") == 0)), "phrase-counts")
+        found = texts.mapInArrow(lambda b: _counted(b, most, proposed, frequent), "hash long, missed boolean, n long")
+        return stored(spark, found.groupBy("hash", "missed").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "phrase-hashes")
 
     found = counts(None)
-    if not found.where((F.col("size") > 0) & (F.col("size") < most) & ~F.col("proposed")).isEmpty():
-        found = found.unionByName(counts(field_of(found.where("size > 0"), bits)))
-    return found.select("lang", "size", "phrase", "n")
+    if not found.where("missed").isEmpty():
+        found = found.unionByName(counts(field_of(found, bits)))
+    frequent = field_of(found, bits)
+    spelled = texts.mapInArrow(lambda b: _spelled(b, most, frequent), "lang string, size int, phrase string, n long")
+    return spelled.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("size") == 0))
 
 
 def scored(frequent: DataFrame) -> DataFrame:
