@@ -1,19 +1,21 @@
 """Operators over JSON documents stored as text.
 
-Documents are parsed once with a declared schema whose leaves are strings; callers cast the
-leaves to their declared types afterwards (see ``functions.strict_cast``). Declaring only the
+Documents are parsed once with a declared schema. Leaves declared as strings take any value as its
+text; callers cast them afterwards (see ``functions.strict_cast``). Leaves of other types take only
+JSON values of their kind, so a number in quotes does not pass for a number. Declaring only the
 fields a job uses keeps the parse cheap: the JSON reader skips undeclared subtrees.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
+CORRUPT, END = "_corrupt_record", "_end"
 
 
 def string_struct(fields: Iterable[str]) -> T.StructType:
@@ -21,24 +23,37 @@ def string_struct(fields: Iterable[str]) -> T.StructType:
     return T.StructType([T.StructField(f, T.StringType()) for f in fields])
 
 
+# Closes the list in which a text is parsed. No stored text can hold it, as it is new in every process.
+_END = uuid4().hex
+
+
 def _strict(text: Column, document: T.DataType) -> Column:
-    """Parse text that must be exactly one JSON value, as the only element of the array ``d``.
+    """Parse text that must be exactly one JSON value, as the first of two elements of the array ``d``.
 
-    The array around it makes text after the value an error. ``_corrupt_record`` is set when the
-    text is no valid JSON or its shape does not fit ``document``.
+    The second element is a mark. Text that ends the array early, or goes on after its value, moves
+    the mark or is an error. ``_corrupt_record`` is set when the text is no valid JSON or its shape
+    does not fit ``document``.
     """
+    mark = f'"{_END}"'
+    if isinstance(document, T.StructType):
+        document, mark = T.StructType([*document.fields, T.StructField(END, T.StringType())]), f'{{"{END}":{mark}}}'
     schema = T.StructType([T.StructField("d", T.ArrayType(document)), T.StructField(CORRUPT, T.StringType())])
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    return F.from_json(F.concat(F.lit('{"d":['), text, F.lit("]}")), schema, options)
+    return F.from_json(F.concat(F.lit('{"d":['), text, F.lit(f",{mark}]}}")), schema, options)
 
 
-def _one(parsed: Column) -> Column:
-    return parsed.getField(CORRUPT).isNull() & (F.size(parsed.getField("d")) == 1)
+def _one(parsed: Column, document: T.DataType) -> Column:
+    mark = parsed.getField("d").getItem(1)
+    if isinstance(document, T.StructType):
+        mark = mark.getField(END)
+    elif isinstance(document, T.VariantType):
+        mark = F.try_variant_get(mark, "$", "string")
+    return parsed.getField(CORRUPT).isNull() & (F.size(parsed.getField("d")) == 2) & F.coalesce(mark == _END, F.lit(False))
 
 
 def is_json(text: Column) -> Column:
     """True when the text is one valid JSON value; false for null text."""
-    return F.coalesce(_one(_strict(text, T.StringType())), F.lit(False))
+    return F.coalesce(_one(_strict(text, T.StringType()), T.StringType()), F.lit(False))
 
 
 def is_object(text: Column) -> Column:
@@ -47,10 +62,12 @@ def is_object(text: Column) -> Column:
 
 
 def is_text_list(text: Column) -> Column:
-    """True when the text is one valid JSON array of strings, or an empty one."""
+    """True when the text is one valid JSON array of strings, or an empty one. An array that holds null is none."""
     parsed = _strict(text, T.VariantType())
-    kind = F.schema_of_variant(parsed.getField("d").getItem(0))
-    return F.coalesce(_one(parsed) & kind.isin("ARRAY<STRING>", "ARRAY<VOID>"), F.lit(False))
+    value = parsed.getField("d").getItem(0)
+    listed = F.schema_of_variant(value).isin("ARRAY<STRING>", "ARRAY<VOID>")
+    filled = F.forall(F.try_variant_get(value, "$", "array<string>"), lambda x: x.isNotNull())
+    return F.coalesce(_one(parsed, T.VariantType()) & listed & filled, F.lit(False))
 
 
 def has_text_id(text: Column, path: str) -> Column:
@@ -62,7 +79,7 @@ def has_text_id(text: Column, path: str) -> Column:
     value = parsed.getField("d").getItem(0)
     for name in path.split("."):
         value = value.getField(name)
-    return F.coalesce(_one(parsed) & (F.schema_of_variant(value) == "STRING"), F.lit(False))
+    return F.coalesce(_one(parsed, leaf) & (F.schema_of_variant(value) == "STRING"), F.lit(False))
 
 
 def judged_documents(raw: DataFrame, schema: T.StructType, path: str, name: str) -> DataFrame:
@@ -75,7 +92,7 @@ def judged_documents(raw: DataFrame, schema: T.StructType, path: str, name: str)
     """
     text = F.col("raw_json")
     parsed = raw.withColumn("_parsed", F.explode(F.array(_strict(text, schema))))
-    fits = _one(F.col("_parsed"))
+    fits = _one(F.col("_parsed"), schema)
     doc = F.col("_parsed.d").getItem(0)
     key = doc
     for part in path.split("."):

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arenaflow.functions.columns import is_integer_text, label_or_unknown, patch_of
-from arenaflow.operators.documents import first_per_key
+from arenaflow.functions.columns import label_or_unknown, patch_of
+from arenaflow.operators.documents import first_per_key, is_text_list
 from arenaflow.plans import fields as FL
 from arenaflow.plans.league import normalize_accounts, normalize_league_entries, normalize_summoners
 from arenaflow.plans.match import (
@@ -201,8 +201,7 @@ def listed_match_ids(match_ids_raw: DataFrame, require_ok: bool = False, earlies
     rows = match_ids_raw
     if require_ok:
         rows = rows.where(F.col("status_code") == 200)
-    kind = F.schema_of_variant(F.try_parse_json(F.col("raw_json")))
-    rows = rows.where(kind.isin("ARRAY<STRING>", "ARRAY<VOID>"))
+    rows = rows.where(is_text_list(F.col("raw_json")))
     if earliest_only:
         rows = first_per_key(rows, ["puuid"], [F.col("ingested_at"), F.col("raw_json")])
     ids = F.from_json(F.col("raw_json"), T.ArrayType(S))
@@ -235,18 +234,15 @@ def event_type_minute_counts(timelines_raw: DataFrame) -> DataFrame:
     )
 
 
-_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
-
-
 def kill_position_heatmap(timelines_raw: DataFrame) -> DataFrame:
-    pos = T.StructType([T.StructField("x", S), T.StructField("y", S)])
+    pos = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
     ev = events_with(timelines_raw, "CHAMPION_KILL", {"position": pos})
     x, y = F.col("e.position.x"), F.col("e.position.y")
-    ev = ev.where(x.rlike(_NUMBER) & y.rlike(_NUMBER))
+    ev = ev.where((F.abs(x) < float("inf")) & (F.abs(y) < float("inf")))
     return ev.select(
         "match_id",
-        F.floor(x.cast("double") / 1000).cast("bigint").alias("cell_x"),
-        F.floor(y.cast("double") / 1000).cast("bigint").alias("cell_y"),
+        F.floor(x / 1000).cast("bigint").alias("cell_x"),
+        F.floor(y / 1000).cast("bigint").alias("cell_y"),
     ).groupBy("cell_x", "cell_y").agg(
         F.count(F.lit(1)).cast("bigint").alias("kills"),
         F.count_distinct("match_id").cast("bigint").alias("matches"),
@@ -284,9 +280,9 @@ def _champions(details_raw: DataFrame) -> DataFrame:
 
 
 def item_purchase_counts(timelines_raw: DataFrame, details_raw: DataFrame) -> DataFrame:
-    ev = events_with(timelines_raw, "ITEM_PURCHASED", {"itemId": S})
-    ev = ev.where(F.col("participant_id").isNotNull() & is_integer_text(F.col("e.itemId")))
-    ev = ev.select("match_id", "participant_id", F.col("e.itemId").cast("bigint").alias("item_id"))
+    ev = events_with(timelines_raw, "ITEM_PURCHASED", {"itemId": T.LongType()})
+    ev = ev.where(F.col("participant_id").isNotNull() & F.col("e.itemId").isNotNull())
+    ev = ev.select("match_id", "participant_id", F.col("e.itemId").alias("item_id"))
     rows = ev.join(_champions(details_raw), on=["match_id", "participant_id"], how="inner")
     return rows.groupBy("champion_id", "item_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("purchases"),
@@ -295,10 +291,10 @@ def item_purchase_counts(timelines_raw: DataFrame, details_raw: DataFrame) -> Da
 
 
 def skill_order_openers(timelines_raw: DataFrame, details_raw: DataFrame) -> DataFrame:
-    ev = events_with(timelines_raw, "SKILL_LEVEL_UP", {"skillSlot": S})
-    ev = ev.where(F.col("participant_id").isNotNull() & is_integer_text(F.col("e.skillSlot")))
+    ev = events_with(timelines_raw, "SKILL_LEVEL_UP", {"skillSlot": T.LongType()})
+    ev = ev.where(F.col("participant_id").isNotNull() & F.col("e.skillSlot").isNotNull())
     ev = ev.select(
-        "match_id", "participant_id", "frame_index", "event_index", F.col("e.skillSlot").cast("bigint").alias("slot")
+        "match_id", "participant_id", "frame_index", "event_index", F.col("e.skillSlot").alias("slot")
     )
     w = Window.partitionBy("match_id", "participant_id").orderBy("frame_index", "event_index")
     firsts = ev.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= 3)
@@ -314,10 +310,10 @@ def skill_order_openers(timelines_raw: DataFrame, details_raw: DataFrame) -> Dat
 
 
 def ward_activity_by_position(timelines_raw: DataFrame, details_raw: DataFrame) -> DataFrame:
-    ev = events_with(timelines_raw, "WARD_PLACED", {"creatorId": S, "wardType": S})
-    ev = ev.where(is_integer_text(F.col("e.creatorId"))).select(
+    ev = events_with(timelines_raw, "WARD_PLACED", {"creatorId": T.LongType(), "wardType": S})
+    ev = ev.where(F.col("e.creatorId").isNotNull()).select(
         "match_id",
-        F.col("e.creatorId").cast("bigint").alias("participant_id"),
+        F.col("e.creatorId").alias("participant_id"),
         F.col("e.wardType").alias("ward_type"),
     )
     rows = ev.join(_champions(details_raw), on=["match_id", "participant_id"], how="inner")
@@ -463,9 +459,8 @@ def team_fights(timelines_raw: DataFrame, details_raw: DataFrame) -> DataFrame:
     ``losses_100`` and ``losses_200`` count victims by team; a victim whose team is unknown counts
     in ``kills`` only.
     """
-    kills = events_with(timelines_raw, "CHAMPION_KILL", {"victimId": S}).where(F.col("timestamp").isNotNull())
-    victim = F.when(is_integer_text(F.col("e.victimId")), F.col("e.victimId").try_cast("bigint"))
-    kills = kills.select("match_id", "timestamp", victim.alias("participant_id"))
+    kills = events_with(timelines_raw, "CHAMPION_KILL", {"victimId": T.LongType()}).where(F.col("timestamp").isNotNull())
+    kills = kills.select("match_id", "timestamp", F.col("e.victimId").alias("participant_id"))
     teams = participant_core(details_raw).select("match_id", "participant_id", "team_id")
     kills = kills.join(teams, on=["match_id", "participant_id"], how="left")
     in_time = Window.partitionBy("match_id").orderBy("timestamp")

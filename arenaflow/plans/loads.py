@@ -1,10 +1,9 @@
 """Loads that write the normalized and matchup tables.
 
-Normalized tables are loaded insert-only: a key stored once is never replaced, rows with a
+Normalized tables are loaded insert-only: a document stored once is never replaced, rows with a
 null key are rejected, and a rerun over the same input leaves every table unchanged. Each
-document table is parsed once per load; the parsed, de-duplicated documents are written to the
-shared folder, where the per-table writes read them. Stored rows that cannot be used go to the
-table ``rejected_documents``, whole and with the reason.
+document table is parsed once per load (see ``plans.document_loads``). Stored rows that cannot be
+used go to the table ``rejected_documents``, whole and with the reason.
 
 Matchup tables are recomputed in full from the normalized tables and replace their previous
 content, keeping the full column set even when empty.
@@ -13,20 +12,18 @@ content, keeping the full column set even when empty.
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from arenaflow.functions.columns import guarded
 from arenaflow.plans import league as LG
 from arenaflow.plans import match as MT
 from arenaflow.plans import matchup as MU
 from arenaflow.plans import timeline as TL
-from arenaflow.operators.documents import is_json, sorted_out_documents, string_struct
-from arenaflow.session import written
-from arenaflow.sources.store import RAW_KEYS, merge_insert_only, overwrite_table, raw_schema, read_optional, read_table
+from arenaflow.operators.documents import string_struct
+from arenaflow.plans.document_loads import Tasks, load_documents, run_concurrently
+from arenaflow.sources.store import merge_insert_only, overwrite_table, raw_schema, read_optional, read_table
 
 # Normalized tables with their keys.
 MATCH_TABLES = {
@@ -63,100 +60,48 @@ def row_counts(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
     return out
 
 
-def run_concurrently(tasks: dict[str, Callable[[], None]]) -> None:
-    """Run independent write jobs from a thread pool so they share the cluster.
-
-    Each task is one Spark job over data already materialized (or cheap to read); a failure
-    in any task is raised after all have finished.
-    """
-    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
-        futures = {name: pool.submit(task) for name, task in tasks.items()}
-    for name, fut in futures.items():
-        exc = fut.exception()
-        if exc is not None:
-            raise RuntimeError(f"writing {name} failed") from exc
-
-
 def _merge_task(df: DataFrame, root: str, name: str, keys: list[str]) -> Callable[[], None]:
     return lambda: merge_insert_only(df, root, name, keys)
 
 
-REJECTED_DOCUMENTS = "rejected_documents"
+def write_match_tables(raw: DataFrame, silver_root: str, order: list[str] | None = None) -> None:
+    """Normalize new match detail documents into the five match tables (one parse)."""
 
+    def tables(docs: DataFrame) -> Tasks:
+        found = MT.challenge_schema_from(MT.discover_challenges_from(MT.challenge_values_from_docs(docs)), void=True)
+        participants = MT.participants_from_docs(docs, found, evolving=True)
+        rows = {
+            "matches": MT.matches_from_docs(docs),
+            "match_teams": MT.teams_from_docs(docs),
+            "match_teams_bans": MT.bans_from_docs(docs),
+            "match_teams_objectives": MT.objectives_from_docs(docs),
+        }
+        name = "match_participants"
+        wide = lambda: merge_insert_only(participants, silver_root, name, MATCH_TABLES[name], widening="challenges_")
+        return {name: wide, **{n: _merge_task(df, silver_root, n, MATCH_TABLES[n]) for n, df in rows.items()}}
 
-def store_rejected_documents(rows: DataFrame, raw_name: str, silver_root: str) -> None:
-    """Keep unusable rows of a raw table in ``rejected_documents``; ``rows`` counts equal ones.
+    load_documents(raw, "match_details_raw", MT.full_detail_schema(), silver_root, tables, order)
 
-    The reason is ``invalid_json`` or ``no_key`` (a document without its id). A row stored by an
-    earlier load is not stored again.
-    """
-    parts = [F.lit(raw_name), F.coalesce("key", F.lit("")), F.col("ingested_at").cast("string"), F.coalesce("raw_json", F.lit(""))]
-    reason = F.when(is_json(F.col("raw_json")), F.lit("no_key")).otherwise(F.lit("invalid_json"))
-    row = F.struct(F.lit(raw_name).alias("table_name"), "key", "ingested_at", "status_code", reason.alias("reason"), "raw_json")
-    counted = rows.groupBy(F.sha2(F.concat_ws("\n", *parts), 256).alias("row_id")).agg(
-        F.first(row).alias("r"), F.count(F.lit(1)).alias("rows")
-    )
-    merge_insert_only(counted.select("row_id", "r.*", "rows"), silver_root, REJECTED_DOCUMENTS, ["row_id"])
-
-
-def _usable(raw: DataFrame, raw_name: str, schema: T.StructType, silver_root: str) -> DataFrame:
-    """Usable documents of a raw table, one per id, after setting the unusable rows aside."""
-    player = RAW_KEYS[raw_name] == "puuid"
-    path, order = ("puuid", ["raw_json"]) if player else ("metadata.matchId", ["key", "raw_json"])
-    rows = written(sorted_out_documents(raw, RAW_KEYS[raw_name], schema, path, RAW_KEYS[raw_name], order), "parsed", "usable")
-    store_rejected_documents(rows.where(~F.col("usable")), raw_name, silver_root)
-    return rows.where("usable").select(RAW_KEYS[raw_name], "ingested_at", "doc")
-
-
-def fit_challenges(
-    spark: SparkSession, silver_root: str, found: list[tuple[str, str, str]]
-) -> list[tuple[str, str, str]]:
-    """Challenge columns for a load into a table that may already have some of them.
-
-    A column keeps its stored type if that holds the new values too. Otherwise the stored column is
-    widened: the table is rewritten, from a complete copy in the shared folder.
-    """
-    stored = read_optional(spark, silver_root, "match_participants")
-    if stored is None:
-        return found
-    types = {f.name: f.dataType.simpleString() for f in stored.schema.fields}
-    fitted = [(key, name, MT.widened(types.get(name, kind), kind)) for key, name, kind in found]
-    wider = {name: kind for _, name, kind in fitted if name in types and types[name] != kind}
-    if wider:
-        columns = {n: (F.to_json(n) if types[n].startswith("array") else F.col(n).cast(kind)) for n, kind in wider.items()}
-        overwrite_table(written(stored.withColumns(columns), "widened"), silver_root, "match_participants")
-    return fitted
-
-
-def write_match_tables(raw: DataFrame, silver_root: str) -> None:
-    """Normalize match detail documents into the five match tables (one parse)."""
-    docs = _usable(raw, "match_details_raw", MT.full_detail_schema(), silver_root)
-    found = MT.challenge_schema_from(MT.discover_challenges_from(MT.challenge_values_from_docs(docs)))
-    tables = {
-        "matches": MT.matches_from_docs(docs),
-        "match_participants": MT.participants_from_docs(docs, fit_challenges(raw.sparkSession, silver_root, found)),
-        "match_teams": MT.teams_from_docs(docs),
-        "match_teams_bans": MT.bans_from_docs(docs),
-        "match_teams_objectives": MT.objectives_from_docs(docs),
-    }
-    run_concurrently({n: _merge_task(df, silver_root, n, MATCH_TABLES[n]) for n, df in tables.items()})
 
+def write_timeline_tables(raw: DataFrame, silver_root: str, order: list[str] | None = None) -> None:
+    """Normalize new timeline documents into the frame, participant frame and event tables (one parse)."""
 
-def write_timeline_tables(raw: DataFrame, silver_root: str) -> None:
-    """Normalize timeline documents into the frame, participant frame and event tables (one parse)."""
-    docs = _usable(raw, "match_timelines_raw", TL.full_timeline_schema(), silver_root)
-    tables = {
-        "match_timeline_frames": TL.frames_from_docs(docs),
-        "match_timeline_participant_frames": TL.participant_frames_from_docs(docs),
-        "match_timeline_events": TL.events_from_docs(docs),
-    }
-    run_concurrently({n: _merge_task(df, silver_root, n, TIMELINE_TABLES[n]) for n, df in tables.items()})
+    def tables(docs: DataFrame) -> Tasks:
+        rows = {
+            "match_timeline_frames": TL.frames_from_docs(docs),
+            "match_timeline_participant_frames": TL.participant_frames_from_docs(docs),
+            "match_timeline_events": TL.events_from_docs(docs),
+        }
+        return {n: _merge_task(df, silver_root, n, TIMELINE_TABLES[n]) for n, df in rows.items()}
+
+    load_documents(raw, "match_timelines_raw", TL.full_timeline_schema(), silver_root, tables, order)
 
 
-def write_player_table(raw: DataFrame, silver_root: str, name: str) -> None:
-    """Normalize player documents into the table ``name``."""
-    docs = _usable(raw, LG.PLAYER_TABLES[name][0], string_struct(["puuid", *LG.player_fields(name)]), silver_root)
-    merge_insert_only(LG.players_from_docs(docs, name), silver_root, name, LEAGUE_TABLES[name])
+def write_player_table(raw: DataFrame, silver_root: str, name: str, order: list[str] | None = None) -> None:
+    """Normalize new player documents into the table ``name``."""
+    schema = string_struct(["puuid", *LG.player_fields(name)])
+    tables = lambda docs: {name: _merge_task(LG.players_from_docs(docs, name), silver_root, name, LEAGUE_TABLES[name])}
+    load_documents(raw, LG.PLAYER_TABLES[name][0], schema, silver_root, tables, order)
 
 
 def write_league_tables(spark: SparkSession, raw_root: str, silver_root: str) -> None:

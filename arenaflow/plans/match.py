@@ -7,6 +7,8 @@ counts. The match id comes from inside the document, never from the raw key colu
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,8 +16,10 @@ from pyspark.sql import types as T
 from arenaflow.functions.columns import guarded, json_bool, snake_case, snake_case_col, strict_cast
 from arenaflow.operators.documents import explode_map, first_per_key, string_struct, usable_documents
 from arenaflow.plans import fields as FL
+from arenaflow.sources.evolving import TEXTS, VOID, spelled
 
 S = T.StringType()
+TYPES = {"string": S, "bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType()}
 
 
 def detail_schema(
@@ -23,23 +27,28 @@ def detail_schema(
     participant_extra: list[T.StructField] | None = None,
     teams: bool = False,
     info_fields: bool = False,
+    strict: bool = False,
 ) -> T.StructType:
-    """Declared shape of a match detail document, limited to what a job reads."""
+    """Declared shape of a match detail document, limited to what a job reads.
+
+    With ``strict`` numbers and flags are declared as such, so that one in quotes is a changed type.
+    """
+    kind = lambda name: TYPES[name] if strict else S
+    typed = lambda **fields: T.StructType([T.StructField(f, kind(t)) for f, t in fields.items()])
     info: list[T.StructField] = []
     if info_fields:
-        info += [T.StructField(f, S) for f in FL.MATCH_INFO_FIELDS]
+        info += [T.StructField(f, kind(FL.info_type(f))) for f in FL.MATCH_INFO_FIELDS]
     if participant_fields is not None or participant_extra:
         element = T.StructType(
-            [T.StructField(f, S) for f in (participant_fields or [])] + list(participant_extra or [])
+            [T.StructField(f, kind(FL.participant_type(f))) for f in (participant_fields or [])] + list(participant_extra or [])
         )
         info.append(T.StructField("participants", T.ArrayType(element)))
     if teams:
         team = T.StructType(
             [
-                T.StructField("teamId", S),
-                T.StructField("win", S),
-                T.StructField("bans", T.ArrayType(string_struct(["championId", "pickTurn"]))),
-                T.StructField("objectives", T.MapType(S, string_struct(["first", "kills"]))),
+                *typed(teamId="bigint", win="boolean"),
+                T.StructField("bans", T.ArrayType(typed(championId="bigint", pickTurn="bigint"))),
+                T.StructField("objectives", T.MapType(S, typed(first="boolean", kills="bigint"))),
             ]
         )
         info.append(T.StructField("teams", T.ArrayType(team)))
@@ -280,26 +289,24 @@ def challenge_schema(raw: DataFrame) -> list[tuple[str, str, str]]:
     return challenge_schema_from(discover_challenges(raw))
 
 
-def challenge_schema_from(found: DataFrame) -> list[tuple[str, str, str]]:
+def challenge_schema_from(found: DataFrame, void: bool = False) -> list[tuple[str, str, str]]:
     """Discovered ``(key, column_name, type)`` triples, sorted by key; fails on a column clash.
 
-    Only this small schema description reaches the driver.
+    With ``void`` a key that only ever holds null has the type ``void``. Only this small schema
+    description reaches the driver.
     """
-    rows = found.select("challenge_key", "column_name", "value_type").collect()
-    triples = sorted((r[0], r[1], r[2]) for r in rows)
-    seen: dict[str, str] = {}
-    for key, name, _ in triples:
-        if name in seen:
-            raise ValueError(f"challenge keys {seen[name]!r} and {key!r} both map to column {name!r}")
-        seen[name] = key
+    rows = found.select("challenge_key", "column_name", "value_type", "participants").collect()
+    triples = sorted((r[0], r[1], VOID if void and not r[3] else r[2]) for r in rows)
+    require_one_key_per_column((key, name) for key, name, _ in triples)
     return triples
 
 
-def widened(first: str, second: str) -> str:
-    """The narrowest challenge type that holds the values of both types."""
-    if first == second:
-        return first
-    return "double" if {first, second} == {"bigint", "double"} else "string"
+def require_one_key_per_column(pairs: Iterable[tuple[str, str]]) -> None:
+    """Fail when two challenge keys of ``(key, column_name)`` give the same column."""
+    seen: dict[str, str] = {}
+    for key, name in pairs:
+        if seen.setdefault(name, key) != key:
+            raise ValueError(f"challenge keys {seen[name]!r} and {key!r} both map to column {name!r}")
 
 
 def _challenge_column(text: Column, value_type: str) -> Column:
@@ -308,6 +315,20 @@ def _challenge_column(text: Column, value_type: str) -> Column:
     return strict_cast(text, value_type)
 
 
+def challenge_columns(texts: Column, challenges: list[tuple[str, str, str]]) -> list[Column]:
+    """The challenge columns of a participant, from the map of its challenges' texts.
+
+    Columns without any value (type ``void``) come under the name that evolving tables store them by.
+    """
+    cols = [_challenge_column(texts[key], kind).alias(name) for key, name, kind in challenges if kind != VOID]
+    return cols + [F.lit(None).cast("string").alias(f"{name}@{VOID}") for _, name, kind in challenges if kind == VOID]
+
+
+def challenge_spellings(texts: Column) -> Column:
+    """Texts of challenges that a typed column may spell otherwise, by column name."""
+    return F.transform_keys(spelled(texts), lambda key, _: F.concat(F.lit("challenges_"), snake_case_col(key))).alias(TEXTS)
+
+
 def normalize_participants(
     raw: DataFrame, challenges: list[tuple[str, str, str]] | None = None
 ) -> DataFrame:
@@ -323,25 +344,28 @@ def normalize_participants(
 
 
 def full_detail_schema() -> T.StructType:
-    """Every field the match tables read: match fields, all participant fields and teams."""
+    """Every field the match tables read, with its type: match fields, all participant fields and teams."""
     extra = [T.StructField("challenges", S)]
     extra += [T.StructField(src, S) for src in FL.PARTICIPANT_JSON_OBJECTS]
     return detail_schema(
-        participant_fields=FL.PARTICIPANT_SCALARS, participant_extra=extra, teams=True, info_fields=True
+        participant_fields=FL.PARTICIPANT_SCALARS, participant_extra=extra, teams=True, info_fields=True, strict=True
     )
 
 
-def participants_from_docs(docs: DataFrame, challenges: list[tuple[str, str, str]]) -> DataFrame:
+def participants_from_docs(docs: DataFrame, challenges: list[tuple[str, str, str]], evolving: bool = False) -> DataFrame:
+    """Wide participant rows of parsed documents, with the given challenge columns.
+
+    ``evolving`` adds what a table whose challenge columns may widen later has to keep.
+    """
     rows = _participant_array(docs).withColumn("_c", F.from_json(F.col("p.challenges"), T.MapType(S, S)))
     names = FL.column_names(FL.PARTICIPANT_SCALARS)
     cols = [F.col("match_id")]
     for f, name in zip(FL.PARTICIPANT_SCALARS, names):
         cols.append(strict_cast(F.col(f"p.{f}"), FL.participant_type(f)).alias(name))
-    for key, name, value_type in challenges:
-        cols.append(_challenge_column(F.col("_c")[key], value_type).alias(name))
+    cols += challenge_columns(F.col("_c"), challenges)
     for src, name in FL.PARTICIPANT_JSON_OBJECTS.items():
         cols.append(F.col(f"p.{src}").alias(name))
-    return rows.select(*cols)
+    return rows.select(*cols, *([challenge_spellings(F.col("_c"))] if evolving else []))
 
 
 def match_flags(raw: DataFrame) -> DataFrame:

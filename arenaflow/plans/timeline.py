@@ -33,16 +33,22 @@ def timeline_schema(
     position: bool = False,
     stats: bool = False,
     events: bool = False,
+    strict: bool = False,
 ) -> T.StructType:
-    """Declared shape of a timeline document, limited to what a job reads."""
-    frame: list[T.StructField] = [T.StructField("timestamp", S)]
+    """Declared shape of a timeline document, limited to what a job reads.
+
+    With ``strict`` numbers are declared as such, so that one in quotes is a changed type.
+    """
+    number = T.LongType() if strict else S
+    numbers = lambda names: T.StructType([T.StructField(f, number) for f in names])
+    frame: list[T.StructField] = [T.StructField("timestamp", number)]
     if participant_fields is not None:
-        pf: list[T.StructField] = [T.StructField(f, S) for f in participant_fields]
+        pf: list[T.StructField] = list(numbers(participant_fields).fields)
         if position:
-            pf.append(T.StructField("position", string_struct(["x", "y"])))
+            pf.append(T.StructField("position", numbers(["x", "y"])))
         if stats:
-            pf.append(T.StructField("championStats", string_struct(FL.CHAMPION_STATS)))
-            pf.append(T.StructField("damageStats", string_struct(FL.DAMAGE_STATS)))
+            pf.append(T.StructField("championStats", numbers(FL.CHAMPION_STATS)))
+            pf.append(T.StructField("damageStats", numbers(FL.DAMAGE_STATS)))
         frame.append(T.StructField("participantFrames", T.MapType(S, T.StructType(pf))))
     if events:
         frame.append(T.StructField("events", T.ArrayType(S)))
@@ -70,8 +76,8 @@ def normalize_timeline_frames(raw: DataFrame) -> DataFrame:
 
 
 def full_timeline_schema() -> T.StructType:
-    """Every field the timeline tables read."""
-    return timeline_schema(participant_fields=FL.FRAME_FIELDS, position=True, stats=True, events=True)
+    """Every field the timeline tables read, with its type."""
+    return timeline_schema(participant_fields=FL.FRAME_FIELDS, position=True, stats=True, events=True, strict=True)
 
 
 def _frames_of(docs: DataFrame) -> DataFrame:
@@ -151,10 +157,9 @@ def events_from_docs(docs: DataFrame) -> DataFrame:
 
 
 def events_with(raw: DataFrame, event_type: str, fields: dict[str, T.DataType]) -> DataFrame:
-    """Events of one type with chosen fields read from the event JSON as text.
+    """Events of one type with chosen fields of the event JSON as the struct ``e``.
 
-    ``fields`` maps a top-level event field to the Spark type to parse it into; integer fields
-    are read as text so the caller can require an integer literal.
+    ``fields`` maps a top-level event field to its Spark type; a value of another kind is null.
     """
     events = normalize_timeline_events(raw).where(F.col("type") == event_type)
     schema = T.StructType([T.StructField(k, v) for k, v in fields.items()])

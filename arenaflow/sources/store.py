@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from arenaflow.sources.evolving import fitted, unified
+
 # Key column of each raw table: player tables are keyed by puuid, match tables by match id.
 RAW_KEYS = {
     "league_entries_raw": "puuid",
@@ -55,18 +57,22 @@ def read_table(
     spark: SparkSession,
     root: str,
     name: str,
-    schema: T.StructType | None = None,
+    schema: T.StructType | str | None = None,
     fmt: str = "parquet",
 ) -> DataFrame:
     """Read a whole table. With a schema, columns are read by name in that declared order.
 
     Without one the table has the columns of all its files: a column that came with a later
-    load is null in rows stored before it.
+    load is null in rows stored before it, and one whose type has widened has its widest type.
     """
-    reader = spark.read.format(fmt)
     if schema is not None:
-        reader = reader.schema(schema)
-    elif fmt == "parquet":
+        return spark.read.format(fmt).schema(schema).load(table_path(root, name))
+    return unified(_as_stored(spark, root, name, fmt))
+
+
+def _as_stored(spark: SparkSession, root: str, name: str, fmt: str) -> DataFrame:
+    reader = spark.read.format(fmt)
+    if fmt == "parquet":
         reader = reader.option("mergeSchema", "true")
     return reader.load(table_path(root, name))
 
@@ -75,7 +81,7 @@ def read_optional(
     spark: SparkSession,
     root: str,
     name: str,
-    schema: T.StructType | None = None,
+    schema: T.StructType | str | None = None,
     fmt: str = "parquet",
 ) -> DataFrame | None:
     """Read a table, or return ``None`` when its path does not exist.
@@ -100,9 +106,9 @@ def coerce_void_columns(df: DataFrame) -> DataFrame:
     cols = []
     for field in df.schema.fields:
         if isinstance(field.dataType, T.NullType):
-            cols.append(F.col(field.name).cast("string").alias(field.name))
+            cols.append(F.col(f"`{field.name}`").cast("string").alias(field.name))
         else:
-            cols.append(F.col(field.name))
+            cols.append(F.col(f"`{field.name}`"))
     return df.select(*cols)
 
 
@@ -133,6 +139,7 @@ def merge_insert_only(
     name: str,
     keys: list[str],
     fmt: str = "parquet",
+    widening: str | None = None,
 ) -> None:
     """Insert rows whose key is not stored yet; stored rows are never updated.
 
@@ -140,12 +147,14 @@ def merge_insert_only(
     rows are found with a left anti join against the stored keys only, so the stored table is
     read key-columns-only, and the result is appended. Running the same input again appends
     nothing. New columns are added to the table; a column that changed its type fails before
-    anything is written.
+    anything is written, unless its name begins with ``widening`` (see ``sources.evolving``).
     """
     df = coerce_void_columns(df)
+    if widening is not None and read_optional(df.sparkSession, root, name, fmt=fmt) is not None:
+        df = fitted(df, _as_stored(df.sparkSession, root, name, fmt).schema, widening)
     candidates = df.where(F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)))
     stored = read_optional(df.sparkSession, root, name, fmt=fmt)
     if stored is not None:
-        require_same_types(df, stored.schema, name)
+        require_same_types(df if widening is None else df.drop(*[c for c in df.columns if c.startswith(widening)]), stored.schema, name)
         candidates = candidates.join(stored.select(*keys), on=keys, how="left_anti")
     append_table(candidates, root, name, fmt)
