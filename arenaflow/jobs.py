@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenaflow.plans import analytics as AN
+from arenaflow.plans import compaction as CO
+from arenaflow.plans import daily as DU
 from arenaflow.plans import ingest as IN
 from arenaflow.plans import league as LG
 from arenaflow.plans import loads as LD
 from arenaflow.plans import match as MT
 from arenaflow.plans import models as ML
+from arenaflow.plans import monthly as MO
 from arenaflow.plans import matchup as MU
 from arenaflow.plans import quality as QA
 from arenaflow.plans import timeline as TL
@@ -336,6 +339,25 @@ def full_refresh(spark, root):
     return _refreshed(spark, root)[2]
 
 
+def daily_update(spark, root):
+    """Build all tables from the stored raw tables, then carry the landing tables through to them."""
+    silver, gold = fresh_dir(spark, "silver"), fresh_dir(spark, "gold")
+    LD.write_match_tables(details(spark, root), silver)
+    LD.write_timeline_tables(timelines(spark, root), silver)
+    LD.write_league_tables(spark, root, silver)
+    DU.update_matchups(spark, silver, gold)
+    return DU.daily_update(spark, root, fresh_dir(spark, "raw"), silver, gold, [root])
+
+
+def participant_monthly_load(spark, root):
+    return MO.participant_monthly_load(details(spark, root), fresh_dir(spark, "monthly"))
+
+
+def raw_store_compaction(spark, root):
+    raws = {name: raw for name, raw in _raws(spark, root).items() if name != "match_ids_raw"}
+    return CO.compact_raw_tables(raws, fresh_dir(spark, "compacted"))
+
+
 def layer_nonempty_check(spark, root):
     return LD.require_nonempty(LD.layer_check(_refreshed(spark, root)[2]))
 

@@ -127,22 +127,26 @@ def silver_league_load(spark: SparkSession, raw_root: str, silver_root: str) ->
     return row_counts(spark, silver_root, list(LEAGUE_TABLES))
 
 
-def _core_from_table(participants: DataFrame) -> DataFrame:
+def core_from_table(participants: DataFrame) -> DataFrame:
     cols = ["match_id", "participant_id", "team_id", "puuid", "champion_id", "champion_name", "team_position", "win",
             "kills", "deaths", "assists", "gold_earned", "total_damage_dealt_to_champions", "total_minions_killed",
             "vision_score"]
     return participants.select(*cols)
 
 
+def league_table(spark: SparkSession, silver_root: str) -> DataFrame:
+    """The stored ladder entries, or none if there is no such table."""
+    league = read_optional(spark, silver_root, "league_entries")
+    return spark.createDataFrame([], "puuid string, tier string") if league is None else league
+
+
 def matchup_tables(spark: SparkSession, silver_root: str) -> dict[str, DataFrame]:
     """The three matchup tables computed from the normalized tables."""
-    core = _core_from_table(read_table(spark, silver_root, "match_participants"))
+    core = core_from_table(read_table(spark, silver_root, "match_participants"))
     frames = read_table(spark, silver_root, "match_timeline_frames")
     pframes = read_table(spark, silver_root, "match_timeline_participant_frames")
     matches = read_table(spark, silver_root, "matches")
-    league = read_optional(spark, silver_root, "league_entries")
-    if league is None:
-        league = spark.createDataFrame([], "puuid string, tier string")
+    league = league_table(spark, silver_root)
     stats = MU.frame_stats_from_tables(pframes, frames)
     return {
         "matchup_detail": MU.matchup_detail_from(core),

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from arenaflow.functions.columns import guarded, json_bool, snake_case, snake_case_col, strict_cast
 from arenaflow.operators.documents import explode_map, first_per_key, string_struct, usable_documents
 from arenaflow.plans import fields as FL
-from arenaflow.sources.evolving import TEXTS, VOID, spelled
+from arenaflow.sources.evolving import TEXTS, VOID
 
 S = T.StringType()
 TYPES = {"string": S, "bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType()}
@@ -195,6 +195,13 @@ def objectives_from_docs(docs: DataFrame) -> DataFrame:
     )
 
 
+def core_with_challenges(docs: DataFrame, challenges: list[tuple[str, str, str]]) -> DataFrame:
+    """The rows of ``participant_core`` with challenge columns, for a table in which these may widen."""
+    rows = _participant_array(docs).withColumn("_c", F.from_json(F.col("p.challenges"), T.MapType(S, S)))
+    core = [strict_cast(F.col(f"p.{f}"), FL.participant_type(f)).alias(snake_case(f)) for f in FL.PARTICIPANT_CORE]
+    return rows.select("match_id", *core, *challenge_columns(F.col("_c"), challenges), challenge_spellings(F.col("_c"), challenges))
+
+
 # ---------------------------------------------------------------------------------------------
 # Dynamic challenge columns
 
@@ -324,9 +331,11 @@ def challenge_columns(texts: Column, challenges: list[tuple[str, str, str]]) ->
     return cols + [F.lit(None).cast("string").alias(f"{name}@{VOID}") for _, name, kind in challenges if kind == VOID]
 
 
-def challenge_spellings(texts: Column) -> Column:
-    """Texts of challenges that a typed column may spell otherwise, by column name."""
-    return F.transform_keys(spelled(texts), lambda key, _: F.concat(F.lit("challenges_"), snake_case_col(key))).alias(TEXTS)
+def challenge_spellings(texts: Column, challenges: list[tuple[str, str, str]]) -> Column:
+    """By column name, the texts of integers in columns of fractions: a double would spell them otherwise."""
+    fractions = [key for key, _, kind in challenges if kind == "double"]
+    integers = F.map_filter(texts, lambda key, text: key.isin(fractions) & text.rlike("^-?[0-9]+$"))
+    return F.transform_keys(integers, lambda key, _: F.concat(F.lit("challenges_"), snake_case_col(key))).alias(TEXTS)
 
 
 def normalize_participants(
@@ -365,7 +374,7 @@ def participants_from_docs(docs: DataFrame, challenges: list[tuple[str, str, str
     cols += challenge_columns(F.col("_c"), challenges)
     for src, name in FL.PARTICIPANT_JSON_OBJECTS.items():
         cols.append(F.col(f"p.{src}").alias(name))
-    return rows.select(*cols, *([challenge_spellings(F.col("_c"))] if evolving else []))
+    return rows.select(*cols, *([challenge_spellings(F.col("_c"), challenges)] if evolving else []))
 
 
 def match_flags(raw: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ here except the tier lookup includes ``match_id``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ INTERVAL_COLUMNS = ["match_id", "champion_a_id", "champion_a_name", "champion_b_
 INTERVAL_COLUMNS += [f"{s}_{x}" for s in FL.SNAPSHOT_STATS for x in ("a", "b")]
 
 GROUP_KEYS = ["champion_a_id", "champion_a_name", "champion_b_id", "champion_b_name", "lane", "interval_min", "patch", "tier"]
+FIRST_CHECKPOINT = min(FL.CHECKPOINT_MINUTES)
 MEAN_COLUMNS = (
     [f"{s}_a" for s in FL.MATCHUP_FINAL_STATS]
     + [f"{s}_b" for s in FL.MATCHUP_FINAL_STATS]
@@ -134,9 +137,13 @@ def _interval_rows(pairs: DataFrame, snapshots: DataFrame, probe: DataFrame) ->
     return with_a.join(snap("b"), on=["match_id", "participant_b_id", "interval_min"], how="left")
 
 
-def interval_rows_from(core: DataFrame, frame_stats: DataFrame) -> DataFrame:
-    """Checkpoint rows of every pair, with final stats, ``win_a`` and both snapshots."""
-    return _interval_rows(pair_lanes(core), checkpoint_snapshots_from(frame_stats), frame_stats)
+def interval_rows_from(core: DataFrame, frame_stats: DataFrame, probe: DataFrame | None = None) -> DataFrame:
+    """Checkpoint rows of every pair, with final stats, ``win_a`` and both snapshots.
+
+    Without any timeline a pair has a single row without a checkpoint. If the inputs are only a part of all
+    matches, ``probe`` (rows of all timelines) tells whether there are any.
+    """
+    return _interval_rows(pair_lanes(core), checkpoint_snapshots_from(frame_stats), frame_stats if probe is None else probe)
 
 
 def matchup_intervals_from(core: DataFrame, frame_stats: DataFrame) -> DataFrame:
@@ -195,6 +202,31 @@ def aggregate_matchups(rows: DataFrame, min_sample_size: int = 1) -> DataFrame:
     return out.select(*AGGREGATE_COLUMNS)
 
 
+def matchup_sums(rows: DataFrame, sign: int = 1) -> DataFrame:
+    """What the means of ``aggregate_matchups`` are made of: a sum and a count of each column per group.
+
+    Unlike means, these can be added up and, with ``sign`` -1, taken away again.
+    """
+    values = {**{c: F.col(c) for c in MEAN_COLUMNS}, "win_a": F.col("win_a").cast("int")}
+    aggs = [F.coalesce(F.sum(v.cast("bigint")), F.lit(0)) for v in values.values()] + [F.count(v) for v in values.values()]
+    names = [f"sum_{c}" for c in values] + [f"n_{c}" for c in values]
+    aggs, names = [*aggs, F.count(F.lit(1))], [*names, "sample_size"]
+    return rows.groupBy(*GROUP_KEYS).agg(*[(F.lit(sign) * a).cast("bigint").alias(n) for a, n in zip(aggs, names)])
+
+
+def added_sums(parts: list[DataFrame]) -> DataFrame:
+    """The total of several ``matchup_sums``; groups without any row left are gone."""
+    every = reduce(DataFrame.unionByName, parts)
+    totals = every.groupBy(*GROUP_KEYS).agg(*[F.sum(c).alias(c) for c in every.columns if c not in GROUP_KEYS])
+    return totals.where(F.col("sample_size") > 0)
+
+
+def means_of_sums(sums: DataFrame) -> DataFrame:
+    """The rows of ``aggregate_matchups`` from ``matchup_sums``."""
+    mean = lambda c: F.when(F.col(f"n_{c}") > 0, F.col(f"sum_{c}").cast("double") / F.col(f"n_{c}"))
+    return sums.select(*GROUP_KEYS, *[mean(c).alias(f"avg_{c}") for c in MEAN_COLUMNS], mean("win_a").alias("win_rate_a"), "sample_size")
+
+
 def matchup_aggregates_from(
     core: DataFrame, frame_stats: DataFrame, matches: DataFrame, league_entries: DataFrame, min_sample_size: int = 1
 ) -> DataFrame:

@@ -2,26 +2,22 @@
 
 A table keeps the values of such a column under the type they came with: under the column's own
 name at first, and beside it as ``<name>@<type>`` once values of another type arrive. A load that has no
-value for a new column stores it as ``<name>@void``. Reading puts the parts together under the narrowest type that
-holds them all. The map ``@texts`` keeps the spelling of numbers and lists that would change on
-the way through their type, in case the column becomes a text later.
+value for a new column stores it as ``<name>@void``. Reading puts the parts together under the
+narrowest type that holds them all. The map ``@texts`` keeps the text of values that their type
+spells otherwise (``3`` among fractions), in case the column becomes a text later.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TEXTS = "@texts"
 VOID = "void"
 
-# Numbers and lists of integers that read the same after a cast to their type and back.
-_UNCHANGED = r"^(-?[1-9][0-9]{0,17}|0|-?(?=[0-9.]{3,15}$)([1-9][0-9]{0,5}\.([0-9]*[1-9]|0)|0\.[1-9][0-9]{0,12}|0\.[1-9][0-9]*[1-9])|\[(-?[1-9][0-9]{0,17}|0)?(,(-?[1-9][0-9]{0,17}|0))*\])$"
-
-
 def widened(first: str, second: str) -> str:
     """The narrowest type that holds the values of both: bigint, double, array<bigint> or string."""
     if first == second or second == VOID:
@@ -31,11 +27,6 @@ def widened(first: str, second: str) -> str:
     return "double" if {first, second} == {"bigint", "double"} else "string"
 
 
-def spelled(texts: Column) -> Column:
-    """Of a map from column names to the texts of their values, those to keep in ``@texts``."""
-    return F.map_filter(texts, lambda _, text: ~text.rlike(_UNCHANGED))
-
-
 def _parts(schema: T.StructType) -> dict[str, list[T.StructField]]:
     parts: dict[str, list[T.StructField]] = {}
     for field in schema.fields:

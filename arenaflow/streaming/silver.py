@@ -2,8 +2,8 @@
 
 A run takes all files that arrived since the last one as one micro-batch and loads it in slices:
 in order of ``ingested_at``, each of a bounded number of documents, so that the earliest copy of a
-document is stored first wherever it lies. Slices are merged insert-only, and the checkpoint
-records consumed files: a stopped run repeats its micro-batch and inserts nothing twice.
+document is stored first wherever it lies. A document that is stored already is skipped as a whole, and
+the checkpoint records consumed files: a stopped run repeats its micro-batch and inserts nothing twice.
 """
 
 from __future__ import annotations
@@ -54,9 +54,11 @@ def time_slices(batch: DataFrame, documents: int) -> list[DataFrame]:
     return slices
 
 
-def _run(
-    spark: SparkSession, raw_root: str, raw_name: str, checkpoint: str, load: Callable[[DataFrame], None], slice_documents: int
+def stream_documents(
+    spark: SparkSession, raw_root: str, raw_name: str, checkpoint: str, load: Callable[[DataFrame], None], slice_documents: int = SLICE_DOCUMENTS
 ) -> None:
+    """Hand the rows of all raw files that ``checkpoint`` does not know yet to ``load``, in slices by time."""
+
     def load_batch(batch: DataFrame, _epoch: int) -> None:
         for part in time_slices(batch, slice_documents):
             load(part)
@@ -75,7 +77,7 @@ def silver_match_stream(
     spark: SparkSession, raw_root: str, silver_root: str, checkpoint: str, slice_documents: int = SLICE_DOCUMENTS
 ) -> DataFrame:
     """Stream ``match_details_raw`` into the five match tables; report final row counts."""
-    _run(spark, raw_root, "match_details_raw", checkpoint, partial(LD.write_match_tables, silver_root=silver_root), slice_documents)
+    stream_documents(spark, raw_root, "match_details_raw", checkpoint, partial(LD.write_match_tables, silver_root=silver_root), slice_documents)
     return LD.row_counts(spark, silver_root, list(LD.MATCH_TABLES))
 
 
@@ -83,7 +85,7 @@ def silver_timeline_stream(
     spark: SparkSession, raw_root: str, silver_root: str, checkpoint: str, slice_documents: int = SLICE_DOCUMENTS
 ) -> DataFrame:
     """Stream ``match_timelines_raw`` into the three timeline tables; report final row counts."""
-    _run(spark, raw_root, "match_timelines_raw", checkpoint, partial(LD.write_timeline_tables, silver_root=silver_root), slice_documents)
+    stream_documents(spark, raw_root, "match_timelines_raw", checkpoint, partial(LD.write_timeline_tables, silver_root=silver_root), slice_documents)
     return LD.row_counts(spark, silver_root, list(LD.TIMELINE_TABLES))
 
 
@@ -93,5 +95,5 @@ def silver_league_stream(
     """Stream the three player raw tables into their normalized tables; report final row counts."""
     for name, (raw_name, _, _) in PLAYER_TABLES.items():
         load = partial(LD.write_player_table, silver_root=silver_root, name=name)
-        _run(spark, raw_root, raw_name, checkpoint, load, slice_documents)
+        stream_documents(spark, raw_root, raw_name, checkpoint, load, slice_documents)
     return LD.row_counts(spark, silver_root, list(LD.LEAGUE_TABLES))
