@@ -150,8 +150,9 @@ def _counted(batches: Iterator[pa.RecordBatch], most: int, proposed: np.ndarray,
             parts.append((hashes, ~known[at[first]] & (k < most), n))
             held += len(hashes)
         if held > MERGED:
-            yield _merged(parts)
-            parts, held = [], 0
+            merged, parts, held = _merged(parts), [], 0
+            for at in range(0, len(merged), 1 << 16):  # in small pieces, as Spark copies each as a whole
+                yield merged.slice(at, 1 << 16)
     if parts:
         yield _merged(parts)
 

@@ -165,18 +165,19 @@ def fit(documents: DataFrame, labels: DataFrame, per_class: int = 2500, longest:
     their id; texts of more than ``longest`` words take no part in training. Every fifth of the
     sample is kept for calibration: the score is shifted so that 0.5 is the best threshold over all
     languages, and each language with enough rows gets a threshold of its own. Labels other than 0
-    and 1 are ignored. With fewer than two classes, no text is toxic.
+    and 1 are ignored. If the sample has fewer than two classes, no text is toxic; so it is for empty tables
+    and for labels of other documents.
     """
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
     sizes = {r.toxic: r.n for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    if len(sizes) < 2:
-        return Model(np.zeros((1 << HASH_BITS, 1), np.float32), [np.zeros((w, 1), np.float32) for w in WIDTHS], np.zeros(3, np.float32), np.zeros(3, np.float32), -5.0, {None: 0.5})
     picked = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for c in (0, 1)]
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
     sample = texts.join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")  # 2 * per_class short rows
     rows = sample.mapInArrow(lambda b: _rows(b, longest), "doc_id long, lang string, toxic int, words array<int>").toArrow().sort_by("doc_id")
     words = [np.asarray(w.values, np.int32) for w in rows.column("words")]
     toxic, langs = rows.column("toxic").to_numpy().astype(float), np.array(rows.column("lang").to_pylist(), object)
+    if len(np.unique(toxic)) < 2:
+        return Model(np.zeros((1 << HASH_BITS, 1), np.float32), [np.zeros((w, 1), np.float32) for w in WIDTHS], np.zeros(3, np.float32), np.zeros(3, np.float32), -5.0, {None: 0.5})
     held = np.arange(len(words)) % 5 == 0
     model = train([w for w, h in zip(words, held) if not h], toxic[~held])
     score = scores(model, np.concatenate([w for w, h in zip(words, held) if h] or [np.empty(0, np.int32)]), np.r_[0, np.cumsum([len(w) for w, h in zip(words, held) if h])].astype(int))

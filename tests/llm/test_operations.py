@@ -179,6 +179,18 @@ def test_clusters_are_the_article_of_a_page_without_one():
     assert html_text.main_text(f"<body><article>{story}</article>{comments}</body>") == "\n\n".join(STORY)
 
 
+def test_text_of_an_article_is_never_lost():
+    """The pages are made up for the test."""
+    story = "".join(f"<p>{x}</p>" for x in STORY)
+    talk = "<div>" + "".join(f"<p>Reader {i} says a lot about many other things, at length and with great patience.</p>" for i in range(40)) + "</div>"
+    assert html_text.main_text(f"<body><article><h1>Title</h1><p>Short news.</p></article>{talk}</body>") == "Title\n\nShort news."
+    short = [f"Yes {i}." for i in range(6)]
+    parts = "".join(f"<p>{x}</p>" for x in short)
+    assert html_text.main_text(f"<body><div>{LINKS}</div><div>{story}{parts}{story}</div></body>") == "\n\n".join([*STORY, *short, *STORY])
+    study = '<div class="search-results-study"><p>What the study found.</p></div>'
+    assert html_text.main_text(f"<body><article>{story}{study}</article></body>") == "\n\n".join([*STORY, "What the study found."])
+
+
 def test_neighbours_reach_most_of_the_nearest(spark):
     rng = np.random.default_rng(1)
     x = rng.standard_normal((3000, 16))
@@ -312,6 +324,8 @@ def test_quality_is_learned_without_labels(spark):
 
 def test_empty_tables_give_empty_results(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
+    others = spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, toxic int")
+    assert toxicity.score_documents(empty, toxicity.fit(empty, others)).collect() == []
     results = [
         near_duplicates.near_duplicates(spark, empty), repeats.without_repeats(spark, empty), packing.pack_documents(spark, empty), token_counts.count_tokens(empty),
         sharding.shard_documents(spark, empty), quality.score_documents(empty, quality.fit(empty)), toxicity.score_documents(empty, toxicity.fit(empty, labels)),
