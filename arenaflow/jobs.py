@@ -26,7 +26,7 @@ from arenaflow.plans import quality as QA
 from arenaflow.plans import timeline as TL
 from arenaflow.session import fresh_dir
 from arenaflow.sources import export as EX
-from arenaflow.sources.store import RAW_KEYS, raw_schema, read_table, stream_path
+from arenaflow.sources.store import RAW_KEYS, overwrite_table, raw_schema, read_table, stream_path
 from arenaflow.streaming import responses as RS
 from arenaflow.streaming import silver as SS
 
@@ -398,8 +398,7 @@ def gold_reconciliation(spark, root):
     det = details(spark, root)
     core = MT.participant_core(det)
     matches = MT.normalize_matches(det)
-    modal = MU.match_modal_tier_from(core, LG.normalize_league_entries(league(spark, root)))
-    detail = MU.with_patch_and_tier(MU.matchup_detail_from(core), matches, modal)
+    detail = QA.labelled_again(MU.matchup_detail_from(core), core, matches, LG.normalize_league_entries(league(spark, root)))
     return QA.gold_reconciliation(detail, MU.matchup_aggregates(det, timelines(spark, root), league(spark, root)))
 
 
@@ -426,9 +425,13 @@ def gold_serving_layout(spark, root):
 
 
 def gold_csv_export(spark, root):
-    """Write the three matchup tables as CSV and return them read back from the files."""
+    """Write the three matchup tables as CSV and count the rows read back from the files.
+
+    Fails before anything is written if a table violates a constraint.
+    """
     out = fresh_dir(spark, "csv")
     tables = _gold_tables(spark, root)
+    QA.block_on_violations(QA.gold_constraint_check(tables)).collect()  # one row for each check
     parts = []
     for name, df in tables.items():
         EX.write_csv(df, f"{out}/{name}")
@@ -438,14 +441,13 @@ def gold_csv_export(spark, root):
 
 
 def export_parity_check(spark, root):
-    """Copy the matchup tables through the CSV export and compare each copy with its source."""
+    """Copy the matchup tables and compare each copy, read by its own schema, with its source."""
     out = fresh_dir(spark, "copy")
     tables = _gold_tables(spark, root)
     parts = []
     for name, df in tables.items():
-        EX.write_csv(df, f"{out}/{name}")
-        copy = EX.read_csv(spark, f"{out}/{name}", df.schema)
-        parts.append(QA.export_parity(name, df, copy))
+        overwrite_table(df, out, name)
+        parts.append(QA.export_parity(name, df, read_table(spark, out, name)))
     return QA.union_all(parts)
 
 

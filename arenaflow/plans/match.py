@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from arenaflow.functions.columns import guarded, json_bool, snake_case, snake_case_col, strict_cast
 from arenaflow.operators.documents import explode_map, first_per_key, string_struct, usable_documents
 from arenaflow.plans import fields as FL
+from arenaflow.session import written
 from arenaflow.sources.evolving import TEXTS, VOID
 
 S = T.StringType()
@@ -292,10 +293,6 @@ def checked_challenge_discovery(raw: DataFrame) -> DataFrame:
     return found.withColumn("column_name", guarded(F.col("column_name"), clash == 1, message))
 
 
-def challenge_schema(raw: DataFrame) -> list[tuple[str, str, str]]:
-    return challenge_schema_from(discover_challenges(raw))
-
-
 def challenge_schema_from(found: DataFrame, void: bool = False) -> list[tuple[str, str, str]]:
     """Discovered ``(key, column_name, type)`` triples, sorted by key; fails on a column clash.
 
@@ -345,11 +342,14 @@ def normalize_participants(
     the perks, missions and behaviour objects as JSON text.
 
     ``challenges`` is the declared challenge schema; when omitted it is discovered over the
-    whole input first (an extra aggregation pass), which streaming callers must avoid.
+    whole input first, which streaming callers must avoid. The documents are parsed once and stored
+    in the shared folder for both.
     """
+    docs = match_documents(raw, full_detail_schema())
     if challenges is None:
-        challenges = challenge_schema(raw)
-    return participants_from_docs(match_documents(raw, full_detail_schema()), challenges)
+        docs = written(docs, "parsed-matches")
+        challenges = challenge_schema_from(discover_challenges_from(challenge_values_from_docs(docs)))
+    return participants_from_docs(docs, challenges)
 
 
 def full_detail_schema() -> T.StructType:

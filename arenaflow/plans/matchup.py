@@ -28,6 +28,7 @@ INTERVAL_COLUMNS = ["match_id", "champion_a_id", "champion_a_name", "champion_b_
 INTERVAL_COLUMNS += [f"{s}_{x}" for s in FL.SNAPSHOT_STATS for x in ("a", "b")]
 
 GROUP_KEYS = ["champion_a_id", "champion_a_name", "champion_b_id", "champion_b_name", "lane", "interval_min", "patch", "tier"]
+PLAYER_PARTS = 16
 FIRST_CHECKPOINT = min(FL.CHECKPOINT_MINUTES)
 MEAN_COLUMNS = (
     [f"{s}_a" for s in FL.MATCHUP_FINAL_STATS]
@@ -160,12 +161,15 @@ def match_patches_from(matches: DataFrame) -> DataFrame:
 def participant_tiers_from(core: DataFrame, league_entries: DataFrame) -> DataFrame:
     """Each participant with the ranked tier of its puuid, ``UNKNOWN`` when there is none.
 
-    This is the one join not keyed by match: a player in a large share of matches makes one
-    puuid hot, which adaptive execution splits (skew join) or broadcasts when the ladder is
-    small at run time.
+    This is the one join not keyed by match. A player may take part in a large share of all matches,
+    so the matches of each player are dealt into ``PLAYER_PARTS`` parts, and the ladder, which is
+    short next to the participants, goes to all of them. Participants without a puuid are spread by match.
     """
-    tiers = league_entries.select("puuid", F.col("tier").alias("_tier"))
-    joined = core.select("match_id", "participant_id", "puuid").join(tiers, on="puuid", how="left")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(PLAYER_PARTS - 1)))
+    tiers = league_entries.select(F.col("puuid").alias("_player"), F.col("tier").alias("_tier"), parts.alias("_part"))
+    part = F.when(F.col("puuid").isNull(), -1).otherwise(F.pmod(F.hash("match_id"), F.lit(PLAYER_PARTS)))
+    players = core.select("match_id", "participant_id", "puuid", F.coalesce("puuid", "match_id").alias("_player"), part.alias("_part"))
+    joined = players.join(tiers, on=["_player", "_part"], how="left")
     return joined.select("match_id", "participant_id", "puuid", label_or_unknown(F.col("_tier")).alias("tier"))
 
 

@@ -175,6 +175,20 @@ def block_on_violations(checks: DataFrame) -> DataFrame:
     return checks.withColumn("violations", guarded(F.col("violations"), F.col("violations") == 0, message))
 
 
+def labelled_again(detail: DataFrame, core: DataFrame, matches: DataFrame, league: DataFrame) -> DataFrame:
+    """Detail rows with the patch and tier of their match, worked out apart from the code that builds the aggregates.
+
+    The patch comes from a pattern over the version; the tier from the list of a match's tiers, of which
+    there are no more than participants.
+    """
+    ranked = core.select("match_id", "puuid").join(league.select("puuid", "tier"), "puuid", "left").na.fill("UNKNOWN", ["tier"])
+    tiers = ranked.groupBy("match_id").agg(F.collect_list("tier").alias("tiers"))
+    votes = F.expr("transform(array_distinct(tiers), t -> struct(-size(filter(tiers, x -> x = t)) as fewest, t as tier))")
+    tiers = tiers.select("match_id", F.array_min(votes)["tier"].alias("tier"))
+    patches = matches.select("match_id", F.regexp_extract("game_version", r"^[^.]*(\.[^.]*)?", 0).alias("patch"))
+    return detail.join(tiers, "match_id", "left").join(patches, "match_id", "left").na.fill("UNKNOWN", ["tier", "patch"])
+
+
 RECON_KEYS = ["champion_a_id", "champion_a_name", "champion_b_id", "champion_b_name", "lane", "patch", "tier"]
 
 
