@@ -281,7 +281,7 @@ def test_pipeline_handles_null_and_repeated_ids(spark, workdir):
     rows += [(None, with_change(rng, long)), (None, with_change(rng, long)), (40, long), (30, with_change(rng, long))]  # near copies, of which 30 stays
     rows += [(None, f"{prose(rng, 60)} {item} {prose(rng, 60)}"), (None, prose(rng, 90)), (5, prose(rng, 90)), (50, None), (None, "")]
     schema = "doc_id long, text string, lang string"
-    docs = spark.createDataFrame([(i, t, "en") for i, t in rows] * 2, schema)  # a table loaded twice
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows] * 2, schema).withColumn("_row_key", F.lit(1))  # a table loaded twice
     docs.write.parquet(f"{workdir}/documents.parquet")
     spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{workdir}/benchmark.parquet")
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{workdir}/labels.parquet")
