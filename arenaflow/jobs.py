@@ -19,10 +19,12 @@ from arenaflow.plans import ingest as IN
 from arenaflow.plans import league as LG
 from arenaflow.plans import loads as LD
 from arenaflow.plans import match as MT
+from arenaflow.plans import match_state as MS
 from arenaflow.plans import models as ML
 from arenaflow.plans import monthly as MO
 from arenaflow.plans import matchup as MU
 from arenaflow.plans import quality as QA
+from arenaflow.plans import standings as ST
 from arenaflow.plans import timeline as TL
 from arenaflow.session import fresh_dir
 from arenaflow.sources import export as EX
@@ -241,6 +243,14 @@ def team_fights(spark, root):
     return AN.team_fights(timelines(spark, root), details(spark, root))
 
 
+def match_state_timeline(spark, root):
+    return MS.match_state_timeline(timelines(spark, root), details(spark, root))
+
+
+def item_build_patterns(spark, root):
+    return AN.item_build_patterns(details(spark, root))
+
+
 # Ingestion -----------------------------------------------------------------------------------
 
 
@@ -260,6 +270,10 @@ def known_players(spark, root):
     return IN.known_players(spark, _raw(spark, root, "league_pages"), root)
 
 
+def player_standing_history(spark, root):
+    return ST.update_standing_history(spark, league(spark, root), _raw(spark, root, "league_pages"), fresh_dir(spark, "standings"))
+
+
 def player_response_ingest(spark, root):
     responses = _raw(spark, root, "api_responses")
     return IN.ingest_responses(spark, responses, fresh_dir(spark, "raw"), IN.PLAYER_TARGETS, [root])

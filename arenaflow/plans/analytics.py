@@ -16,6 +16,7 @@ from arenaflow.operators.documents import first_per_key, is_text_list
 from arenaflow.plans import fields as FL
 from arenaflow.plans.league import normalize_accounts, normalize_league_entries, normalize_summoners
 from arenaflow.plans.match import (
+    final_items,
     match_flags,
     normalize_matches,
     normalize_team_bans,
@@ -25,6 +26,7 @@ from arenaflow.plans.match import (
 )
 from arenaflow.plans.matchup import checkpoint_snapshots, frame_stats_from_raw, interval_rows_from
 from arenaflow.plans.timeline import events_with, normalize_timeline_events, participant_frame_rows
+from arenaflow.session import written
 
 S = T.StringType()
 
@@ -473,3 +475,30 @@ def team_fights(timelines_raw: DataFrame, details_raw: DataFrame) -> DataFrame:
         F.count_if(F.col("team_id") == FL.SIDE_A_TEAM).cast("bigint").alias("losses_100"),
         F.count_if(F.col("team_id") == FL.SIDE_B_TEAM).cast("bigint").alias("losses_200"),
     )
+
+
+def item_build_patterns(details_raw: DataFrame, least_share: int = 20, least_players: int = 2) -> DataFrame:
+    """Sets of two or more items that players of a champion often end a match with, and how often they win.
+
+    Listed are builds of at least ``least_players`` participants and one in ``least_share`` of the
+    champion's. No build is more frequent than its rarest item, so rare items go first, and players
+    with the same items left are counted together before their builds are spelled out.
+    """
+    ends = final_items(details_raw).where(F.col("champion_id").isNotNull())
+    counts = [F.count(F.lit(1)).alias("players"), F.count_if("win").alias("wins"), F.count("win").alias("decided")]
+    ends = written(ends.groupBy("champion_id", "items").agg(*counts), "final-items")
+    often = (F.col("players") >= least_players) & (F.col("players") * least_share >= F.col("total"))
+    totals = ends.groupBy("champion_id").agg(F.sum("players").alias("total"))
+    single = ends.select("champion_id", F.explode("items").alias("item"), "players").groupBy("champion_id", "item").agg(F.sum("players").alias("players"))
+    # at most 7 * least_share items of a champion are frequent
+    frequent = single.join(totals, on="champion_id").where(often).groupBy("champion_id", "total").agg(F.collect_list("item").alias("frequent"))
+    left = ends.join(frequent, on="champion_id").withColumn("items", F.filter("items", lambda item: F.array_contains("frequent", item)))
+    left = left.where(F.size("items") > 1).groupBy("champion_id", "total", "items").agg(*[F.sum(c).alias(c) for c in ("players", "wins", "decided")])
+    # bit i of a number tells whether a build has the i-th item
+    numbers = F.filter(F.sequence(F.lit(1), F.pow(F.lit(2), F.size("items")).cast("int") - 1), lambda n: F.bit_count(n) > 1)
+    build = F.filter("items", lambda item, i: F.getbit(F.col("number"), i) == 1)
+    builds = left.withColumn("number", F.explode(numbers)).withColumn("build", F.array_join(build.cast("array<string>"), "-"))
+    summed = builds.groupBy("champion_id", "build").agg(F.first("total").alias("total"), *[F.sum(c).alias(c) for c in ("players", "wins", "decided")])
+    return summed.where(often).select(
+        "champion_id", F.col("build").alias("items"), "players", rate(F.col("players"), F.col("total")).alias("share"), rate(F.col("wins"), F.col("decided")).alias("win_rate")
+    )

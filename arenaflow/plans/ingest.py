@@ -141,11 +141,12 @@ def store_rejected_responses(responses: DataFrame, root: str) -> None:
 LADDER = ["region", "queue", "tier", "division"]
 
 
-def ladder_entries(pages: DataFrame) -> DataFrame:
+def ladder_entries(pages: DataFrame, every_fetch: bool = False) -> DataFrame:
     """Entries of the kept ladder pages: ``puuid, entry, fetched_at, position`` and the ladder.
 
     Only status-200 fetches count and, for each page, its latest such fetch. Pages numbered at
-    or after a ladder's first empty page are ignored.
+    or after a ladder's first empty page are ignored. ``every_fetch`` adds the entries of earlier
+    fetches; where a ladder ends still goes by the latest ones.
     """
     ok = pages.where(F.col("status_code") == 200)
     latest = first_per_key(ok, LADDER + ["page"], [F.col("fetched_at").desc(), F.col("body")])
@@ -155,7 +156,8 @@ def ladder_entries(pages: DataFrame) -> DataFrame:
         "_empty", F.col("_is_array") & (F.size(entries) == 0)
     )
     first_empty = latest.where(F.col("_empty")).groupBy(*LADDER).agg(F.min("page").alias("_stop"))
-    kept = latest.where(F.col("_is_array")).join(first_empty, on=LADDER, how="left").where(
+    fetches = ok.withColumn("_is_array", is_array) if every_fetch else latest
+    kept = fetches.where(F.col("_is_array")).join(first_empty, on=LADDER, how="left").where(
         F.col("_stop").isNull() | (F.col("page") < F.col("_stop"))
     )
     rows = kept.select(*LADDER, "page", "fetched_at", F.posexplode(entries).alias("position", "entry"))

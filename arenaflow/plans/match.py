@@ -387,3 +387,30 @@ def match_flags(raw: DataFrame) -> DataFrame:
         F.exists(arr, lambda p: json_bool(p["gameEndedInSurrender"]) == F.lit(True)).alias("surrender"),
         F.exists(arr, lambda p: json_bool(p["gameEndedInEarlySurrender"]) == F.lit(True)).alias("early_surrender"),
     )
+
+
+def match_sides(raw: DataFrame) -> DataFrame:
+    """Per match: the participant ids of either team as ``members_100`` and ``members_200``, and ``won_100``."""
+    docs = match_documents(raw, detail_schema(participant_fields=["participantId", "teamId"], teams=True))
+    players = _first_by(F.col("doc.info.participants"), lambda p: p["participantId"])
+    teams = _first_by(F.col("doc.info.teams"), lambda t: t["teamId"])
+
+    def members(team: int) -> Column:
+        own = F.filter(players, lambda p: p["teamId"].cast("bigint") == team)
+        return F.transform(own, lambda p: p["participantId"].cast("bigint")).alias(f"members_{team}")
+
+    first = F.get(F.filter(teams, lambda t: t["teamId"].cast("bigint") == FL.SIDE_A_TEAM), F.lit(0))
+    return docs.select("match_id", members(FL.SIDE_A_TEAM), members(FL.SIDE_B_TEAM), first["win"].cast("boolean").alias("won_100"))
+
+
+ITEM_SLOTS = [f"item{i}" for i in range(7)]
+
+
+def final_items(raw: DataFrame) -> DataFrame:
+    """Each participant's champion, outcome and distinct items at the end of the match, in ascending order."""
+    docs = match_documents(raw, detail_schema(participant_fields=["participantId", "championId", "win", *ITEM_SLOTS]))
+    slots = F.array(*[F.col(f"p.{slot}").cast("bigint") for slot in ITEM_SLOTS])
+    items = F.array_sort(F.array_distinct(F.filter(slots, lambda item: item != 0)))  # 0 is an empty slot
+    return _participant_array(docs).select(
+        "match_id", F.col("p.championId").cast("bigint").alias("champion_id"), json_bool(F.col("p.win")).alias("win"), items.alias("items")
+    )
