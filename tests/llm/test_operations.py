@@ -256,6 +256,58 @@ def test_leaks_are_found_with_many_items(spark):
     assert leaks_of(spark, docs, items) == {(i, i) for i in range(400)}
 
 
+def test_paraphrases_are_found_by_the_surroundings_of_their_words(spark, monkeypatch):
+    """Two made-up words stand for each of a topic's ideas, and the paraphrases take the other one."""
+    rng = random.Random(13)
+    common = [word(rng) + "q" for _ in range(60)]
+    topics = [[(word(rng) + f"a{t}x{i}", word(rng) + f"b{t}x{i}") for i in range(30)] for t in range(30)]
+    other = {a: b for topic in topics for pair in topic for a, b in (pair, pair[::-1])}
+
+    def written_about(topic, n):
+        return [rng.choice(common) if rng.random() < 0.5 else rng.choice(rng.choice(topic)) for _ in range(n)]
+
+    items = [written_about(rng.choice(topics), rng.randint(20, 60)) for _ in range(150)]
+    docs = [" ".join(w for _ in range(4) for w in written_about(rng.choice(topics), 50)) for _ in range(1500)]
+    want = set()
+    for i, item in enumerate(items):
+        answer = len(item) - max(3, len(item) // 5)
+        changed = [other[w] if n < answer and w in other and rng.random() < 0.8 else w for n, w in enumerate(item)]
+        one, two = decontamination.read_items([(0, " ".join(item)), (1, " ".join(changed))]).words
+        if decontamination.judged(one, two)[0]:
+            want.add((len(docs), i))
+        docs.append(" ".join(written_about(rng.choice(topics), 80) + changed + written_about(rng.choice(topics), 80)))
+    texts = [" ".join(item) for item in items]
+    assert len(want) > 100 and len(leaks_of(spark, docs, texts) & want) >= 0.9 * len(want)
+    found = decontamination.latent_space
+
+    def without_corpus(*args):
+        space = found(*args)
+        space.basis[:] = 0
+        return space
+
+    monkeypatch.setattr(decontamination, "latent_space", without_corpus)
+    assert len(leaks_of(spark, docs, texts) & want) < 0.8 * len(want)
+
+
+def test_ten_thousand_items_take_two_passes(spark, monkeypatch):
+    rng = random.Random(14)
+    items = [" ".join(f"w{rng.randrange(9999)}" for _ in range(25)) for _ in range(9000)]
+    spaces, latent_space = [], decontamination.latent_space  # one pass builds the space, one searches in it
+    monkeypatch.setattr(decontamination, "latent_space", lambda *a: spaces.append(1) or latent_space(*a))
+    docs = [f"{prose(rng, 40)} {items[i]} {prose(rng, 40)}" for i in range(0, 9000, 300)]
+    assert leaks_of(spark, docs, items) == {(d, 300 * d) for d in range(30)}
+    assert len(spaces) == 1
+
+
+def test_sums_of_groups():
+    rng = np.random.default_rng(3)
+    table = np.r_[rng.standard_normal((50, 3)), np.zeros((1, 3))]
+    counts = np.array([1, 0, 4, 5, 70, 1, 0])
+    index = rng.integers(0, 50, counts.sum())
+    want = [table[part].sum(0) for part in np.split(index, np.cumsum(counts)[:-1])]
+    assert np.allclose(decontamination.grouped_sums(table, index, counts), want)
+
+
 def test_widely_spread_and_long_items_are_found(spark):
     rng = random.Random(11)
     items = [prose(rng, n) for n in (30, 1000, 3, 12)]
