@@ -219,24 +219,30 @@ def judged(item: np.ndarray, text: np.ndarray) -> tuple[bool, float, bool]:
     return leaked, share, answer
 
 
-def copies(hashes: np.ndarray, first: np.ndarray, items: list[np.ndarray]) -> Iterator[tuple[int, int]]:
-    """Each text and item where the text holds the item's words one after another."""
-    begins = np.zeros(1 << HASH_BITS, bool)
-    heads = np.array([words[0] for words in items], np.uint64)
-    begins[_rows(heads)] = True
-    places = np.flatnonzero(begins[_rows(hashes)])
+def copies(hashes: np.ndarray, first: np.ndarray, items: list[np.ndarray], idf: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Each text and item where the text holds the item's words one after another, looked up by the rarest of them."""
+    offsets = [int(idf[_rows(words)].argmax()) for words in items]
+    rarest = np.array([words[at] for words, at in zip(items, offsets)], np.uint64)
+    asked = np.zeros(1 << HASH_BITS, bool)
+    asked[_rows(rarest)] = True
+    places = np.flatnonzero(asked[_rows(hashes)])
     places = places[np.argsort(hashes[places], kind="stable")]
-    words_there = hashes[places]
-    ranges = zip(np.searchsorted(words_there, heads).tolist(), np.searchsorted(words_there, heads, "right").tolist())
-    for i, (words, (a, b)) in enumerate(zip(items, ranges)):
-        at = places[a:b]
-        at = at[at + len(words) <= first[np.searchsorted(first, at, "right")]]
-        for n, word in enumerate(words[1:].tolist(), 1):
+    there = hashes[places]
+    text = np.searchsorted(first, places, "right") - 1
+    ranges = zip(np.searchsorted(there, rarest).tolist(), np.searchsorted(there, rarest, "right").tolist())
+    for i, (words, offset, (a, b)) in enumerate(zip(items, offsets, ranges)):
+        if a == b:
+            continue
+        at, owner = places[a:b] - offset, text[a:b]
+        fits = (at >= first[owner]) & (at + len(words) <= first[owner + 1])
+        at, owner = at[fits], owner[fits]
+        for n, word in enumerate(words.tolist()):
             if not len(at):
                 break
-            at = at[hashes[at + n] == word]
-        for text in np.unique(np.searchsorted(first, at, "right") - 1).tolist():
-            yield text, i
+            same = hashes[at + n] == word
+            at, owner = at[same], owner[same]
+        for t in np.unique(owner).tolist():
+            yield t, i
 
 
 def window_sizes(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -359,6 +365,7 @@ def _by_meaning(
 
 def _search(batches: Iterator[pa.RecordBatch], items: Items, space: Latent) -> Iterator[pa.RecordBatch]:
     blocks = blocks_of(items, space)
+    endings = [answer_of(words) for words in items.words]
     for part in slices(batches, limit=1 << 20):
         hashes, first = word_hashes(*flat(part.column("text")), LETTERS)
         rows = _rows(hashes)
@@ -368,8 +375,9 @@ def _search(batches: Iterator[pa.RecordBatch], items: Items, space: Latent) -> I
         sizes = np.full(int(stretches.sum()), STEP)
         sizes[(np.cumsum(stretches) - 1)[lengths > 0]] -= (stretches * STEP - lengths)[lengths > 0]
         places = grouped_sums(space.basis, _latent_rows(hashes), sizes)
-        answers = set(copies(hashes, first, [answer_of(words) for words in items.words]))
-        found: dict[tuple[int, int], tuple] = dict.fromkeys(copies(hashes, first, items.words), (True, 1.0, True))
+        answers = set(copies(hashes, first, endings, space.idf))
+        whole = [(t, i) for t, i in answers if holds(hashes[first[t] : first[t + 1]], items.words[i])]
+        found: dict[tuple[int, int], tuple] = dict.fromkeys(whole, (True, 1.0, True))
         for block in blocks:
             for candidates in (_by_words(block, rows, first, weight), _by_meaning(block, rows, first, places, answers)):
                 for text, item, begin, end in candidates:
