@@ -6,9 +6,11 @@ of the signature. Documents that agree in a band of coordinates are candidates,
 only when they hold on the full sets.
 
 Documents with equal sets are one class and stand for each other. Candidates are compared in two
-waves of bands: what the first wave has joined need not be compared again in the second, so large
-groups of near copies cost little more than small ones. Buckets are compared in blocks of bounded
-size, all pairs of which are covered.
+waves. In the first one, each block of a bucket is compared within itself and with the smallest
+member of the bucket, which joins most members of a large group of near copies. In the second one,
+the members that still stand apart are compared with all others of their buckets, while those of a
+bucket's largest component are not compared with each other again. So the work grows with the size
+of a group, not with its square, and yet every pair of a bucket is compared or already joined.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenaflow.llm.texts import flat, mixed, slices, stored, word_hashes
@@ -26,8 +28,10 @@ from arenaflow.llm.texts import flat, mixed, slices, stored, word_hashes
 ROWS, BANDS = 4, 32
 #: Bands of the first wave; 87 of 100 pairs at similarity 0.8 already meet there.
 FIRST_WAVE = 4
-#: Classes of a bucket that are compared at once.
+#: Classes of a bucket that are compared at once; a block may meet another one.
 BLOCK = 400
+#: Parts into which the members of each bucket are dealt where facts about the bucket are joined to them.
+PARTS = 16
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -175,44 +179,78 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
         star = small.select("x.*").where("a <> b").distinct()
 
 
+def _with_facts(members: DataFrame, facts: DataFrame) -> DataFrame:
+    """Join one row of ``facts`` per bucket to its members, those of a large bucket in several tasks."""
+    dealt = members.withColumn("part", F.pmod(F.xxhash64("member"), F.lit(PARTS)).cast("int"))
+    return dealt.join(facts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))), ["bucket", "part"]).drop("part")
+
+
+def _block(size: Column) -> tuple[Column, Column]:
+    """Into how many blocks ``size`` members go, and the one of a member."""
+    blocks = F.greatest(F.ceil(size / BLOCK), F.lit(1)).cast("int")
+    return blocks, F.pmod(F.xxhash64("member"), blocks).cast("int")
+
+
+def first_groups(candidates: DataFrame) -> DataFrame:
+    """``bucket, one, two, member``: each block of a bucket, together with the bucket's ``least`` member."""
+    blocks, own = _block(F.col("size"))
+    places = F.when(F.col("member") == F.col("least"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))
+    return candidates.select("bucket", F.explode(places).alias("one"), F.lit(0).alias("two"), "member")
+
+
+def open_groups(members: DataFrame) -> DataFrame:
+    """``bucket, one, two, member``: groups that hold every pair of a bucket not both in its largest component.
+
+    ``members`` has ``bucket, member, component``. Blocks of the largest component count down from
+    -1 and those of the other members up from 0. Each of the former meets each of the latter, and
+    the latter meet each other.
+    """
+    sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    facts = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("size"))
+    facts = facts.where("size > top.n").select("bucket", F.col("top.component").alias("largest"), F.col("top.n").alias("inside"), (F.col("size") - F.col("top.n")).alias("outside"))
+    joined, place = _block(F.col("inside"))
+    apart, own = _block(F.col("outside"))
+    pair = lambda one, two: F.struct(one.cast("int").alias("one"), two.cast("int").alias("two"))
+    others = F.filter(F.sequence(F.lit(0), apart - 1), lambda j: j != own)
+    groups = F.when(F.col("component") == F.col("largest"), F.transform(F.sequence(F.lit(0), apart - 1), lambda j: pair(-1 - place, j))).otherwise(
+        F.concat(
+            F.transform(F.sequence(F.lit(0), joined - 1), lambda i: pair(-1 - i, own)),
+            F.transform(others, lambda j: pair(F.least(j, own), F.greatest(j, own))),
+        )
+    )
+    return _with_facts(members, facts).select("bucket", "member", F.explode(groups).alias("g")).select("bucket", "g.one", "g.two", "member")
+
+
 def near_duplicates(spark: SparkSession, documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for each row of ``documents`` (``doc_id, text``).
 
     Words end at ASCII white space, and A-Z count as a-z. Two documents are linked if their sets of
     ``words``-word shingles have at least ``percent`` of their union in common. ``component_id`` is
     the smallest ``doc_id`` reachable over links, and ``kept`` marks that document. Null and empty
-    texts and texts without words have no shingles and are linked with nothing.
+    texts and texts without words have no shingles and are linked with nothing. Repeated rows each
+    give a row, all with the same values.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = stored(spark, texts.mapInArrow(lambda b: _sketch(b, words), "doc_id long, n_shingles long, low long, high long, bands array<long>"), "sketches")
     same = ["low", "high", "n_shingles"]
     classes = stored(spark, sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("member"), F.first("bands").alias("bands")), "classes")
     buckets = classes.select("member", F.posexplode("bands").alias("band", "bucket"))
-    met = buckets.groupBy("bucket").agg(F.min("member").alias("x"), F.max("member").alias("y")).where("x < y").select("bucket")
-    candidates = stored(spark, buckets.join(met, "bucket"), "candidates")
+    met = buckets.groupBy("bucket").agg(F.min("member").alias("least"), F.max("member").alias("last"), F.count("*").alias("size")).where("least < last").drop("last")
+    candidates = stored(spark, _with_facts(buckets, met), "candidates")
     wanted = candidates.select(F.col("member").alias("doc_id")).distinct()
     # repeated rows have equal sets, so any row of a doc_id will do
     sets = texts.join(wanted, "doc_id", "left_semi").mapInArrow(lambda b: _sets(b, words), "member long, shingles binary").dropDuplicates(["member"])
     sets = stored(spark, sets, "shingle-sets")
-    links, joined = None, None
-    for wave in (F.col("band") < FIRST_WAVE, F.col("band") >= FIRST_WAVE):
-        members = candidates.where(wave)
-        if joined is None:
-            members = members.withColumn("component", F.col("member"))
-        else:
-            members = members.join(joined, "member", "left").withColumn("component", F.coalesce("component", "member"))
-        open_ = members.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-        own = F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int")
-        paired = (
-            members.join(open_.where("x < y"), "bucket")
-            .select("bucket", "member", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-            .select("bucket", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "member")
-        )
-        groups = paired.join(sets, "member").repartition("bucket", "one", "two").sortWithinPartitions("bucket", "one", "two", "member")
-        found = groups.select("bucket", "one", "two", "member", "shingles").mapInArrow(lambda b: _links(b, percent), "a long, b long")
-        found = stored(spark, found, "verified-links")
-        links = found if links is None else links.unionByName(found)
-        joined = components(spark, links)
+
+    def verified(groups: DataFrame) -> DataFrame:
+        rows = groups.join(sets, "member").repartition("bucket", "one", "two").sortWithinPartitions("bucket", "one", "two", "member")
+        return stored(spark, rows.select("bucket", "one", "two", "member", "shingles").mapInArrow(lambda b: _links(b, percent), "a long, b long"), "verified-links")
+
+    links = verified(first_groups(candidates.where(F.col("band") < FIRST_WAVE)))
+    joined = components(spark, links)
+    left = candidates.where((F.col("band") >= FIRST_WAVE) | (F.col("size") > BLOCK))  # smaller buckets of the first wave are done
+    members = left.select("bucket", "member").join(joined, "member", "left").withColumn("component", F.coalesce("component", "member"))
+    joined = components(spark, links.unionByName(verified(open_groups(members))))
     grouped = classes.join(joined, "member", "left").select(*same, F.coalesce("component", "member").alias("component_id"))
     return sketches.join(grouped, same, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), (F.coalesce("component_id", "doc_id") == F.col("doc_id")).alias("kept")

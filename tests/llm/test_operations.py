@@ -79,6 +79,29 @@ def test_blocks_of_a_bucket_cover_all_pairs(spark, documents, monkeypatch):
     assert sorted(map(tuple, near_duplicates.near_duplicates(spark, documents, 4).collect())) == whole
 
 
+def test_groups_hold_every_pair_that_may_still_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 3)
+    component = {m: 0 if m < 11 else m // 2 for m in range(20)}  # a large component, pairs and a single one
+    rows = spark.createDataFrame([(1, m, c) for m, c in component.items()] + [(2, 0, 0), (2, 1, 0)], "bucket long, member long, component long")
+    groups = {}
+    for r in near_duplicates.open_groups(rows).collect():
+        groups.setdefault((r.bucket, r.one, r.two), []).append(r.member)
+    assert {g[0] for g in groups} == {1}  # the second bucket is all joined
+    met = {(a, b) for g in groups.values() for a in g for b in g}
+    assert all((a, b) in met for a in component for b in component if a != b and (component[a], component[b]) != (0, 0))
+
+
+def test_work_grows_with_the_size_of_a_group(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 10)
+
+    def compared(n):
+        """Sets sent to comparisons for a bucket of ``n`` near copies, three of which the first wave left out."""
+        bucket = spark.range(n).selectExpr("1L AS bucket", "id AS member", "0L AS least", f"{n}L AS size", "if(id < 3, id, 3L) AS component")
+        return near_duplicates.first_groups(bucket).count() + near_duplicates.open_groups(bucket).count()
+
+    assert compared(2000) < 2.1 * compared(1000)
+
+
 @pytest.mark.parametrize("crowded", [4000, 1])
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_repeated_strings_match_brute_force(spark, documents, texts, keep_first, crowded):
