@@ -26,8 +26,9 @@ from arenaflow.plans import matchup as MU
 from arenaflow.plans import quality as QA
 from arenaflow.plans import standings as ST
 from arenaflow.plans import timeline as TL
-from arenaflow.session import fresh_dir
+from arenaflow.session import fresh_dir, written
 from arenaflow.sources import export as EX
+from arenaflow.sources.clustering import files_by_lookup, write_clustered
 from arenaflow.sources.store import RAW_KEYS, overwrite_table, raw_schema, read_table, stream_path
 from arenaflow.streaming import responses as RS
 from arenaflow.streaming import silver as SS
@@ -438,6 +439,14 @@ def gold_serving_layout(spark, root):
     return EX.read_serving_layout(spark, out, "matchup_aggregates", schema)
 
 
+def gold_lookup_layout(spark, root):
+    """Store the aggregates clustered by patch, champions, lane and tier alike, and report how many files a lookup by each reads."""
+    out = fresh_dir(spark, "lookup")
+    columns = ["patch", "champion_a_id", "champion_b_id", "lane", "tier"]
+    write_clustered(written(matchup_aggregates(spark, root), "aggregates"), out, "matchup_aggregates", columns)
+    return files_by_lookup(spark, out, "matchup_aggregates", columns)
+
+
 def gold_csv_export(spark, root):
     """Write the three matchup tables as CSV and count the rows read back from the files.
 

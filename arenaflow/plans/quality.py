@@ -285,43 +285,63 @@ __all__ = [
 ]
 
 
-def export_parity(name: str, source: DataFrame, copy: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+def _bucket(keys: list[str], buckets: int) -> Column:
+    return F.pmod(_row_hash(keys), F.lit(buckets))
+
+
+def _row_hash(columns: list[str]) -> Column:
+    """A hash that tells null from absent values, which ``xxhash64`` alone passes over."""
+    return F.xxhash64(*[x for c in columns for x in (F.col(c).isNull(), F.col(c))])
+
+
+def fingerprints(df: DataFrame, keys: list[str], buckets: int) -> DataFrame:
+    """``bucket, print``: rows and sums of row hashes for each bucket of ``keys``, whatever the order of the rows."""
+    row = _row_hash(df.columns)
+    low = row.bitwiseAND(F.lit(0xFFFFFFFF))
+    sums = df.groupBy(_bucket(keys, buckets).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.shiftright(row, 32)).alias("high"), F.sum(low).alias("low")
+    )
+    return sums.select("bucket", F.struct("rows", "high", "low").alias("print"))
+
+
+def export_parity(name: str, source: DataFrame, copy: DataFrame, tolerance: float = 1e-6, buckets: int = 4096) -> DataFrame:
     """One row comparing a table with its exported copy: counts, same columns and types, and
     source rows with no equal copy row (null equals null; doubles within ``tolerance``).
 
-    Rows are matched on the table's key (or all non-double columns when it has none) and then
-    compared field by field, so the comparison is one join, not a search over all pairs.
+    Both sides are first reduced to one fingerprint for each of ``buckets`` buckets of the columns
+    that are no doubles. Only the rows of buckets whose fingerprints differ are joined, on those
+    columns, and compared field by field. A faithful copy needs no join of rows at all.
     """
     same_columns = [(f.name, f.dataType) for f in source.schema.fields] == [
         (f.name, f.dataType) for f in copy.schema.fields
     ]
-    doubles = {f.name for f in source.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
-    keys = [c for c in source.columns if c not in doubles]
-    src = source
-    if not same_columns:
-        mismatched = source.agg(F.count(F.lit(1)).cast("bigint").alias("m"))
-    else:
-        c = copy.select(*[F.col(x).alias(f"_c_{x}") for x in copy.columns]).withColumn("_hit", F.lit(1))
+    count = F.count(F.lit(1)).cast("bigint")
+    if same_columns:
+        doubles = [f.name for f in source.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+        keys = [c for c in source.columns if c not in doubles]
+        prints = fingerprints(source, keys, buckets).withColumnRenamed("print", "ours").join(
+            fingerprints(copy, keys, buckets).withColumnRenamed("print", "theirs"), "bucket", "full"
+        )
+        rows = lambda side: F.coalesce(F.sum(f"{side}.rows"), F.lit(0)).cast("bigint")
+        counts = prints.agg(rows("ours").alias("source_rows"), rows("theirs").alias("copy_rows"))
+        differing = F.broadcast(prints.where(~F.col("ours").eqNullSafe(F.col("theirs"))).select(F.col("bucket").alias("_bucket")))  # ``buckets`` rows at most
+        doubtful = lambda df: df.join(differing, _bucket(keys, buckets) == F.col("_bucket"), "left_semi")
+        c = doubtful(copy).distinct().select(*[F.col(x).alias(f"_c_{x}") for x in copy.columns]).withColumn("_hit", F.lit(1))
         cond = [F.col(k).eqNullSafe(F.col(f"_c_{k}")) for k in keys]
         for d in doubles:
             cond.append(
                 (F.col(d).isNull() & F.col(f"_c_{d}").isNull())
                 | (F.abs(F.col(d) - F.col(f"_c_{d}")) <= F.lit(tolerance))
             )
-        joined = src.withColumn("_rid", F.monotonically_increasing_id()).join(
-            c, on=_and_all(cond), how="left"
-        )
+        joined = doubtful(source).withColumn("_rid", F.monotonically_increasing_id()).join(c, on=_and_all(cond), how="left")
         per_row = joined.groupBy("_rid").agg(F.max("_hit").alias("_hit"))
         mismatched = per_row.agg(F.count_if(F.col("_hit").isNull()).cast("bigint").alias("m"))
-    src_rows = source.agg(F.count(F.lit(1)).cast("bigint").alias("source_rows"))
-    copy_rows = copy.agg(F.count(F.lit(1)).cast("bigint").alias("copy_rows"))
-    return (
-        src_rows.join(copy_rows, on=F.lit(True))
-        .join(mismatched, on=F.lit(True))
-        .select(
-            F.lit(name).alias("table_name"), "source_rows", "copy_rows",
-            F.lit(same_columns).alias("same_columns"), F.col("m").alias("mismatched_rows"),
-        )
+    else:
+        counts = source.agg(count.alias("source_rows")).join(copy.agg(count.alias("copy_rows")), on=F.lit(True))
+        mismatched = source.agg(count.alias("m"))
+    return counts.join(mismatched, on=F.lit(True)).select(
+        F.lit(name).alias("table_name"), "source_rows", "copy_rows",
+        F.lit(same_columns).alias("same_columns"), F.col("m").alias("mismatched_rows"),
     )
 
 

@@ -45,6 +45,18 @@ def test_parity_finds_changed_columns_and_rows(spark, workdir):
     assert compared(source.drop("mean"))[2] is False
     assert compared(source.withColumn("mean", F.col("mean") + 0.001)) == (3, 3, True, 1)
     assert compared(source.where("id = 1")) == (3, 1, True, 2)
+    assert compared(source.withColumn("mean", F.col("mean") + 1e-8)) == (3, 3, True, 0)  # within the tolerance
+    assert compared(source.where("id = 0")) == (3, 0, True, 3)
+
+
+def test_fingerprints_tell_buckets_apart_but_not_orders(spark):
+    rows = [(i, None if i % 3 else "x", i / 7) for i in range(200)]
+    schema = "id long, name string, mean double"
+    prints = lambda rows: {r.bucket: r.print for r in QA.fingerprints(spark.createDataFrame(rows, schema), ["id", "name"], 16).collect()}
+    whole = prints(rows)
+    assert len(whole) == 16 and prints(rows[::-1]) == whole
+    changed = prints([(i, n, m + 1 if i == 5 else m) for i, n, m in rows])
+    assert sum(changed[b] != whole[b] for b in whole) == 1
 
 
 def test_export_is_blocked_by_a_repeated_key(spark, workdir):
