@@ -469,7 +469,6 @@ def export_parity_check(spark, root):
     tables = _gold_tables(spark, root)
     parts = []
     for name, df in tables.items():
-        df = written(df, name)  # each comparison reads the source twice
         overwrite_table(df, out, name)
         parts.append(QA.export_parity(name, df, read_table(spark, out, name)))
     return QA.union_all(parts)
