@@ -8,9 +8,11 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -152,6 +154,21 @@ def test_packing_is_an_exact_round_trip(spark, documents, texts):
     assert max(filled.values()) <= 64 and sum(filled.values()) > 0.9 * 64 * len(filled)
 
 
+def test_pieces_are_placed_without_moving_their_ids(spark, documents):
+    plan = packing.pack_documents(spark, documents, capacity=64)._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan and "ids" in plan
+
+
+def test_hashing_takes_little_memory_for_long_batches(texts):
+    text = " ".join(t or "" for t in texts)
+    batch = pa.RecordBatch.from_pydict({"row_key": list(range(400)), "text": [text[:20_000]] * 400})  # 8 MB
+    tracemalloc.start()
+    assert sum(len(b) for b in repeats._stretches([batch], 200)) > 400
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20
+
+
 def test_token_counts_match_the_tokenizer(spark, documents, texts):
     from tokenizers import Tokenizer
 
