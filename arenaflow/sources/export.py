@@ -111,17 +111,19 @@ def read_serving_layout(
     return df.select(*schema.names)
 
 
-def publish_set(tables: dict[str, DataFrame], root: str) -> None:
+def publish_set(tables: dict[str, DataFrame], root: str, **options: int) -> str:
     """Publish tables as one set: all are written to a new folder, then ``published`` names it.
 
     Readers follow the newest entry, so they see the previous set until the new one is complete.
+    ``options`` go to the writer of the tables. Returns the new folder.
     """
     folder = f"{root}/set-{uuid.uuid4().hex}"
     spark = next(iter(tables.values())).sparkSession
     for name, df in tables.items():
-        overwrite_table(df, folder, name)
+        overwrite_table(df, folder, name, **options)
     entry = spark.createDataFrame([(folder,)], "folder string").withColumn("published_at", F.current_timestamp())
     append_table(entry.coalesce(1), root, "published")
+    return folder
 
 
 def published_folder(spark: SparkSession, root: str) -> str | None:

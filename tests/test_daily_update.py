@@ -1,8 +1,10 @@
 """Loads that were stopped or split, daily updates, monthly loads and compaction. All documents are made up."""
 
 import datetime as dt
+import glob
 import json
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -162,6 +164,25 @@ def test_compaction_accounts_for_every_row(spark, workdir):
     assert again == {"match_details_raw": (2, 2, 0, 0), "accounts_raw": (0, 0, 0, 0)}
 
 
+def test_compaction_breaks_ties_by_text(spark, workdir):
+    docs = [match("M1", players=2, gameVersion=v) for v in ("3.1", "1.1", "2.1", "1.1")]
+    raw = raw_df(spark, docs)  # all of one time
+    got = CO.compact_raw_tables({"match_details_raw": raw}, workdir).first()
+    assert tuple(got)[1:] == (4, 1, 3, 0)
+    assert [r.raw_json for r in read_table(spark, published_folder(spark, workdir), "match_details_raw").collect()] == [min(r.raw_json for r in raw.collect())]
+
+
+def test_compacted_tables_of_long_documents_have_small_row_groups(spark, workdir):
+    filler = F.expr("array_join(transform(sequence(1, 3000), i -> sha2(concat(id, ' ', i), 256)), '')")  # made up for the test
+    text = F.concat(F.lit('{"metadata":{"matchId":"M'), "id", F.lit('"},"filler":"'), filler, F.lit('"}'))
+    raw = spark.range(0, 300, 1, 1).select(F.concat(F.lit("M"), "id").alias("match_id"), text.alias("raw_json"))
+    raw = raw.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in raw_schema("match_id").fields[2:]])
+    assert CO.compact_raw_tables({"match_details_raw": raw}, workdir).first().kept == 300
+    files = glob.glob(f"{published_folder(spark, workdir)}/match_details_raw.parquet/*.parquet")
+    groups = [m.row_group(i).num_rows for m in map(pq.read_metadata, files) for i in range(m.num_row_groups)]
+    assert sum(groups) == 300 and max(groups) <= 100
+
+
 def test_only_one_json_value_is_a_document(spark):
     texts = ['{"metadata":{"matchId":"X"}}],"y":[1', '{"metadata":{"matchId":"X"}},null],"y":[null', '{"metadata":{"matchId":"X"}} {}', '{"metadata":{"matchId":"X"}}']
     assert MT.normalize_matches(raw_df(spark, texts)).count() == 1
