@@ -154,6 +154,15 @@ def test_packing_is_an_exact_round_trip(spark, documents, texts):
     assert max(filled.values()) <= 64 and sum(filled.values()) > 0.9 * 64 * len(filled)
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    # Made-up words: each toxic text has a word that only two others share, so that a sample would miss most of them.
+    rows = [(i, f"plain words of text {'bad' if i % 2 else 'good'}{i // 2 % 2000}", "en") for i in range(12_000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = toxicity.fit(table, table.select("doc_id", (F.col("doc_id") % 2).alias("toxic")))
+    words = [toxicity.word_rows(np.frombuffer(f"bad{k}".encode(), np.uint8), np.array([0, len(f"bad{k}")]))[0][0] for k in range(2000)]
+    assert (model.words[words] != 0).any(1).mean() > 0.98
+
+
 def test_pieces_are_placed_without_moving_their_ids(spark, documents):
     plan = packing.pack_documents(spark, documents, capacity=64)._jdf.queryExecution().optimizedPlan().toString()
     assert "strategy=broadcast" in plan and "ids" in plan
