@@ -163,6 +163,23 @@ def test_toxicity_learns_from_every_labelled_text(spark):
     assert (model.words[words] != 0).any(1).mean() > 0.98
 
 
+def test_toxicity_shuffles_only_labelled_texts_and_keeps_parts_together(spark):
+    texts = spark.range(5000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"), F.lit("en").alias("lang"))
+    texts = texts.unionByName(spark.createDataFrame([(None, "no id", "en"), (4, "text 4", "en")], "doc_id long, text string, lang string"))
+    known = spark.range(0, 6000, 4).select(F.col("id").alias("doc_id"), F.lit(1).alias("toxic"))
+    assert 1251 <= toxicity.maybe_labelled(texts, known).count() <= 1260
+    for limit in ("-1", "10m"):  # whether the labels are shuffled or broadcast
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        try:
+            rows = stored(spark, toxicity.labelled_words(texts, known, parts=7), "test-words").toPandas()
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        assert sorted(rows.doc_id) == sorted([*range(0, 5000, 4), 4])
+        assert rows.part.nunique() == 7 and rows.groupby("doc_id").part.nunique().max() == 1
+    batches = pa.Table.from_pydict({"part": [3, 3, 3, 5, 5, 1], "x": range(6)}).to_batches(max_chunksize=2)
+    assert [t.column("x").to_pylist() for t in toxicity._parts(iter(batches))] == [[0, 1, 2], [3, 4], [5]]
+
+
 def test_pieces_are_placed_without_moving_their_ids(spark, documents):
     plan = packing.pack_documents(spark, documents, capacity=64)._jdf.queryExecution().optimizedPlan().toString()
     assert "strategy=broadcast" in plan and "ids" in plan
