@@ -180,6 +180,26 @@ def test_toxicity_shuffles_only_labelled_texts_and_keeps_parts_together(spark):
     assert [t.column("x").to_pylist() for t in toxicity._parts(iter(batches))] == [[0, 1, 2], [3, 4], [5]]
 
 
+def test_training_takes_memory_for_the_words_of_its_part_alone():
+    texts = [[5, 70000, 9], [], [5, 1 << 19]]
+    rows = pa.table({"doc_id": [1, 2, 3], "toxic": [1, 0, 0], "words": pa.array(texts, pa.list_(pa.int32()))})
+    counts = np.zeros((2, 1 << toxicity.HASH_BITS))
+    counts[:, [5, 9, 70000, 1 << 19]] = 1
+    state = toxicity.packed(toxicity.untrained(counts, np.array([2.0, 1.0])))
+    known = toxicity.sparse(state)
+    tracemalloc.start()
+    got = toxicity._change(rows, known, len(state), 1 / 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4e6  # the embedding table has 32 MB
+    whole = toxicity.packed(toxicity.train(toxicity.unpacked(state), [np.array(t, int) for t in texts], np.array([1.0, 0, 0]), 1 / 3)) - state
+    at = np.flatnonzero(whole.any(1))
+    assert got.column("row").to_pylist() == at.tolist()
+    assert np.array_equal(np.stack([got.column(f"c{k}").to_numpy() for k in range(toxicity.DIMENSIONS)], 1), whole[at].astype(float) * 3)
+    empty = rows.slice(1, 1)
+    assert toxicity._change(empty, known, len(state), 1 / 3).num_rows > 0
+
+
 def test_pieces_are_placed_without_moving_their_ids(spark, documents):
     plan = packing.pack_documents(spark, documents, capacity=64)._jdf.queryExecution().optimizedPlan().toString()
     assert "strategy=broadcast" in plan and "ids" in plan
